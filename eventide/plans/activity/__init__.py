@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import is_guard_line
 from eventide.functions.times import epoch_ms, from_epoch_ms, utc_datetime
+from eventide.functions.sketches import distinct_estimate
 from eventide.functions.unicode import nfc
 from eventide.operators.changelog import retractions
 from eventide.operators.enrich import latest_rows, lookup_join, small_enough
@@ -241,13 +242,18 @@ def feed_ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_users_per_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct users (HyperLogLog++) per activity and UTC broker day."""
+    """Estimated distinct users per activity and UTC broker day.
+
+    A DataSketches HLL sketch (lgK 16, about 0.4% standard error) is built
+    per group; it stays a small exact list for few users, and partial
+    sketches merge across tasks, so only sketches are shuffled.
+    """
     day_ms = 86_400_000
     ms = epoch_ms("kafka_ts")
     recs = valid_records(spark, folder).withColumn(
         "day", F.date_from_unix_date(((ms - F.pmod(ms, F.lit(day_ms))) / day_ms).cast("int"))
     )
-    return recs.groupBy("aid", "day").agg(F.approx_count_distinct("uid", 0.005).alias("users_estimate"))
+    return recs.groupBy("aid", "day").agg(distinct_estimate("uid").alias("users_estimate"))
 
 
 def activity_dimension_from_database(

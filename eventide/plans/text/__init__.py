@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.sketches import distinct_estimate
 from eventide.functions.text import is_guard_line, space_tokens
 from eventide.operators.changelog import retractions
 from eventide.operators.ordered import chunking, running_count
@@ -157,10 +158,10 @@ def approx_heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens and an estimated vocabulary size (HyperLogLog++) per arrival hour."""
+    """Tokens and an estimated vocabulary size (HLL sketch) per arrival hour."""
     words = tokens(text_lines(spark, folder)).where(F.col("word") != "")
     out = window_sum(
         words, keys=[], ts="arrived_at", size="1 hour",
-        aggs=[F.count(F.lit(1)).alias("tokens"), F.approx_count_distinct("word", 0.005).alias("distinct_estimate")],
+        aggs=[F.count(F.lit(1)).alias("tokens"), distinct_estimate("word").alias("distinct_estimate")],
     )
     return out.select(F.col("window_start").alias("hour_start"), "tokens", "distinct_estimate")
