@@ -6,10 +6,12 @@ of a key to one task, and one key may hold a third of all rows. Here the
 ordering column is also cut into ranges ("chunks"):
 
 1. rows are shuffled once by ``(key, chunk)``; inside each partition a window
-   computes the local running value and the chunk's summary;
-2. the summaries, one row per ``(key, chunk)``, get a prefix over the chunks
-   of each key (a hot key has one summary row per chunk, not one per row);
-3. the prefix is joined back on ``(key, chunk)``. The big side is already
+   computes the running value within the chunk;
+2. a grouped aggregate gives one summary row per ``(key, chunk)`` (combined
+   on the map side), and a window over those summaries gives each chunk the
+   total of the key's earlier chunks (a hot key has one summary row per
+   chunk, not one per row);
+3. that prefix is joined back on ``(key, chunk)``. The big side is already
    partitioned that way, so only the small summary table moves.
 
 A global order (no key) works the same way with the chunk alone.
@@ -109,9 +111,12 @@ def running_aggregate(
     w_run = Window.partitionBy(*part).orderBy(*order).rowsBetween(*upto)
     w_all = Window.partitionBy(*part)
     fn = F.max if how == "max" else F.sum
-    local = base.withColumn("__local", fn(v).over(w_run)).withColumn("__chunk_total", fn(v).over(w_all))
+    local = base.withColumn("__local", fn(v).over(w_run))
 
-    summary = local.groupBy(*part).agg(F.first("__chunk_total").alias("__chunk_total"))
+    # The chunk summaries are aggregated straight from the input, so they
+    # combine on the map side and only partial results are shuffled; the
+    # rows themselves are shuffled once, for the window above.
+    summary = base.groupBy(*part).agg(fn(v).alias("__chunk_total"))
     w_prev = (
         Window.partitionBy(*key_cols) if key_cols else Window.partitionBy(F.lit(0))
     ).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -126,7 +131,7 @@ def running_aggregate(
         if how == "sum":
             # Nothing summed yet stays null, as SQL's sum does.
             result = F.when(F.col("__local").isNotNull() | F.col("__before").isNotNull(), result)
-    return joined.withColumn(out, result).drop(*part, "__local", "__chunk_total", "__before")
+    return joined.withColumn(out, result).drop(*part, "__local", "__before")
 
 
 def running_sum(df, *, keys, order, value, out, chunk):

@@ -28,16 +28,45 @@ def window_sum(
     """Aggregate per key and tumbling (or sliding) window of ``ts``.
 
     Returns the keys, ``window_start``, ``window_end`` and ``aggs``. Empty
-    windows give no row.
+    windows give no row. Windows are epoch aligned and half open, as Spark's
+    ``window``; the start is computed with integer arithmetic on epoch
+    microseconds, and a sliding window repeats each row once per window
+    that holds it. Streams use ``F.window`` itself, which carries the
+    watermark (see :mod:`eventide.streaming.jobs`).
     """
-    win = F.window(ts, size, slide) if slide else F.window(ts, size)
-    grouped = df.groupBy(*keys, win.alias("w")).agg(*aggs)
-    rest = [c for c in grouped.columns if c not in (*keys, "w")]
+    size_us = _micros(size)
+    slide_us = _micros(slide) if slide else size_us
+    if size_us % slide_us:
+        raise ValueError("the window size must be a multiple of the slide")
+    t = F.unix_micros(F.col(ts))
+    last = t - F.pmod(t, F.lit(slide_us))
+    if slide_us == size_us:
+        start = last
+    else:
+        steps = F.sequence(F.lit(0), F.lit(size_us // slide_us - 1))
+        start = F.explode(F.transform(steps, lambda k: last - k * F.lit(slide_us)))
+    grouped = df.where(t.isNotNull()).withColumn("__ws", start).groupBy(*keys, "__ws").agg(*aggs)
+    rest = [c for c in grouped.columns if c not in (*keys, "__ws")]
     return grouped.select(
-        *keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *rest
+        *keys,
+        F.timestamp_micros(F.col("__ws")).alias("window_start"),
+        F.timestamp_micros(F.col("__ws") + F.lit(size_us)).alias("window_end"),
+        *rest,
     )
 
 
+_UNITS = {"millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def _micros(duration: str) -> int:
+    """Microseconds of a duration such as ``"10 seconds"`` or ``"1 hour"``."""
+    amount, unit = duration.split()
+    unit = unit.lower().rstrip("s")
+    if unit not in _UNITS:
+        raise ValueError(f"unsupported duration unit: {duration}")
+    return int(amount) * _UNITS[unit]
+
+
 def window_start_ms(ms: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned window of ``size_ms`` holding ``ms``."""
     return ms - F.pmod(ms, F.lit(size_ms))
