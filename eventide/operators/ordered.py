@@ -87,51 +87,66 @@ def running_aggregate(
     *,
     keys: Sequence[str],
     order: Sequence[str],
-    value: Column,
-    how: str,
-    out: str,
+    value: Column | None = None,
+    how: str = "sum",
+    out: str | None = None,
     chunk: Column,
     inclusive: bool = True,
+    values: dict[str, tuple[str, Column]] | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``how`` (``sum``, ``count`` or ``max``) of ``value``
     over the rows of the same ``keys`` up to this row in ``order``.
 
-    ``inclusive=False`` leaves the row itself out (null before the first row).
-    ``order`` must be unique within a key and ``chunk`` must not decrease
-    along it. Counts skip nulls of ``value``; sums of integers are 64-bit.
+    Several results can be computed in the same pass with
+    ``values={out: (how, value), ...}``. ``inclusive=False`` leaves the row
+    itself out (null before the first row). ``order`` must be unique within
+    a key and ``chunk`` must not decrease along it. Counts skip nulls of the
+    value; sums of integers are 64-bit.
     """
-    if how not in ("sum", "count", "max"):
-        raise ValueError(f"unsupported running aggregate: {how}")
+    specs = dict(values or {})
+    if out is not None:
+        specs[out] = (how, value if value is not None else F.lit(1))
+    for name, (kind, _) in specs.items():
+        if kind not in ("sum", "count", "max"):
+            raise ValueError(f"unsupported running aggregate for {name}: {kind}")
     base, key_cols = _keyed(df, keys, chunk)
-    v = F.lit(1) if how == "count" else value
-    if how == "count":
-        v = F.when(value.isNotNull(), F.lit(1).cast("bigint"))
     part = [*key_cols, CHUNK]
     upto = Window.unboundedPreceding, (Window.currentRow if inclusive else -1)
     w_run = Window.partitionBy(*part).orderBy(*order).rowsBetween(*upto)
-    w_all = Window.partitionBy(*part)
-    fn = F.max if how == "max" else F.sum
-    local = base.withColumn("__local", fn(v).over(w_run))
-
-    # The chunk summaries are aggregated straight from the input, so they
-    # combine on the map side and only partial results are shuffled; the
-    # rows themselves are shuffled once, for the window above.
-    summary = base.groupBy(*part).agg(fn(v).alias("__chunk_total"))
     w_prev = (
         Window.partitionBy(*key_cols) if key_cols else Window.partitionBy(F.lit(0))
     ).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.select(*part, fn("__chunk_total").over(w_prev).alias("__before"))
 
+    local = base
+    chunk_aggs, prefix, finals = [], [], []
+    for i, (name, (kind, v)) in enumerate(specs.items()):
+        if kind == "count":
+            v = F.when(v.isNotNull(), F.lit(1).cast("bigint"))
+        fn = F.max if kind == "max" else F.sum
+        loc, tot, bef = f"__local{i}", f"__total{i}", f"__before{i}"
+        local = local.withColumn(loc, fn(v).over(w_run))
+        chunk_aggs.append(fn(v).alias(tot))
+        prefix.append(fn(tot).over(w_prev).alias(bef))
+        if kind == "max":
+            result = F.greatest(F.col(loc), F.col(bef))
+        else:
+            zero = F.lit(0)
+            result = F.coalesce(F.col(loc), zero) + F.coalesce(F.col(bef), zero)
+            if kind == "sum":
+                # Nothing summed yet stays null, as SQL's sum does.
+                result = F.when(F.col(loc).isNotNull() | F.col(bef).isNotNull(), result)
+        finals.append((name, result, loc, bef))
+
+    # The chunk summaries are aggregated straight from the input, so they
+    # combine on the map side and only partial results are shuffled; the
+    # rows themselves are shuffled once, for the window above.
+    summary = base.groupBy(*part).agg(*chunk_aggs)
+    offsets = summary.select(*part, *prefix)
     joined = local.join(offsets, on=part, how="inner")
-    if how == "max":
-        result = F.greatest(F.col("__local"), F.col("__before"))
-    else:
-        zero = F.lit(0)
-        result = F.coalesce(F.col("__local"), zero) + F.coalesce(F.col("__before"), zero)
-        if how == "sum":
-            # Nothing summed yet stays null, as SQL's sum does.
-            result = F.when(F.col("__local").isNotNull() | F.col("__before").isNotNull(), result)
-    return joined.withColumn(out, result).drop(*part, "__local", "__before")
+    for name, result, _, _ in finals:
+        joined = joined.withColumn(name, result)
+    helpers = [c for _, _, loc, bef in finals for c in (loc, bef)]
+    return joined.drop(*part, *helpers)
 
 
 def running_sum(df, *, keys, order, value, out, chunk):

@@ -25,40 +25,39 @@ TABLE = "shard_appends"
 
 
 def appends(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per (shard, append_no); copies of an append collapse."""
-    df = read_table(spark, folder, TABLE, ["shard", "append_no", "data"])
-    return df.dropDuplicates(["shard", "append_no"])
+    """The appends as landed; copies of an append may repeat."""
+    return read_table(spark, folder, TABLE, ["shard", "append_no", "data"])
 
 
 def lines_from_appends(appended: DataFrame, chunk_rows: int | None = None) -> DataFrame:
-    """Complete lines of each shard: ``shard`` (text), ``byte_offset``, ``line``."""
-    segs = appended.select(
-        "shard", "append_no", F.posexplode(F.split(F.col("data"), "\n", -1)).alias("seg_no", "seg")
+    """Complete lines of each shard: ``shard`` (text), ``byte_offset``, ``line``.
+
+    Copies of an append (same shard and append_no) count once. Only the
+    append sizes feed the per-shard prefix sums; the text itself is shuffled
+    once to drop copies and once to gather the pieces of each line.
+    """
+    key = ["shard", "append_no"]
+    newlines = F.size(F.split(F.col("data"), "\n", -1)) - 1
+    sizes = appended.select(
+        *key, F.octet_length("data").cast("bigint").alias("bytes"), newlines.cast("bigint").alias("newlines")
+    ).dropDuplicates(key)
+    chunks = chunking(sizes, "append_no", **({"rows_per_chunk": chunk_rows} if chunk_rows else {}))
+    starts = running_aggregate(
+        sizes, keys=["shard"], order=["append_no"], chunk=chunks.of(F.col("append_no")), inclusive=False,
+        values={"start": ("sum", F.col("bytes")), "lines_before": ("sum", F.col("newlines"))},
+    ).select(*key, F.coalesce("start", F.lit(0)).alias("start"), F.coalesce("lines_before", F.lit(0)).alias("lines_before"))
+
+    segs = appended.dropDuplicates(key).select(
+        *key, F.posexplode(F.split(F.col("data"), "\n", -1)).alias("seg_no", "seg")
     )
-    per_append = Window.partitionBy("shard", "append_no")
+    per_append = Window.partitionBy(*key)
+    before = per_append.orderBy("seg_no").rowsBetween(Window.unboundedPreceding, -1)
     segs = (
         segs.withColumn("seg_bytes", F.octet_length("seg") + 1)
-        .withColumn(
-            "seg_start",
-            F.coalesce(F.sum("seg_bytes").over(per_append.orderBy("seg_no").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
+        .withColumn("seg_start", F.coalesce(F.sum("seg_bytes").over(before), F.lit(0)))
         .withColumn("segs_in_append", F.count(F.lit(1)).over(per_append))
     )
-    sizes = appended.select(
-        "shard", "append_no",
-        F.octet_length("data").cast("bigint").alias("bytes"),
-        (F.size(F.split(F.col("data"), "\n", -1)) - 1).cast("bigint").alias("newlines"),
-    )
-    chunks = chunking(sizes, "append_no", **({"rows_per_chunk": chunk_rows} if chunk_rows else {}))
-    chunk = chunks.of(F.col("append_no"))
-    before = running_aggregate(
-        sizes, keys=["shard"], order=["append_no"], value=F.col("bytes"), how="sum", out="start", chunk=chunk, inclusive=False
-    )
-    before = running_aggregate(
-        before, keys=["shard"], order=["append_no"], value=F.col("newlines"), how="sum", out="lines_before",
-        chunk=chunk, inclusive=False,
-    ).select("shard", "append_no", F.coalesce("start", F.lit(0)).alias("start"), F.coalesce("lines_before", F.lit(0)).alias("lines_before"))
-    placed = segs.join(before, ["shard", "append_no"]).select(
+    placed = segs.join(starts, key).select(
         "shard",
         (F.col("lines_before") + F.col("seg_no")).alias("line_no"),
         "append_no",

@@ -135,7 +135,7 @@ def session_event_time(spark: SparkSession, folder: str) -> DataFrame:
         F.col("watermark_ms").alias("c_wm"),
         F.explode(F.array(F.floor(F.col("ts_ms") / gap), F.floor(F.col("ts_ms") / gap) + 1)).alias("c_bucket"),
     )
-    others = lines.select(
+    others = channel_lines(spark, folder, "timed_words").select(
         F.col("line_id").alias("o_line"), F.col("word").alias("o_word"), F.col("ts_ms").alias("o_ts"),
         F.floor(F.col("ts_ms") / gap).alias("o_bucket"),
     )
