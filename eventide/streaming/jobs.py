@@ -235,9 +235,17 @@ def read_totals(spark: SparkSession, out_root: str) -> DataFrame | None:
     return None if snap is None else snap.withColumnRenamed("counts", "total")
 
 
-def word_changelog_job(tokens: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Retraction changelog of the running word count and its upsert stream."""
-    counts = running_total_stream(tokens, keys=["word"], seq=["line_id", "pos"], value=None, out="counts")
+def word_changelog_job(tokens: DataFrame, out_root: str, checkpoint: str, view: str = "changelog_words",
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Retraction changelog of the running word count and its upsert stream.
+
+    The tokens are registered as a named streaming table and read back with
+    SQL; per-token counts come from keyed state, since a SQL aggregate on a
+    stream emits one row per key and micro-batch, not one per token.
+    """
+    tokens.createOrReplaceTempView(view)
+    named = tokens.sparkSession.sql(f"SELECT line_id, pos, word FROM {view}")
+    counts = running_total_stream(named, keys=["word"], seq=["line_id", "pos"], value=None, out="counts")
     changes = retractions(counts.select("line_id", "pos", "word", "counts"))
     tables = BatchTables(out_root)
 
@@ -356,3 +364,149 @@ def run_with_restarts(start: Callable[[], StreamingQuery], attempts: int = 3, de
             if failures > attempts:
                 raise
             time.sleep(delay_s)
+
+
+def parse_records_job(records: DataFrame, line: str, layout, out_root: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Parse landed lines by ``layout``: typed rows to ``parsed``, malformed ones
+    (with the raw line and the reason) to ``quarantine``."""
+    parsed = parse_layout(records, line, layout)
+    tables = BatchTables(out_root)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        tables.write("parsed", batch.where("valid").drop("valid", "reason"), batch_id)
+        tables.write("quarantine", batch.where(~F.col("valid")).drop(*[n for n, _ in layout]), batch_id)
+        batch.unpersist()
+
+    return _start(parsed.writeStream.foreachBatch(each), checkpoint, trigger)
+
+
+def socket_channels_job(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """One typed table per socket channel, and a quarantine of malformed lines."""
+    from eventide.operators.layouts import parse_channels
+
+    parsed = parse_channels(lines)
+    tables = BatchTables(out_root)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        for channel, layout in CHANNELS.items():
+            typed = batch.where(F.col("valid") & (F.col("channel") == channel))
+            tables.write(channel, typed.select("line_id", "arrived_at", *[n for n, _ in layout]), batch_id)
+        tables.write("quarantine", batch.where(~F.col("valid")).select("line_id", "channel", "arrived_at", "line", "reason"), batch_id)
+        batch.unpersist()
+
+    return _start(parsed.writeStream.foreachBatch(each), checkpoint, trigger)
+
+
+def guard_job(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Pass lines on to ``passed``; lines starting with ``stop`` go to ``quarantine``."""
+    tables = BatchTables(out_root)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        guard = is_guard_line("line")
+        tables.write("passed", batch.where(~guard), batch_id)
+        tables.write("quarantine", batch.where(guard), batch_id)
+        batch.unpersist()
+
+    return _start(lines.writeStream.foreachBatch(each), checkpoint, trigger)
+
+
+def guarded_line_counts_job(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None):
+    """Running count per whole line; guard lines quarantined and not counted.
+
+    Returns the counting query and the quarantine query (two sinks of one source).
+    """
+    guard = is_guard_line("line")
+    counts = running_count_job(lines.where(~guard).select("line_id", "line"), "line", "line_id", out_root,
+                               f"{checkpoint}/counts", trigger)
+    tables = BatchTables(out_root)
+    quarantine = _start(
+        lines.where(guard).writeStream.foreachBatch(lambda b, i: tables.write("quarantine", b, i)),
+        f"{checkpoint}/quarantine", trigger,
+    )
+    return counts, quarantine
+
+
+def late_lines_job(order_lines: DataFrame, out_root: str, checkpoint: str, window_ms: int = 10_000,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Split order lines into ``on_time`` and ``late`` tables instead of
+    dropping late ones silently.
+
+    The watermark carried between micro-batches (the largest event time so
+    far) is kept as one small versioned table; inside a micro-batch each line
+    meets the largest event time of the lines before it, found with a
+    chunked running max, so no micro-batch is gathered in one task.
+    """
+    from eventide.functions.fields import field, split_fields, strict_long
+    from eventide.operators.ordered import chunking, max_before
+    from eventide.operators.windows import window_start_ms
+
+    tables = BatchTables(out_root)
+    marks = SnapshotTable(f"{out_root}/_watermark", lambda base, changes: changes)
+    parts = split_fields(F.col("line"))
+    kept = order_lines.select(
+        "line_id", "line", F.size(parts).alias("__n"), strict_long(field(parts, 0)).alias("atime_ms")
+    ).where((F.col("__n") >= len(ORDER)) & F.col("atime_ms").isNotNull()).drop("__n")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        prev = marks.read(spark, before=batch_id)
+        carried = prev.first()["watermark_ms"] if prev is not None else None
+        chunks = chunking(batch, "line_id")
+        marked = max_before(batch, order=["line_id"], value=F.col("atime_ms"), out="wm", chunk=chunks.of(F.col("line_id")))
+        wm = F.greatest(F.col("wm"), F.lit(carried).cast("bigint")) if carried is not None else F.col("wm")
+        marked = marked.withColumn("watermark_ms", wm)
+        late = F.coalesce(window_start_ms(F.col("atime_ms"), window_ms) + (window_ms - 1) <= F.col("watermark_ms"), F.lit(False))
+        tables.write("late", marked.where(late).select(
+            "line_id", from_epoch_ms(F.col("atime_ms")).alias("atime"),
+            from_epoch_ms(F.col("watermark_ms")).alias("watermark"),
+            (F.col("watermark_ms") - F.col("atime_ms")).alias("behind_ms")), batch_id)
+        tables.write("on_time", marked.where(~late).select("line_id", "line"), batch_id)
+        top = batch.agg(F.max("atime_ms").alias("m")).first()["m"]
+        seen = [x for x in (carried, top) if x is not None]
+        mark = spark.createDataFrame([(max(seen) if seen else None,)], "watermark_ms bigint")
+        marks.merge_batch(mark, batch_id)
+        batch.unpersist()
+
+    return _start(kept.writeStream.foreachBatch(each), checkpoint, trigger)
+
+
+def arrival_sessions_job(word_lines: DataFrame, out_path: str, checkpoint: str, gap_ms: int = 5_000,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Per-word sessions of ``arrived_at`` closed after ``gap_ms`` of silence,
+    by a processing-time timeout, so they close even when the stream is idle."""
+    parsed = parse_channel(word_lines, "word_counts").where("valid").select("word", "n", "arrived_at")
+    sessions = session_timeout_stream(parsed, key="word", value="n", gap_ms=gap_ms, seen_at="arrived_at")
+    return to_files(sessions, out_path, checkpoint, trigger or {"processingTime": "1 second"})
+
+
+def shard_word_totals_job(shard_lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Totals per word over tailed ``word,n`` lines; unparsable lines to quarantine.
+
+    Each byte is read once across restarts (the tail source's offsets are in
+    the checkpoint) and totals are merged per micro-batch into an upsert table.
+    """
+    from eventide.operators.layouts import WORD_COUNTS
+
+    parsed = parse_layout(shard_lines, "line", WORD_COUNTS)
+    tables = BatchTables(out_root)
+
+    def merge(base: DataFrame | None, changes: DataFrame) -> DataFrame:
+        both = changes if base is None else base.unionByName(changes)
+        return both.groupBy("word").agg(F.sum("total").alias("total"), F.sum("lines").alias("lines"))
+
+    totals = SnapshotTable(f"{out_root}/totals", merge)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        tables.write("quarantine", batch.where(~F.col("valid")).select("shard", "byte_offset", "line", "reason"), batch_id)
+        changes = batch.where("valid").groupBy("word").agg(
+            F.sum(F.col("n").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("lines"))
+        totals.merge_batch(changes, batch_id)
+        batch.unpersist()
+
+    return _start(parsed.writeStream.foreachBatch(each), checkpoint, trigger)

@@ -259,3 +259,80 @@ def test_enrich_stream_rereads_the_dimension(spark, scratch):
     assert _rows(got, "kafka_offset", "activity_name") == [(0, "old"), (1, "new")]
     assert _rows(BatchTables(out).read(spark, "quarantine"), "kafka_offset") == [(2,)]
     assert not os.path.exists(dim_path)
+
+
+def test_late_lines_go_to_a_side_table_across_micro_batches(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    land(landing, "p0", lines_table([(0, "1000,u,p,1"), (1, "15000,u,p,1"), (2, "bad")]))
+    land(landing, "p1", lines_table([(3, "2000,u,p,1"), (4, "11000,u,p,1"), (5, "9999,u,p,x")]))
+    stream = landed_table_stream(spark, landing, TEXT_SCHEMA, max_files_per_trigger=1)
+    run_once(jobs.late_lines_job(stream, out, ck, trigger=NOW))
+    late = BatchTables(out).read(spark, "late")
+    assert _rows(late, "line_id", "behind_ms") == [(3, 13000), (5, 5001)]
+    assert _rows(BatchTables(out).read(spark, "on_time"), "line_id") == [(0,), (1,), (4,)]
+
+
+def test_socket_channels_job_writes_one_table_per_channel(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    table = pa.concat_tables([
+        lines_table([(0, "7"), (1, "x")], "numbers"),
+        lines_table([(2, "a,1"), (3, "a,")], "word_counts"),
+        lines_table([(4, "k1,k2,3")], "counters"),
+        lines_table([(5, "1000,w,2"), (6, "1.5,w,2")], "timed_words"),
+    ])
+    land(landing, "p0", table)
+    run_once(jobs.socket_channels_job(landed_table_stream(spark, landing, SOCKET_SCHEMA), out, ck, NOW))
+    t = BatchTables(out)
+    assert _rows(t.read(spark, "numbers"), "line_id", "n") == [(0, 7)]
+    assert _rows(t.read(spark, "word_counts"), "line_id", "word", "n") == [(2, "a", 1)]
+    assert _rows(t.read(spark, "counters"), "key1", "key2", "n") == [("k1", "k2", 3)]
+    assert _rows(t.read(spark, "timed_words"), "ts_ms", "word") == [(1000, "w")]
+    assert _rows(t.read(spark, "quarantine"), "line_id") == [(1,), (3,), (6,)]
+
+
+def test_shard_word_totals_job_reads_each_byte_once(spark, scratch):
+    tail.register(spark)
+    shards = os.path.join(scratch, "shards")
+    os.makedirs(shards)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    path = os.path.join(shards, "3.txt")
+
+    def start():
+        return jobs.shard_word_totals_job(spark.readStream.format("shard_tail").load(shards), out, ck, NOW)
+
+    with open(path, "w") as f:
+        f.write("a,1\r\nb,2\nzz\na,")
+    run_once(start())
+    with open(path, "a") as f:
+        f.write("5\nb,x\n")
+    run_once(start())
+    totals = SnapshotTable(os.path.join(out, "totals"), None).read(spark)
+    assert _rows(totals, "word", "total", "lines") == [("a", 6, 2), ("b", 2, 1)]
+    assert _rows(BatchTables(out).read(spark, "quarantine"), "line") == [("b,x",), ("zz",)]
+
+
+def test_arrival_sessions_close_on_an_idle_stream(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    land(landing, "p0", lines_table([(0, "w,1"), (1, "w,2"), (2, "v,4")], "word_counts"))
+    stream = landed_table_stream(spark, landing, SOCKET_SCHEMA)
+    query = jobs.arrival_sessions_job(stream, out, ck, gap_ms=1500, trigger={"processingTime": "200 milliseconds"})
+    try:
+        import time
+
+        deadline = time.time() + 60
+        rows = []
+        while time.time() < deadline:
+            time.sleep(1)
+            if os.path.exists(out):
+                try:
+                    rows = _rows(spark.read.parquet(out), "word", "total", "lines")
+                except Exception:
+                    rows = []
+            if len(rows) == 2:
+                break
+    finally:
+        query.stop()
+    assert rows == [("v", 4, 1), ("w", 3, 2)]
