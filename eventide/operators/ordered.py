@@ -58,17 +58,20 @@ def chunking(
 ) -> Chunking:
     """Chunk ranges for ``column`` of ``df`` (a timestamp if ``is_time``).
 
-    Runs one small aggregate (three numbers reach the driver). Pass the raw
-    table's column rather than a derived frame, so that no upstream work is
-    repeated.
+    Runs one small aggregate (three numbers reach the driver). The range is
+    sized between the 0.1% and 99.9% quantiles, so a few outliers (a
+    timestamp thousands of years off) do not stretch it; they simply fall in
+    chunks of their own. Pass the raw table's column rather than a derived
+    frame, so that no upstream work is repeated.
     """
     v = numeric(F.col(column), is_time)
-    row = df.select(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("n")).first()
-    if row is None or row["n"] == 0:
+    q = F.percentile_approx(v, [0.001, 0.999], 2_000)
+    row = df.select(q.alias("q"), F.count(v).alias("n")).first()
+    if row is None or row["n"] == 0 or row["q"] is None:
         return Chunking(0, 1)
-    span = int(row["hi"]) - int(row["lo"]) + 1
+    lo, hi = int(row["q"][0]), int(row["q"][1])
     chunks = max(1, math.ceil(row["n"] / max(1, rows_per_chunk)))
-    return Chunking(int(row["lo"]), max(1, math.ceil(span / chunks)))
+    return Chunking(lo, max(1, math.ceil((hi - lo + 1) / chunks)))
 
 
 def _keyed(df: DataFrame, keys: Sequence[str], chunk: Column) -> tuple[DataFrame, list[str]]:

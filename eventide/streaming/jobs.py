@@ -180,8 +180,8 @@ def _count_merge(key: str, extra: dict[str, str] | None = None):
     return merge
 
 
-def stream_word_totals_job(tokens: DataFrame, table_path: str, checkpoint: str, view: str = "stream_words",
-                           trigger: dict | None = None) -> StreamingQuery:
+def stream_word_totals_job(tokens: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                           view: str = "stream_words") -> StreamingQuery:
     """Word totals as SQL over a named streaming table, kept in an upsert table.
 
     The stream's running aggregate emits each changed word's new total per
@@ -235,8 +235,8 @@ def read_totals(spark: SparkSession, out_root: str) -> DataFrame | None:
     return None if snap is None else snap.withColumnRenamed("counts", "total")
 
 
-def word_changelog_job(tokens: DataFrame, out_root: str, checkpoint: str, view: str = "changelog_words",
-                       trigger: dict | None = None) -> StreamingQuery:
+def word_changelog_job(tokens: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None,
+                       view: str = "changelog_words") -> StreamingQuery:
     """Retraction changelog of the running word count and its upsert stream.
 
     The tokens are registered as a named streaming table and read back with

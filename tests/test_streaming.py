@@ -336,3 +336,17 @@ def test_arrival_sessions_close_on_an_idle_stream(spark, scratch):
     finally:
         query.stop()
     assert rows == [("v", 4, 1), ("w", 3, 2)]
+
+
+def test_stream_word_totals_any_cut_gives_the_same_table(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(landing, "p0", lines_table([(0, "a b a"), (1, "")]))
+    land(landing, "p1", lines_table([(2, "b  c "), (3, "   ")]))
+    for per_trigger in (1, 2):
+        table, ck = os.path.join(scratch, f"t{per_trigger}"), os.path.join(scratch, f"ck{per_trigger}")
+        stream = landed_table_stream(spark, landing, TEXT_SCHEMA, per_trigger)
+        from eventide.plans.text import tokens
+
+        run_once(jobs.stream_word_totals_job(tokens(stream), table, ck, NOW))
+        snap = SnapshotTable(table, None).read(spark)
+        assert _rows(snap, "word", "counts") == [("", 2), ("a", 2), ("b", 2), ("c", 1)]
