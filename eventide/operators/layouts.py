@@ -59,12 +59,19 @@ def typed_fields(parts: Column, layout: Layout) -> tuple[list[tuple[str, Column]
     return typed, valid, reason
 
 
+def _with_parts(df: DataFrame, parts: Column) -> DataFrame:
+    # A one-element explode makes the split fields a real column: a later
+    # filter on validity then stays above it instead of being pushed beneath
+    # and re-splitting the line once for every field it checks.
+    return df.select("*", F.explode(F.array(parts)).alias("__parts"))
+
+
 def parse_layout(df: DataFrame, line: str, layout: Layout, sep: str = ",") -> DataFrame:
     """Add ``valid``, ``reason`` and the layout's typed fields, parsed from ``line``.
 
     A null line is invalid. Fields are null on invalid lines.
     """
-    staged = df.withColumn("__parts", split_fields(F.col(line), sep))
+    staged = _with_parts(df, split_fields(F.col(line), sep))
     typed, valid, reason = typed_fields(F.col("__parts"), layout)
     valid = F.col(line).isNotNull() & valid
     reason = F.when(F.col(line).isNull(), F.lit("no value")).otherwise(reason)
@@ -80,7 +87,7 @@ def parse_channels(df: DataFrame, channel: str = "channel", line: str = "line")
     Adds ``valid``, ``reason`` and the union of all layouts' fields; a field
     outside the line's layout is null. Lines of an unknown channel are invalid.
     """
-    staged = df.withColumn("__parts", split_fields(F.col(line)))
+    staged = _with_parts(df, split_fields(F.col(line)))
     columns: dict[str, tuple[str, list[tuple[str, Column]]]] = {}
     valid = F.lit(False)
     reason = F.lit("unknown channel")
