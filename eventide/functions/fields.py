@@ -26,9 +26,16 @@ def _col(c: Column | str) -> Column:
 
 
 def split_fields(line: Column | str, sep: str = ",") -> Column:
-    """Array of the fields of ``line``; trailing empty fields are dropped."""
+    """Array of the fields of ``line``; trailing empty fields are dropped.
+
+    As in Java, an empty line is one empty field and a line made only of
+    separators has no fields.
+    """
     pat = re.escape(sep)
-    return F.split(F.regexp_replace(_col(line), f"(?:{pat})+\\z", ""), pat, -1)
+    c = _col(line)
+    return F.when(c.rlike(f"\\A(?:{pat})+\\z"), F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(c, f"(?:{pat})+\\z", ""), pat, -1)
+    )
 
 
 def field(parts: Column, i: int) -> Column:

@@ -76,7 +76,7 @@ def duck_rows(con, sql: str, columns) -> list[tuple]:
     """Rows of a DuckDB query with timestamps as epoch microseconds."""
     import pyarrow as pa
 
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     arrays = []
     for name in columns:
         arr = table.column(name)

@@ -350,3 +350,16 @@ def test_stream_word_totals_any_cut_gives_the_same_table(spark, scratch):
         run_once(jobs.stream_word_totals_job(tokens(stream), table, ck, NOW))
         snap = SnapshotTable(table, None).read(spark)
         assert _rows(snap, "word", "counts") == [("", 2), ("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_live_clock_windows_add_up_to_the_input(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    table, ck = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
+    land(landing, "p0", lines_table([(0, "w,1"), (1, "w,2"), (2, "v,4"), (3, "bad")], "word_counts"))
+    land(landing, "p1", lines_table([(4, "w,8")], "word_counts"))
+    stream = landed_table_stream(spark, landing, SOCKET_SCHEMA, 1)
+    run_once(jobs.live_clock_windows(stream, table, ck, NOW))
+    snap = SnapshotTable(table, None).read(spark)
+    totals = {r.word: r.t for r in snap.groupBy("word").agg(F.sum("total").alias("t")).collect()}
+    assert totals == {"w": 11, "v": 4}
+    assert all(r.window_end.timestamp() - r.window_start.timestamp() == 5 for r in snap.collect())
