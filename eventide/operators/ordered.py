@@ -96,6 +96,7 @@ def running_aggregate(
     chunk: Column,
     inclusive: bool = True,
     values: dict[str, tuple[str, Column]] | None = None,
+    distinct_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``how`` (``sum``, ``count`` or ``max``) of ``value``
     over the rows of the same ``keys`` up to this row in ``order``.
@@ -105,6 +106,11 @@ def running_aggregate(
     itself out (null before the first row). ``order`` must be unique within
     a key and ``chunk`` must not decrease along it. Counts skip nulls of the
     value; sums of integers are 64-bit.
+
+    ``distinct_by`` names columns that identify a record when the input may
+    hold exact copies: copies (which share key, chunk and order) count once
+    and only one of them is returned. They are dropped inside the
+    ``(key, chunk)`` partitions, so the rows are still shuffled only once.
     """
     specs = dict(values or {})
     if out is not None:
@@ -120,6 +126,13 @@ def running_aggregate(
         Window.partitionBy(*key_cols) if key_cols else Window.partitionBy(F.lit(0))
     ).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
 
+    summary_input = base
+    if distinct_by:
+        ids = list(distinct_by)
+        base = base.repartition(*part)
+        w_copy = Window.partitionBy(*part, *ids).orderBy(*order)
+        base = base.withColumn("__copy", F.row_number().over(w_copy)).where(F.col("__copy") == 1).drop("__copy")
+        summary_input = summary_input.dropDuplicates([*part, *ids])
     local = base
     chunk_aggs, prefix, finals = [], [], []
     for i, (name, (kind, v)) in enumerate(specs.items()):
@@ -143,7 +156,7 @@ def running_aggregate(
     # The chunk summaries are aggregated straight from the input, so they
     # combine on the map side and only partial results are shuffled; the
     # rows themselves are shuffled once, for the window above.
-    summary = base.groupBy(*part).agg(*chunk_aggs)
+    summary = summary_input.groupBy(*part).agg(*chunk_aggs)
     offsets = summary.select(*part, *prefix)
     joined = local.join(offsets, on=part, how="inner")
     for name, result, _, _ in finals:
@@ -156,19 +169,20 @@ def running_sum(df, *, keys, order, value, out, chunk):
     return running_aggregate(df, keys=keys, order=order, value=value, how="sum", out=out, chunk=chunk)
 
 
-def running_count(df, *, keys, order, out, chunk):
+def running_count(df, *, keys, order, out, chunk, distinct_by=None):
     return running_aggregate(
-        df, keys=keys, order=order, value=F.lit(1), how="count", out=out, chunk=chunk
+        df, keys=keys, order=order, value=F.lit(1), how="count", out=out, chunk=chunk, distinct_by=distinct_by
     )
 
 
-def max_before(df, *, order, value, out, chunk, keys=()):
+def max_before(df, *, order, value, out, chunk, keys=(), distinct_by=None):
     """Largest ``value`` of the earlier rows in ``order`` (null for the first).
 
     With no keys this is a zero-delay event-time watermark replayed row by row.
     """
     return running_aggregate(
-        df, keys=keys, order=order, value=value, how="max", out=out, chunk=chunk, inclusive=False
+        df, keys=keys, order=order, value=value, how="max", out=out, chunk=chunk, inclusive=False,
+        distinct_by=distinct_by,
     )
 
 

@@ -73,14 +73,15 @@ def window_start_ms(ms: Column, size_ms: int) -> Column:
 
 
 def with_watermark_replay(
-    df: DataFrame, *, event_ms: str, order: Sequence[str], chunk: Column, out: str = "watermark_ms", delay_ms: int = 0
+    df: DataFrame, *, event_ms: str, order: Sequence[str], chunk: Column, out: str = "watermark_ms", delay_ms: int = 0,
+    distinct_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the watermark each row meets when rows arrive in ``order``.
 
     It is the largest ``event_ms`` of the earlier rows minus ``delay_ms``,
-    null for the first row.
+    null for the first row. ``distinct_by`` drops exact copies on the way.
     """
-    res = max_before(df, order=order, value=F.col(event_ms), out=out, chunk=chunk)
+    res = max_before(df, order=order, value=F.col(event_ms), out=out, chunk=chunk, distinct_by=distinct_by)
     return res.withColumn(out, F.col(out) - F.lit(delay_ms)) if delay_ms else res
 
 

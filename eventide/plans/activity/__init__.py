@@ -46,6 +46,16 @@ def valid_records(spark: SparkSession, folder: str) -> DataFrame:
     return parsed_records(spark, folder).where("valid").drop("valid", "reason")
 
 
+def valid_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records with redelivered copies still in them.
+
+    For order-dependent jobs that drop copies inside their own shuffle
+    (``distinct_by``), so the feed is shuffled once instead of twice.
+    """
+    records = feed(spark, folder).where(F.col("msg_value").isNotNull())
+    return parse_layout(records, "msg_value", ACTIVITY).where("valid").drop("valid", "reason")
+
+
 def timed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records whose time is ``yyyy-MM-dd HH:mm:ss``, with ``event_time`` (UTC)."""
     return valid_records(spark, folder).withColumn("event_time", utc_datetime(F.col("time"))).where(
@@ -160,8 +170,11 @@ def enriched_name_counts(spark: SparkSession, folder: str) -> DataFrame:
 def late_activity_events(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose event-time hour had closed when they reached the broker."""
     chunks = _broker_chunks(spark, folder)
-    recs = timed_records(spark, folder).withColumn("event_ms", epoch_ms("event_time"))
-    replay = with_watermark_replay(recs, event_ms="event_ms", order=BROKER_ORDER, chunk=chunks.of_time(F.col("kafka_ts")))
+    recs = valid_copies(spark, folder).withColumn("event_time", utc_datetime(F.col("time")))
+    recs = recs.where(F.col("event_time").isNotNull()).withColumn("event_ms", epoch_ms("event_time"))
+    replay = with_watermark_replay(
+        recs, event_ms="event_ms", order=BROKER_ORDER, chunk=chunks.of_time(F.col("kafka_ts")), distinct_by=RECORD_ID
+    )
     end_ms = window_start_ms(F.col("event_ms"), 3_600_000) + 3_600_000
     late = replay.where(is_late(end_ms, F.col("watermark_ms")))
     return late.select(
@@ -194,8 +207,8 @@ def user_running_event_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of valid records per user in broker order."""
     chunks = _broker_chunks(spark, folder)
     out = running_count(
-        valid_records(spark, folder), keys=["uid"], order=BROKER_ORDER, out="running_count",
-        chunk=chunks.of_time(F.col("kafka_ts")),
+        valid_copies(spark, folder), keys=["uid"], order=BROKER_ORDER, out="running_count",
+        chunk=chunks.of_time(F.col("kafka_ts")), distinct_by=RECORD_ID,
     )
     return out.select("kafka_partition", "kafka_offset", "uid", "running_count")
 
@@ -203,9 +216,10 @@ def user_running_event_count(spark: SparkSession, folder: str) -> DataFrame:
 def province_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Retraction changelog of the record count per normalized province."""
     chunks = _broker_chunks(spark, folder)
-    recs = valid_records(spark, folder).withColumn("province", normalized_province(F.col("province")))
+    recs = valid_copies(spark, folder).withColumn("province", normalized_province(F.col("province")))
     counted = running_count(
-        recs, keys=["province"], order=BROKER_ORDER, out="counts", chunk=chunks.of_time(F.col("kafka_ts"))
+        recs, keys=["province"], order=BROKER_ORDER, out="counts", chunk=chunks.of_time(F.col("kafka_ts")),
+        distinct_by=RECORD_ID,
     ).select("kafka_partition", "kafka_offset", "province", "counts")
     return retractions(counted).select("kafka_partition", "kafka_offset", "is_add", "province", "counts")
 
@@ -225,11 +239,10 @@ def unmatched_activity_ids(spark: SparkSession, folder: str) -> DataFrame:
 def feed_running_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count per whole value in broker order; guard values left out."""
     chunks = _broker_chunks(spark, folder)
-    recs = distinct_records(feed(spark, folder)).where(
-        F.col("msg_value").isNotNull() & ~is_guard_line("msg_value")
-    )
+    recs = feed(spark, folder).where(F.col("msg_value").isNotNull() & ~is_guard_line("msg_value"))
     out = running_count(
-        recs, keys=["msg_value"], order=BROKER_ORDER, out="running_count", chunk=chunks.of_time(F.col("kafka_ts"))
+        recs, keys=["msg_value"], order=BROKER_ORDER, out="running_count", chunk=chunks.of_time(F.col("kafka_ts")),
+        distinct_by=RECORD_ID,
     )
     return out.select("kafka_partition", "kafka_offset", "running_count")
 

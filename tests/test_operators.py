@@ -245,3 +245,13 @@ def test_running_sum_plan_partitions_by_key_and_chunk_without_python(spark):
         out.explain()
     plan = buf.getvalue()
     assert "__chunk" in plan and "EvalPython" not in plan
+
+
+def test_running_count_drops_copies_inside_its_shuffle(spark):
+    rows = _hot_rows(200, seed=9)
+    copies = rows + [dict(r) for r in rows[::3]]
+    df = spark.createDataFrame(pd.DataFrame(copies))
+    for width in (1, 9, 100_000):
+        out = running_count(df, keys=["k"], order=["seq"], out="r", chunk=Chunking(0, width).of(F.col("seq")),
+                            distinct_by=["seq"])
+        assert sorted((r.seq, r.r) for r in out.collect()) == _brute_running(rows, "k", "v", "count")
