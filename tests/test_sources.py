@@ -42,3 +42,14 @@ def test_jdbc_options_take_connection_as_arguments():
     assert opts == {"url": "jdbc:postgresql://db/analytics", "dbtable": "t_activities", "user": "reader"}
     with pytest.raises(ValueError):
         jdbc_options("", "t")
+
+
+def test_rows_keep_their_order_and_tables_take_names(spark):
+    from eventide.sources.tables import from_rows, register_table
+
+    df = from_rows(spark, [1, 2, 3, 4, 5, 6], "n int")
+    assert [(r.n, r.seq) for r in df.orderBy("seq").collect()] == [(i + 1, i) for i in range(6)]
+    words = spark.createDataFrame([("hadoop", 1), ("spark", 1), ("hadoop", 1)], "a string, b long")
+    named = register_table(words, "word_table", ["word", "counts"])
+    got = spark.sql("SELECT word, count(1) AS counts FROM word_table GROUP BY word HAVING count(1) >= 2").collect()
+    assert named.columns == ["word", "counts"] and [(r.word, r.counts) for r in got] == [("hadoop", 2)]
