@@ -45,7 +45,10 @@ def window_sum(
     else:
         steps = F.sequence(F.lit(0), F.lit(size_us // slide_us - 1))
         start = F.explode(F.transform(steps, lambda k: last - k * F.lit(slide_us)))
-    grouped = df.where(t.isNotNull()).withColumn("__ws", start).groupBy(*keys, "__ws").agg(*aggs)
+    # Rows without a time form a null group that is dropped after the
+    # aggregate; filtering first would make Catalyst re-derive the time
+    # inside the pushed-down filter.
+    grouped = df.withColumn("__ws", start).groupBy(*keys, "__ws").agg(*aggs).where(F.col("__ws").isNotNull())
     rest = [c for c in grouped.columns if c not in (*keys, "__ws")]
     return grouped.select(
         *keys,
