@@ -30,6 +30,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import reuse
+
 ROWS_PER_CHUNK = 1 << 21
 KEY = "__key"
 CHUNK = "__chunk"
@@ -212,7 +214,7 @@ def sessions(
         "__local_n", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     w_all = Window.partitionBy(*part)
-    local = (
+    local = reuse(
         local.withColumn("__lo", F.min("__t").over(w_all))
         .withColumn("__hi", F.max("__t").over(w_all))
         .withColumn("__n", F.sum("__start").over(w_all))

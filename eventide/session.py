@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -28,3 +28,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder below the shared folder for one run of the job ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    For an intermediate result that two branches of a plan consume: without
+    it, each branch would repeat the scans and shuffles beneath. It also cuts
+    the lineage, so a lost executor costs a re-read, not a recomputation.
+    Without a checkpoint folder the frame is returned unchanged.
+    """
+    spark = df.sparkSession
+    if not (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()):
+        return df
+    return df.checkpoint(eager=True)
