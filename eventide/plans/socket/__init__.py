@@ -17,6 +17,7 @@ from eventide.operators.count_windows import count_windows
 from eventide.operators.layouts import CHANNELS, parse_channels, parse_layout
 from eventide.operators.ordered import chunking, running_sum
 from eventide.operators.windows import is_late, session_windows, window_start_ms, window_sum, with_watermark_replay
+from eventide.session import reuse
 from eventide.sources.tables import read_table
 
 TABLE = "socket_lines"
@@ -128,7 +129,8 @@ def session_event_time(spark: SparkSession, folder: str) -> DataFrame:
     buckets, so no word is gathered in one place.
     """
     gap = 5_000
-    lines = _timed_words(spark, folder)
+    # The watermarked lines feed both the late check and the sessions.
+    lines = reuse(_timed_words(spark, folder))
     cand = lines.where(F.col("ts_ms") + (gap - 1) <= F.col("watermark_ms"))
     probes = cand.select(
         F.col("line_id").alias("c_line"), F.col("word").alias("c_word"), F.col("ts_ms").alias("c_ts"),
