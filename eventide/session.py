@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -25,9 +23,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder below the shared folder for one run of the job ``name``."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def job_folder(spark: SparkSession, name: str) -> str:
+    """The stable folder of the job ``name`` below the shared folder.
+
+    Streaming jobs keep ``<folder>/checkpoint`` and their tables here; the
+    path must stay the same between runs for a restart to resume.
+    """
+    return f"{shared_dir(spark)}/{name}"
 
 
 def reuse(df: DataFrame) -> DataFrame:

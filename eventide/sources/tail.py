@@ -73,6 +73,8 @@ def pieces(folder: str, start: dict[str, int], end: dict[str, int], piece_bytes:
     out = []
     for shard in sorted(end, key=int):
         a, b = start.get(shard, 0), end[shard]
+        if b < a:
+            raise RuntimeError(f"shard {shard} ends at byte {b}, before its stored offset {a}: the file shrank")
         pos = a
         while pos < b:
             nxt = min(b, pos + piece_bytes)

@@ -72,6 +72,9 @@ def test_tail_fails_when_a_file_shrinks(scratch):
         f.write("a\n")
     with pytest.raises(RuntimeError):
         tail.ready_offsets(shards, seen)
+    # After a restart the reader only knows the stored start offsets.
+    with pytest.raises(RuntimeError):
+        tail.pieces(shards, seen, tail.ready_offsets(shards, {}), 1024)
 
 
 def test_line_counts_resume_on_one_checkpoint(spark, scratch):
