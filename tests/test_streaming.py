@@ -366,3 +366,16 @@ def test_live_clock_windows_add_up_to_the_input(spark, scratch):
     totals = {r.word: r.t for r in snap.groupBy("word").agg(F.sum("total").alias("t")).collect()}
     assert totals == {"w": 11, "v": 4}
     assert all(r.window_end.timestamp() - r.window_start.timestamp() == 5 for r in snap.collect())
+
+
+def test_global_count_window_stream(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    land(landing, "p0", lines_table([(i, str(i + 1)) for i in range(4)], "numbers"))
+    land(landing, "p1", lines_table([(i, str(i + 1)) for i in range(4, 11)], "numbers"))
+    stream = jobs.parse_channel(landed_table_stream(spark, landing, SOCKET_SCHEMA, 1), "numbers").where("valid")
+    nums = stream.select("line_id", F.col("n").cast("bigint").alias("n"), F.lit("all").alias("scope"))
+    run_once(jobs.count_windows_job(nums, keys=["scope"], seq="line_id", value="n", n=5, out_root=out, checkpoint=ck,
+                                    trigger=NOW))
+    got = BatchTables(out).read(spark, "windows")
+    assert _rows(got, "window_no", "first_line_id", "last_line_id", "total") == [(0, 0, 4, 15), (1, 5, 9, 40)]
