@@ -17,8 +17,8 @@ ordering column is also cut into ranges ("chunks"):
 A global order (no key) works the same way with the chunk alone.
 
 The chunk must not decrease along the order, so ranges of the leading order
-column are used: :func:`chunking` reads its min, max and count and sizes the
-ranges to ``rows_per_chunk`` rows on average.
+column are used: :func:`chunking` reads its count and two quantiles and sizes
+the ranges to ``rows_per_chunk`` rows on average.
 """
 
 from __future__ import annotations
@@ -45,7 +45,9 @@ class Chunking:
     width: int
 
     def of(self, value: Column) -> Column:
-        return F.floor((value - F.lit(self.lo)) / F.lit(self.width)).cast("bigint")
+        # Double arithmetic cannot overflow and keeps the chunk monotone.
+        offset = value.cast("double") - F.lit(float(self.lo))
+        return F.floor(offset / F.lit(float(self.width))).cast("bigint")
 
     def of_time(self, ts: Column) -> Column:
         return self.of(F.unix_micros(ts))

@@ -45,6 +45,16 @@ def to_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = N
     return _start(df.writeStream.format("parquet").option("path", path).outputMode(mode), checkpoint, trigger)
 
 
+def to_console(df: DataFrame, mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch to standard output, for trying a job by hand.
+
+    The console sink keeps no output and is not fault tolerant; jobs write
+    to tables instead.
+    """
+    writer = df.writeStream.format("console").option("truncate", "false").outputMode(mode)
+    return writer.trigger(**(trigger or {"processingTime": CHECKPOINT_EVERY})).start()
+
+
 def split_valid(df: DataFrame, tables: BatchTables, checkpoint: str, good: str, bad: str,
                 trigger: dict | None = None, project: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Write valid rows (optionally projected) to ``good`` and invalid ones to ``bad``."""
