@@ -6,8 +6,8 @@ again after a failure, so a replayed batch never duplicates rows.
 
 ``SnapshotTable`` keeps an upserted table (word counts, current names) as
 versions ``<path>/v=<batch_id>``: a micro-batch merges its changes into the
-newest version written before it and writes the result as its own version.
-Readers always see the newest complete version, and re-running a batch
+newest version committed before it and writes the result as its own version.
+Readers always see the newest committed version, and re-running a batch
 rewrites the same version from the same base, so merges are idempotent.
 """
 
@@ -15,15 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
 class BatchTables:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -39,30 +34,37 @@ class BatchTables:
 
 
 class SnapshotTable:
+    """Versions ``<path>/v=<batch_id>`` of an upserted table.
+
+    A version counts once its id is appended to the commit log
+    ``<path>/_commits``, which happens only after the version's files are
+    written; readers take the newest committed version.
+    """
+
     def __init__(self, path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
         self.path = path.rstrip("/")
         self.merge = merge
 
-    def versions(self, spark: SparkSession) -> list[int]:
-        """Complete versions, oldest first."""
-        fs, root, jvm = _fs(spark, self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _log(self) -> str:
+        return f"{self.path}/_commits"
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The newest complete version (older than ``before`` if given)."""
-        versions = [v for v in self.versions(spark) if before is None or v < before]
-        if not versions:
+    def latest(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """Newest committed version (older than ``before`` if given)."""
+        try:
+            log = spark.read.parquet(self._log())
+        except AnalysisException:
             return None
-        return spark.read.parquet(f"{self.path}/v={versions[-1]}")
+        if before is not None:
+            log = log.where(log["version"] < before)
+        return log.agg({"version": "max"}).first()[0]
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The newest committed version (older than ``before`` if given)."""
+        version = self.latest(spark, before)
+        return None if version is None else spark.read.parquet(f"{self.path}/v={version}")
 
     def merge_batch(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         base = self.read(spark, before=batch_id)
         self.merge(base, changes).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").parquet(self._log())
