@@ -36,6 +36,14 @@ def _line_chunks(spark: SparkSession, folder: str):
     return chunking(read_table(spark, folder, TABLE, ["line_id"]), "line_id")
 
 
+def _event_time_chunks(spark: SparkSession, folder: str):
+    """Chunks of event time sized from the first field of every line (a cheap
+    superset of the valid orders' times)."""
+    raw = read_table(spark, folder, TABLE, ["line"])
+    atime = from_epoch_ms(strict_long(field(split_fields(F.col("line")), 0)))
+    return chunking(raw.select(atime.alias("atime")), "atime", is_time=True)
+
+
 def parse_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per landed line; fields are null on malformed lines."""
     return parsed_orders(spark, folder).select(
@@ -106,7 +114,7 @@ def user_spend_sliding(spark: SparkSession, folder: str) -> DataFrame:
 def user_spend_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user sessions of orders at most 10 min apart, with their spend."""
     orders = valid_orders(spark, folder).where(F.col("atime").isNotNull())
-    chunks = chunking(orders.select("atime"), "atime", is_time=True)
+    chunks = _event_time_chunks(spark, folder)
     return session_windows(
         orders,
         keys=["uid"],
