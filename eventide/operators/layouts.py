@@ -75,10 +75,15 @@ def parse_layout(df: DataFrame, line: str, layout: Layout, sep: str = ",") -> Da
     typed, valid, reason = typed_fields(F.col("__parts"), layout)
     valid = F.col(line).isNotNull() & valid
     reason = F.when(F.col(line).isNull(), F.lit("no value")).otherwise(reason)
-    out = staged.withColumn("valid", valid).withColumn("reason", F.when(~F.col("valid"), reason))
-    for name, value in typed:
-        out = out.withColumn(name, F.when(F.col("valid"), value))
-    return out.drop("__parts")
+    names = {"valid", "reason", *[n for n, _ in typed]}
+    keep = [c for c in df.columns if c not in names]
+    flagged = staged.select(*keep, "__parts", valid.alias("valid"), reason.alias("__why"))
+    return flagged.select(
+        *keep,
+        "valid",
+        F.when(~F.col("valid"), F.col("__why")).alias("reason"),
+        *[F.when(F.col("valid"), value).alias(name) for name, value in typed],
+    )
 
 
 def parse_channels(df: DataFrame, channel: str = "channel", line: str = "line") -> DataFrame:
