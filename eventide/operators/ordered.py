@@ -137,14 +137,13 @@ def running_aggregate(
         w_copy = Window.partitionBy(*part, *ids).orderBy(*order)
         base = base.withColumn("__copy", F.row_number().over(w_copy)).where(F.col("__copy") == 1).drop("__copy")
         summary_input = summary_input.dropDuplicates([*part, *ids])
-    local = base
-    chunk_aggs, prefix, finals = [], [], []
+    running, chunk_aggs, prefix, finals = [], [], [], []
     for i, (name, (kind, v)) in enumerate(specs.items()):
         if kind == "count":
             v = F.when(v.isNotNull(), F.lit(1).cast("bigint"))
         fn = F.max if kind == "max" else F.sum
         loc, tot, bef = f"__local{i}", f"__total{i}", f"__before{i}"
-        local = local.withColumn(loc, fn(v).over(w_run))
+        running.append(fn(v).over(w_run).alias(loc))
         chunk_aggs.append(fn(v).alias(tot))
         prefix.append(fn(tot).over(w_prev).alias(bef))
         if kind == "max":
@@ -160,13 +159,13 @@ def running_aggregate(
     # The chunk summaries are aggregated straight from the input, so they
     # combine on the map side and only partial results are shuffled; the
     # rows themselves are shuffled once, for the window above.
+    local = base.select("*", *running)
     summary = summary_input.groupBy(*part).agg(*chunk_aggs)
     offsets = summary.select(*part, *prefix)
     joined = local.join(offsets, on=part, how="inner")
-    for name, result, _, _ in finals:
-        joined = joined.withColumn(name, result)
-    helpers = [c for _, _, loc, bef in finals for c in (loc, bef)]
-    return joined.drop(*part, *helpers)
+    helpers = {c for _, _, loc, bef in finals for c in (loc, bef)}
+    keep = [c for c in joined.columns if c not in {*part, *helpers, *specs}]
+    return joined.select(*keep, *[result.alias(name) for name, result, _, _ in finals])
 
 
 def running_sum(df, *, keys, order, value, out, chunk):
