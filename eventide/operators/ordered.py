@@ -207,18 +207,20 @@ def sessions(
     """
     base, key_cols = _keyed(df, keys, chunk)
     part = [*key_cols, CHUNK]
-    t = F.unix_micros(F.col(ts))
     w = Window.partitionBy(*part).orderBy(ts)
-    starts = F.when(t - F.lag(t).over(w) > F.lit(gap_us), 1).otherwise(0)
-    local = base.withColumn("__t", t).withColumn("__start", starts)
-    local = local.withColumn(
-        "__local_n", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
     w_all = Window.partitionBy(*part)
+    stamped = base.select("*", F.unix_micros(F.col(ts)).alias("__t"))
+    marked = stamped.select(
+        "*", F.when(F.col("__t") - F.lag("__t").over(w) > F.lit(gap_us), 1).otherwise(0).alias("__start")
+    )
     local = reuse(
-        local.withColumn("__lo", F.min("__t").over(w_all))
-        .withColumn("__hi", F.max("__t").over(w_all))
-        .withColumn("__n", F.sum("__start").over(w_all))
+        marked.select(
+            "*",
+            F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__local_n"),
+            F.min("__t").over(w_all).alias("__lo"),
+            F.max("__t").over(w_all).alias("__hi"),
+            F.sum("__start").over(w_all).alias("__n"),
+        )
     )
     summary = local.groupBy(*part).agg(
         F.first("__lo").alias("__lo"), F.first("__hi").alias("__hi"), F.first("__n").alias("__n")
@@ -228,17 +230,15 @@ def sessions(
     ).orderBy(CHUNK)
     prev_hi = F.lag("__hi").over(w_prev)
     first_new = F.when(prev_hi.isNull() | (F.col("__lo") - prev_hi > F.lit(gap_us)), 1).otherwise(0)
-    summary = summary.withColumn("__first", first_new).withColumn(
-        "__base",
+    flagged = summary.select(*part, "__n", first_new.alias("__first"))
+    offsets = flagged.select(
+        *part,
+        "__first",
         F.coalesce(
-            F.sum(F.col("__first") + F.col("__n")).over(
-                w_prev.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
+            F.sum(F.col("__first") + F.col("__n")).over(w_prev.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__base"),
     )
-    joined = local.join(summary.select(*part, "__first", "__base"), on=part, how="inner")
+    joined = local.join(offsets, on=part, how="inner")
     number = (F.col("__base") + F.col("__first") + F.col("__local_n")).cast("bigint")
-    return joined.withColumn(out, number).drop(
-        *part, "__t", "__start", "__local_n", "__lo", "__hi", "__n", "__first", "__base"
-    )
+    helpers = {*part, "__t", "__start", "__local_n", "__lo", "__hi", "__n", "__first", "__base", out}
+    return joined.select(*[c for c in joined.columns if c not in helpers], number.alias(out))
