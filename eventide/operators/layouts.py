@@ -104,13 +104,16 @@ def parse_channels(df: DataFrame, channel: str = "channel", line: str = "line")
         for fname, value in typed:
             kind = dict(layout)[fname]
             columns.setdefault(fname, (kind, []))[1].append((name, value))
-    out = staged.withColumn("valid", F.coalesce(valid & F.col(line).isNotNull(), F.lit(False)))
-    out = out.withColumn("reason", F.when(~F.col("valid"), reason))
+    fields = []
     for fname, (kind, options) in columns.items():
         expr = None
         for cname, value in options:
             expr = F.when(F.col(channel) == F.lit(cname), value) if expr is None else expr.when(
                 F.col(channel) == F.lit(cname), value
             )
-        out = out.withColumn(fname, F.when(F.col("valid"), expr).cast(kind))
-    return out.drop("__parts")
+        fields.append(F.when(F.col("valid"), expr).cast(kind).alias(fname))
+    keep = [c for c in df.columns if c not in {"valid", "reason", *columns}]
+    flagged = staged.select(
+        *keep, "__parts", F.coalesce(valid & F.col(line).isNotNull(), F.lit(False)).alias("valid"), reason.alias("__why")
+    )
+    return flagged.select(*keep, "valid", F.when(~F.col("valid"), F.col("__why")).alias("reason"), *fields)
