@@ -9,10 +9,10 @@ import re
 
 import pytest
 
-from eventide.plans import activity, orders, readings, shards, socket, text
+from eventide.plans import activity, orders, quality, readings, shards, socket, text
 from tests.frames import data_dir
 
-MODULES = (orders, socket, text, activity, readings, shards)
+MODULES = (orders, socket, text, activity, readings, shards, quality)
 JOBS = sorted(
     (m.__name__.rsplit(".", 1)[-1], name)
     for m in MODULES
