@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import contamination, exact, simhash
+from eventide.llm import contamination, counts, exact, language, simhash
+from eventide.llm.storage import shared_folder
+from eventide.llm.token_files import read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +38,34 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"),
     )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its language, learnt from two thirds of the labelled documents."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    found = language.identify(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """For each document, its number of tokens and whether it exceeds a context of 2,048.
+
+    Every call fills a new cache, so its result rests on no earlier run.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # this tokenizer drops white space, so its amount does not matter
+    found = counts.token_counts(
+        _table(spark, folder, "documents"), path, shared_folder(spark, "token-counts"), normalise=exact.one_space
+    )
+    return found.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the corpus as compressed token ids, read it back, and give each document's place and checksum."""
+    path = shared_folder(spark, "tokens")
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(_table(spark, folder, "documents"), path, tokenizer, end=2)
+    return read_token_files(spark, path).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
