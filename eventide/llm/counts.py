@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.pieces import Encoder, slices
+from eventide.llm.pieces import encoder, slices
 
 CACHE = "tokenizer string, digest binary, n_tokens long"
 
@@ -48,10 +48,10 @@ def token_counts(
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared_rules.value)
+        own = encoder(shared_rules.value)
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                n = encoder.encode(batch.column(1)[a:b])[1]
+                n = own.encode(batch.column(1)[a:b])[1]
                 names = pa.array([version] * len(n), pa.string())
                 yield pa.RecordBatch.from_arrays([names, batch.column(0)[a:b], pa.array(n)], ["tokenizer", "digest", "n_tokens"])
 

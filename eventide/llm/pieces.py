@@ -10,7 +10,10 @@ other rules, are encoded whole.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,25 +45,45 @@ class Encoder:
     """Encodes batches of texts without special tokens, truncation or padding."""
 
     def __init__(self, rules: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(rules)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cuts = cuts_at_marks(json.loads(rules))
-        self.known: dict[str, bytes] = {}
+        self._forget()
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for at in range(0, len(texts), 4096):
-            found = self.tokenizer.encode_batch_fast(texts[at : at + 4096], add_special_tokens=False)
-            out += [np.array(e.ids, np.uint32).tobytes() for e in found]
-        return out
+    def _forget(self) -> None:
+        """Known pieces by number, and where their ids lie in one array."""
+        self.known: dict[str, int] = {}
+        self.ids = np.empty(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
 
-    def _pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids joined, and the number of each text's ids."""
+        ids, sizes, at = [np.empty(0, np.uint32)], [], 0
+        while at < len(texts):
+            end, held = at, 0
+            while end < len(texts) and end - at < 4096 and held < 1 << 17:
+                held += len(texts[end])
+                end += 1
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at:end], add_special_tokens=False)]
+            own = list(map(len, found))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sum(own)))
+            sizes += own
+            at = end
+        return np.concatenate(ids), np.array(sizes, np.int64)
+
+    def _numbers(self, pieces: list[str]) -> np.ndarray:
+        """The pieces' numbers; those that aren't known yet are encoded first."""
         new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, pieces
-        self.known.update(zip(new, self._ids(new)))
-        return [self.known[p] for p in pieces]
+            self._forget()
+            new = pieces
+        ids, sizes = self._encoded(new)
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids joined, and the number of ids of each text; null has none."""
@@ -71,20 +94,24 @@ class Encoder:
             cut = pc.replace_substring(cut, mark, _CUT + mark)
         lists = pc.split_pattern(cut, _CUT)
         pieces = lists.flatten().dictionary_encode()
-        n_pieces = pc.list_value_length(lists).to_numpy().astype(np.int64)
-        parts = self._pieces(pieces.dictionary.to_pylist())
-        which = pieces.indices.to_numpy().astype(np.int64)
-        # texts that are encoded whole follow the pieces, each as a part of its own
+        first = np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy().astype(np.int64))]
+        number = self._numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        # texts that are encoded whole have one empty piece here, which their own ids replace
         whole = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
-        first = np.r_[0, np.cumsum(n_pieces)]
-        which[first[whole]] = len(parts) + np.arange(len(whole))
-        parts += self._ids(texts.take(pa.array(whole)).to_pylist())
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        starts = np.cumsum(sizes) - sizes
-        n = sizes[which]
-        ids = np.frombuffer(b"".join(parts), np.uint32)
-        taken = ids[np.repeat(starts[which] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-        return taken, np.diff(np.r_[0, np.cumsum(n)][first])
+        own, sizes = self._encoded(texts.take(pa.array(whole, pa.int64())).to_pylist())
+        starts, ends = self.ends[number], self.ends[number + 1]
+        starts[first[whole]] = len(self.ids) + np.cumsum(sizes) - sizes
+        ends[first[whole]] = len(self.ids) + np.cumsum(sizes)
+        n = ends - starts
+        total = np.r_[0, np.cumsum(n)]
+        ids = np.concatenate([self.ids, own]) if len(own) else self.ids
+        return ids[np.repeat(starts - total[:-1], n) + np.arange(total[-1])], np.diff(total[first])
+
+
+@lru_cache(maxsize=1)
+def encoder(rules: str) -> Encoder:
+    """The worker's encoder, which keeps what it knows from task to task."""
+    return Encoder(rules)
 
 
 def slices(texts: pa.Array, held: int = HELD) -> Iterator[tuple[int, int]]:

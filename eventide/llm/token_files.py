@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.huffman import Code, code_lengths
-from eventide.llm.pieces import Encoder, slices
+from eventide.llm.pieces import encoder, slices
 from eventide.llm.storage import written
 
 #: Ids in a block, unless one document has more.
@@ -36,7 +36,7 @@ def _packed(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[p
 
 def _tokenised(batches: Iterator[pa.RecordBatch], rules: str, end: int, block: int) -> Iterator[pa.RecordBatch]:
     """Runs of documents with their ids; ``before`` counts the part's ids that come first."""
-    encoder, expand = Encoder(rules), zstandard.ZstdDecompressor().decompress
+    tokens, expand = encoder(rules), zstandard.ZstdDecompressor().decompress
     part, before, keys, sizes, held = None, 0, [], [], []
 
     def run() -> pa.RecordBatch:
@@ -51,7 +51,7 @@ def _tokenised(batches: Iterator[pa.RecordBatch], rules: str, end: int, block: i
             some = batch.slice(at, 500)
             texts = pa.array([expand(t.as_py()).decode() for t in some.column(2)], pa.string())
             for a, b in slices(texts):
-                ids, n = encoder.encode(texts[a:b])
+                ids, n = tokens.encode(texts[a:b])
                 ids = np.insert(ids, np.cumsum(n), end)
                 n = n + 1
                 first = np.cumsum(n) - n
