@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import contamination, counts, exact, language, simhash
+from eventide.llm import contamination, counts, exact, language, licences, sampling, simhash
 from eventide.llm.storage import shared_folder
 from eventide.llm.token_files import read_token_files, write_token_files
 
@@ -69,3 +69,15 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
     return read_token_files(spark, path).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """For each document, a sampled segmentation and the digest of the text decoded from it."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = sampling.decode(sampling.encode_sampled(_table(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the licence notices in it."""
+    return licences.licence_notices(_table(spark, folder, "documents"))
