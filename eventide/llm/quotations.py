@@ -73,21 +73,22 @@ def reply_threads(
     votes = found.groupBy("id", "source").agg(F.max("whole").alias("whole"), F.count("*").alias("n"))
     parents = votes.groupBy("id").agg(F.max_by("source", F.struct("whole", "n", "source")).alias("source"))
 
-    # each round doubles how far back a message sees, until all see the start of their thread
-    chain = rows.select("id", "turn").join(parents, "id", "left").select(
+    # each round doubles how far back the open messages see, until they see the start of their thread
+    replies = rows.select("id", "turn").join(parents, "id", "left").select(
         "id", F.coalesce("source.id", "id").alias("back"), F.coalesce("source.turn", "turn").alias("thread"),
-        F.when(F.col("source").isNull(), 0).otherwise(1).cast("long").alias("depth"), F.col("source.turn").alias("reply_to"),
+        F.col("source").isNotNull().cast("long").alias("depth"), F.col("source.turn").alias("reply_to"),
+        F.col("source").isNotNull().alias("open"),
     )
-    chain = written(chain, "replies")
-    while True:
-        further = chain.select(F.col("id").alias("back"), F.col("back").alias("b"), F.col("thread").alias("t"), F.col("depth").alias("d"))
-        moved = chain.join(further, "back").select("id", F.col("b").alias("back"), F.col("t").alias("thread"), (F.col("depth") + F.col("d")).alias("depth"), "reply_to", (F.col("d") > 0).alias("moved"))
-        moved = written(moved, "replies")
-        chain = moved.drop("moved")
-        if not moved.where("moved").limit(1).count():
-            break
+    chain = written(replies, "replies")
+    while chain.where("open").limit(1).count():
+        seen = chain.select(F.col("id").alias("back"), F.col("back").alias("b"), F.col("thread").alias("t"), F.col("depth").alias("d"))
+        moved = chain.where("open").join(seen, "back").select(
+            "id", F.col("b").alias("back"), F.col("t").alias("thread"), (F.col("depth") + F.col("d")).alias("depth"),
+            "reply_to", (F.col("d") > 0).alias("open"),
+        )
+        chain = written(chain.where("not open").unionByName(moved), "replies")
     words = own.select("id", F.regexp_replace(F.array_join("lines", "\n"), r"^\s+|\s+$", "").alias("text"))
-    return rows.drop("text").join(chain, "id").join(words, "id", "left").select(
+    return rows.drop("text").join(chain.drop("open"), "id").join(words, "id", "left").select(
         F.col("conv").alias(conversation), "thread", "depth", F.col("turn").alias(turn), "reply_to",
         F.col("role").alias(role), F.coalesce("text", F.lit("")).alias(text),
     )
