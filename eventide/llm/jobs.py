@@ -74,7 +74,7 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
 def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """For each document, a sampled segmentation and the digest of the text decoded from it."""
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = sampling.decode(sampling.encode_sampled(_table(spark, folder, "documents"), model), model)
+    decoded = sampling.encode_sampled(_table(spark, folder, "documents"), model, decoded=True)
     return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 

@@ -21,7 +21,8 @@ from sentencepiece import SentencePieceProcessor
 
 from eventide.llm.pieces import slices
 
-HELD = 4 << 20
+#: Characters that are encoded at a time.
+HELD = 2 << 20
 _SPACE = "▁"
 
 
@@ -197,9 +198,11 @@ def _read(model: str) -> bytes:
         return f.read()
 
 
-def encode_sampled(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
+def encode_sampled(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", seed: int = 0, decoded: bool = False) -> DataFrame:
     """``key, ids``: one sampled segmentation of every text, the same in every run.
 
+    With ``decoded``, ``text`` follows: what the ids decode to, in the same pass.
+
     ``model`` is the path of a SentencePiece model with byte pieces, which the
     driver reads. Null and empty texts have no ids; rows that repeat a key and
     a text get the same ids. Other columns are not read.
@@ -213,9 +216,14 @@ def encode_sampled(docs: DataFrame, model: str, key: str = "doc_id", text: str =
             for a, b in slices(batch.column(1), HELD):
                 ids, bounds = encode_batch(v, batch.column(1)[a:b], batch.column(2)[a:b].to_numpy())
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], lists], [key, "ids"])
-
-    return rows.mapInArrow(run, f"`{key}` {dict(rows.dtypes)[key]}, ids array<int>")
+                out = {key: batch.column(0)[a:b], "ids": lists}
+                if decoded:
+                    texts = [v.decode(ids[x:y].tolist()).decode() for x, y in zip(bounds[:-1], bounds[1:])]
+                    out["text"] = pa.array(texts, pa.string())
+                yield pa.RecordBatch.from_arrays(list(out.values()), list(out))
+
+    schema = f"`{key}` {dict(rows.dtypes)[key]}, ids array<int>"
+    return rows.mapInArrow(run, schema + (", text string" if decoded else ""))
 
 
 def decode(encoded: DataFrame, model: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:

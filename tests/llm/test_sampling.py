@@ -22,6 +22,8 @@ def test_round_trip_and_repeatable(spark, texts):
     assert [got[i].text for i in range(len(ROWS))] == [t or "" for t in ROWS]
     again = {r.doc_id: r["ids"] for r in sampling.encode_sampled(texts(ROWS).repartition(3), MODEL).collect()}
     assert again == {k: r["ids"] for k, r in got.items()}
+    both = sampling.encode_sampled(texts(ROWS), MODEL, decoded=True).collect()
+    assert {r.doc_id: (r["ids"], r.text) for r in both} == {k: (r["ids"], r.text) for k, r in got.items()}
     other = {r.doc_id: r["ids"] for r in sampling.encode_sampled(texts(ROWS), MODEL, seed=1).collect()}
     assert other != again
     assert sampling.decode(sampling.encode_sampled(texts([]), MODEL), MODEL).count() == 0
