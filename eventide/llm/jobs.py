@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import contamination, counts, exact, language, licences, sampling, simhash
+from eventide.llm import contamination, counts, exact, language, licences, repeats, sampling, simhash
 from eventide.llm.storage import shared_folder
 from eventide.llm.token_files import read_token_files, write_token_files
 
@@ -81,3 +81,8 @@ def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = No
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the licence notices in it."""
     return licences.licence_notices(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the bytes in strings of 100 that occur earlier, and what is left without them."""
+    return repeats.earlier_repeats(_table(spark, folder, "documents")).drop("removed")
