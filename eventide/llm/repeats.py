@@ -25,11 +25,11 @@ from eventide.llm.suffixes import permuted_common_prefixes, suffix_array
 
 LENGTH = 100
 #: Bytes of an anchor.
-ANCHOR = 16
+ANCHOR = 40
 #: Bytes of documents that are cut at a time.
 HELD = 1 << 20
 #: Bytes of segments in a suffix array, and of one anchor's segments at most.
-SHARD = 1 << 19
+SHARD = 1 << 21
 _PLACE_BITS = 28
 _BASE = 0x5851F42D4C957F2D
 _SEGMENT = "anchor long, segment long, doc long, start long, size long"
@@ -142,15 +142,17 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _shared(segments: list[tuple[int, int, bytes]], length: int) -> list[np.ndarray]:
     """Document, start and size of the runs of strings that occur earlier in other segments."""
-    data = np.frombuffer(b"".join(t + b"\0" for _, _, t in segments), np.uint8).astype(np.int64) + 1
-    size = np.array([len(t) + 1 for _, _, t in segments])
+    # a mark and its number end each segment, so that suffixes soon differ beyond it
+    data = b"".join(t + b"\0" + i.to_bytes(4) for i, (_, _, t) in enumerate(segments))
+    data = np.frombuffer(data, np.uint8).astype(np.int64) + 1
+    size = np.array([len(t) + 5 for _, _, t in segments])
     ends = np.cumsum(size)
-    data[ends - 1] = 0
+    data[ends - 5] = 0
     sa = suffix_array(data)
     alike = permuted_common_prefixes(data, sa, length)[sa] >= length
     group = np.cumsum(~alike)
     part = np.searchsorted(ends, sa, "right")
-    whole = ends[part] - 1 - sa >= length
+    whole = ends[part] - 5 - sa >= length
     sa, group, part = sa[whole], group[whole], part[whole]
     doc = np.array([d for d, _, _ in segments], np.int64)[part]
     start = np.array([s for _, s, _ in segments], np.int64)[part] + sa - (ends - size)[part]

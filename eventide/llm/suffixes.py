@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Texts up to this length are sorted by comparing their suffixes.
+SHORT = 1024
+
 
 def _place(s: np.ndarray, own: np.ndarray, found: np.ndarray, sa: np.ndarray, edge: np.ndarray, side: int) -> None:
     """Put the suffixes just before ``found`` at the edges of their buckets, in order."""
@@ -20,8 +23,10 @@ def _place(s: np.ndarray, own: np.ndarray, found: np.ndarray, sa: np.ndarray, ed
     chars = s[before]
     order = np.argsort(chars, kind="stable")
     before, chars = before[order], chars[order]
-    new = np.flatnonzero(np.r_[True, chars[1:] != chars[:-1]])
-    n = np.diff(np.r_[new, len(chars)])
+    changes = np.ones(len(chars) + 1, bool)
+    np.not_equal(chars[1:], chars[:-1], out=changes[1:-1])
+    bounds = changes.nonzero()[0]
+    new, n = bounds[:-1], bounds[1:] - bounds[:-1]
     rank = np.arange(len(chars)) - np.repeat(new, n)
     if side > 0:
         sa[edge[chars] + rank] = before
@@ -85,6 +90,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def _sorted(s: np.ndarray) -> np.ndarray:
     """Suffixes of a text whose last character is its only 0."""
     n = len(s)
+    if n <= SHORT:
+        text = s.astype(">u4").tobytes()
+        return np.array(sorted(range(n), key=lambda i: text[4 * i :]))
     step = np.sign(np.diff(s))
     # a run of one character is as its end is
     last = np.minimum.accumulate(np.where(step != 0, np.arange(n - 1), n)[::-1])[::-1] if n > 1 else np.empty(0, np.int64)
@@ -112,15 +120,23 @@ def _sorted(s: np.ndarray) -> np.ndarray:
 
 def permuted_common_prefixes(text: np.ndarray, sa: np.ndarray, most: int) -> np.ndarray:
     """For each position, how far its suffix agrees with the one sorted before it, up to ``most``."""
-    before = np.full(len(text), -1)
-    before[sa[1:]] = sa[:-1]
-    out = np.zeros(len(text), np.int64)
-    at = np.flatnonzero(before >= 0)
-    padded = np.r_[text.astype(np.int64), -1, -2]
-    for step in range(most):
-        a, b = at + step, before[at] + step
-        at = at[(a < len(text)) & (b < len(text)) & (padded[np.minimum(a, len(text))] == padded[np.minimum(b, len(text) + 1)])]
+    n = len(text)
+    if n < 2:
+        return np.zeros(n, np.int64)
+    # several characters are compared at a time, packed into one number
+    bits = int(text.max() + 1).bit_length()
+    wide = 63 // bits
+    padded = np.concatenate([text.astype(np.int64) + 1, np.zeros(wide + 1, np.int64)])
+    packed = np.zeros(n + 1, np.int64)
+    for i in range(wide):
+        packed |= padded[i : n + 1 + i] << bits * i
+    out = np.zeros(n, np.int64)
+    at, before = sa[1:], sa[:-1]
+    for step in range(0, most, wide):
+        differ = packed[np.minimum(at + step, n)] ^ packed[np.minimum(before + step, n)]
+        lowest = np.bitwise_count((differ & -differ) - 1 & np.iinfo(np.int64).max)
+        out[at] = step + np.where(differ == 0, wide, lowest // bits)
+        at, before = at[differ == 0], before[differ == 0]
         if not len(at):
             break
-        out[at] = step + 1
-    return out
+    return np.minimum(out, most)

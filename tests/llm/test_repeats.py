@@ -12,7 +12,8 @@ from eventide.llm import repeats, suffixes
 
 
 @pytest.mark.parametrize("letters", [1, 2, 4, 200])
-def test_suffix_arrays(letters):
+def test_suffix_arrays(letters, monkeypatch):
+    monkeypatch.setattr(suffixes, "SHORT", 1)
     rng = np.random.default_rng(letters)
     for n in (0, 1, 2, 3, 10, 100, 3000):
         s = rng.integers(0, letters, n)
