@@ -62,7 +62,13 @@ def strict_decimal(text: Column) -> Column:
 def exact_money_sum(money: Column | str) -> Column:
     """Sum money as decimal(38,10) and return a double.
 
+    Amounts that such a decimal can't hold exactly are added as doubles.
+
     Summing decimals is exact and independent of the order in which partial
     sums meet, so a total is the same on any cluster layout.
     """
-    return F.sum(_col(money).cast("decimal(38,10)")).cast("double")
+    amount = _col(money)
+    exact = F.when(F.abs(amount) < 1e18, amount.try_cast("decimal(38,10)"))
+    held = F.coalesce(exact.cast("double") == amount, F.lit(False))
+    whole, rest = F.sum(F.when(held, exact)).cast("double"), F.sum(F.when(~held, amount))
+    return F.coalesce(whole + rest, whole, rest)

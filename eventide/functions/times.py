@@ -16,7 +16,7 @@ def _col(c: Column | str) -> Column:
 def from_epoch_ms(ms: Column | str) -> Column:
     """Timestamp from epoch milliseconds; null when it would overflow."""
     c = _col(ms)
-    return F.when(F.abs(c) <= F.lit(_MAX_MS), F.timestamp_millis(c))
+    return F.when(c.between(-_MAX_MS, _MAX_MS), F.timestamp_millis(c))
 
 
 def epoch_ms(ts: Column | str) -> Column:
@@ -31,7 +31,7 @@ def utc_datetime(text: Column | str) -> Column:
     other layouts give null. The session time zone does not matter.
     """
     c = _col(text)
-    ok = c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    ok = c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z")
 
     def part(start: int, length: int) -> Column:
         return F.substring(c, start, length).cast("int")

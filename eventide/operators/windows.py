@@ -71,8 +71,13 @@ def _micros(duration: str) -> int:
 
 
 def window_start_ms(ms: Column, size_ms: int) -> Column:
-    """Start of the epoch-aligned window of ``size_ms`` holding ``ms``."""
-    return ms - F.pmod(ms, F.lit(size_ms))
+    """Start of the epoch-aligned window of ``size_ms`` holding ``ms``; null below the 64-bit range."""
+    return F.try_subtract(ms, F.pmod(ms, F.lit(size_ms)))
+
+
+def window_end_ms(start: Column, size_ms: int) -> Column:
+    """End of the window that begins at ``start``; null beyond the 64-bit range, where no row is late."""
+    return F.try_add(start, F.lit(size_ms))
 
 
 def with_watermark_replay(
@@ -88,9 +93,9 @@ def with_watermark_replay(
     return res.withColumn(out, F.col(out) - F.lit(delay_ms)) if delay_ms else res
 
 
-def is_late(window_end_ms: Column, watermark_ms: Column) -> Column:
+def is_late(end_ms: Column, watermark_ms: Column) -> Column:
     """A window is closed once the watermark reaches its last millisecond."""
-    return F.coalesce(window_end_ms - F.lit(1) <= watermark_ms, F.lit(False))
+    return F.coalesce(end_ms - F.lit(1) <= watermark_ms, F.lit(False))
 
 
 def session_windows(

@@ -19,7 +19,7 @@ from eventide.functions.times import epoch_ms, from_epoch_ms, utc_datetime
 from eventide.functions.sketches import distinct_estimate
 from eventide.functions.unicode import nfc
 from eventide.operators.changelog import retractions
-from eventide.operators.enrich import latest_rows, lookup_join, small_enough
+from eventide.operators.enrich import latest_rows, lookup_join
 from eventide.operators.layouts import ACTIVITY, parse_layout
 from eventide.operators.ordered import chunking, running_count
 from eventide.operators.windows import is_late, session_windows, window_start_ms, window_sum, with_watermark_replay
@@ -228,8 +228,7 @@ def unmatched_activity_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Activity ids named by valid records but missing from the dimension."""
     known = read_table(spark, folder, DIMENSION, ["aid"]).distinct()
     recs = valid_records(spark, folder)
-    side = F.broadcast(known) if small_enough(known) else known
-    unmatched = recs.join(side, "aid", "left_anti")
+    unmatched = recs.join(known, "aid", "left_anti")
     return unmatched.groupBy("aid").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("uid").alias("users"),
         F.min("kafka_ts").alias("first_seen"), F.max("kafka_ts").alias("last_seen"),

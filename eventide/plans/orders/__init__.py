@@ -16,7 +16,9 @@ from eventide.operators.count_windows import count_windows, threshold_alerts
 from eventide.operators.layouts import ORDER, parse_layout
 from eventide.operators.ordered import chunking, running_sum
 from eventide.operators.ranking import top_k
-from eventide.operators.windows import is_late, session_windows, window_start_ms, window_sum, with_watermark_replay
+from eventide.operators.windows import (
+    is_late, session_windows, window_end_ms, window_start_ms, window_sum, with_watermark_replay,
+)
 from eventide.sources.tables import read_table
 
 TABLE = "order_lines"
@@ -66,7 +68,7 @@ def user_spend_windows(spark: SparkSession, folder: str) -> DataFrame:
     orders = with_watermark_replay(
         valid_orders(spark, folder), event_ms="atime_ms", order=["line_id"], chunk=chunks.of(F.col("line_id"))
     )
-    end_ms = window_start_ms(F.col("atime_ms"), 10_000) + 10_000
+    end_ms = window_end_ms(window_start_ms(F.col("atime_ms"), 10_000), 10_000)
     kept = orders.where(~is_late(end_ms, F.col("watermark_ms")))
     out = window_sum(kept, keys=["uid"], ts="atime", size="10 seconds", aggs=[exact_money_sum("money").alias("total")])
     return out.select(
@@ -90,12 +92,12 @@ def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n") >= len(ORDER)) & F.col("atime_ms").isNotNull()
     )
     replay = with_watermark_replay(kept, event_ms="atime_ms", order=["line_id"], chunk=chunks.of(F.col("line_id")))
-    end_ms = window_start_ms(F.col("atime_ms"), 10_000) + 10_000
+    end_ms = window_end_ms(window_start_ms(F.col("atime_ms"), 10_000), 10_000)
     return replay.where(is_late(end_ms, F.col("watermark_ms"))).select(
         "line_id",
         from_epoch_ms(F.col("atime_ms")).alias("atime"),
         from_epoch_ms(F.col("watermark_ms")).alias("watermark"),
-        (F.col("watermark_ms") - F.col("atime_ms")).alias("behind_ms"),
+        F.try_subtract("watermark_ms", "atime_ms").alias("behind_ms"),
     )
 
 
@@ -184,7 +186,7 @@ def top_products_daily(spark: SparkSession, folder: str) -> DataFrame:
     day_ms = 86_400_000
     orders = valid_orders(spark, folder).withColumn(
         "day",
-        F.date_from_unix_date(((F.col("atime_ms") - F.pmod("atime_ms", F.lit(day_ms))) / day_ms).cast("int")),
+        F.date_from_unix_date((window_start_ms(F.col("atime_ms"), day_ms) / day_ms).try_cast("int")),
     )
     revenue = orders.groupBy("day", "pid").agg(exact_money_sum("money").alias("revenue"))
     ranked = top_k(revenue, group=["day"], order=[F.desc("revenue"), F.asc("pid")], k=10)

@@ -16,7 +16,9 @@ from eventide.functions.times import from_epoch_ms
 from eventide.operators.count_windows import count_windows
 from eventide.operators.layouts import CHANNELS, parse_channels, parse_layout
 from eventide.operators.ordered import chunking, running_sum
-from eventide.operators.windows import is_late, session_windows, window_start_ms, window_sum, with_watermark_replay
+from eventide.operators.windows import (
+    is_late, session_windows, window_end_ms, window_start_ms, window_sum, with_watermark_replay,
+)
 from eventide.session import reuse
 from eventide.sources.tables import read_table
 
@@ -167,11 +169,11 @@ def closed_tumbling_windows(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = _timed_words(spark, folder)
     start = window_start_ms(F.col("ts_ms"), 5_000)
-    kept = lines.where(~is_late(start + 5_000, F.col("watermark_ms"))).withColumn("ws", start)
+    kept = lines.where(~is_late(window_end_ms(start, 5_000), F.col("watermark_ms"))).withColumn("ws", start)
     final_mark = channel_lines(spark, folder, "timed_words").agg(F.max("ts_ms")).scalar()
-    out = kept.groupBy("word", "ws").agg(_total()).where(F.col("ws") + 5_000 <= final_mark)
+    out = kept.groupBy("word", "ws").agg(_total()).where(window_end_ms(F.col("ws"), 5_000) <= final_mark)
     return out.select(
-        "word", from_epoch_ms(F.col("ws")).alias("window_start"), from_epoch_ms(F.col("ws") + 5_000).alias("window_end"),
+        "word", from_epoch_ms(F.col("ws")).alias("window_start"), from_epoch_ms(window_end_ms(F.col("ws"), 5_000)).alias("window_end"),
         "total",
     )
 
@@ -184,11 +186,11 @@ def sliding_event_time_words(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = _timed_words(spark, folder)
     first = window_start_ms(F.col("ts_ms"), 5_000)
-    both = lines.withColumn("ws", F.explode(F.array(first - 5_000, first)))
-    kept = both.where(~is_late(F.col("ws") + 10_000, F.col("watermark_ms")))
+    both = lines.withColumn("ws", F.explode(F.array(F.try_subtract(first, F.lit(5_000)), first)))
+    kept = both.where(~is_late(window_end_ms(F.col("ws"), 10_000), F.col("watermark_ms")))
     out = kept.groupBy("word", "ws").agg(_total())
     return out.select(
-        "word", from_epoch_ms(F.col("ws")).alias("window_start"), from_epoch_ms(F.col("ws") + 10_000).alias("window_end"),
+        "word", from_epoch_ms(F.col("ws")).alias("window_start"), from_epoch_ms(window_end_ms(F.col("ws"), 10_000)).alias("window_end"),
         "total",
     )
 

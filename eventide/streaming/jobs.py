@@ -268,15 +268,14 @@ def word_changelog_job(tokens: DataFrame, out_root: str, checkpoint: str, trigge
     return _start(changes.writeStream.foreachBatch(each), checkpoint, trigger)
 
 
-def feed_ingest_job(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
-                    dedupe_horizon: str = "2 days") -> StreamingQuery:
+def feed_ingest_job(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land bus records in a table exactly once per record id.
 
-    Offsets are kept only in the checkpoint. Redelivered copies share their
-    broker time, so deduplication state is kept for ``dedupe_horizon`` of
-    broker time and then dropped.
+    Offsets are kept only in the checkpoint. The ids of all records stay in the
+    query's state, so neither a lagging partition nor a late copy is misjudged
+    at any distance in time; use the RocksDB state store for long topics.
     """
-    unique = records.withWatermark("kafka_ts", dedupe_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+    unique = records.dropDuplicates(RECORD_ID)
     return to_files(unique, out_path, checkpoint, trigger)
 
 
@@ -292,10 +291,11 @@ def enrich_stream(records: DataFrame, load_dimension: Callable[[], DataFrame], o
     from eventide.operators.layouts import ACTIVITY
 
     tables = BatchTables(out_root)
-    parsed = parse_layout(records.where(F.col("msg_value").isNotNull()), "msg_value", ACTIVITY)
+    unique = records.where(F.col("msg_value").isNotNull()).dropDuplicates(RECORD_ID)
+    parsed = parse_layout(unique, "msg_value", ACTIVITY)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(RECORD_ID).persist()
+        batch = batch.persist()
         names = current_names(load_dimension())
         enriched = lookup_join(batch.where("valid"), names, on="aid", how="left").select(
             "kafka_partition", "kafka_offset", "uid", "aid", "activity_name", "time", "event_type", "province"

@@ -4,6 +4,7 @@ made up for each test and landed as files."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pyarrow as pa
@@ -379,3 +380,15 @@ def test_global_count_window_stream(spark, scratch):
                                     trigger=NOW))
     got = BatchTables(out).read(spark, "windows")
     assert _rows(got, "window_no", "first_line_id", "last_line_id", "total") == [(0, 0, 4, 15), (1, 5, 9, 40)]
+
+
+def test_lagging_partition_and_late_copies_land_once(spark, scratch):
+    """Made-up records: one partition runs weeks ahead of the other, and a copy returns later."""
+    schema = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_key string, msg_value string"
+    day = lambda part, offset, d: ("t", part, offset, datetime.datetime(2026, 3, d), None, f"v{offset}")
+    for rows in ([day(0, 1, 20)], [day(1, 1, 1)], [day(1, 2, 2), day(1, 3, 3)], [day(1, 1, 1), day(0, 1, 20)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        jobs.feed_ingest_job(stream, f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out").select("kafka_partition", "kafka_offset").collect()
+    assert sorted(map(tuple, got)) == [(0, 1), (1, 1), (1, 2), (1, 3)]
