@@ -379,7 +379,12 @@ def run_with_restarts(start: Callable[[], StreamingQuery], attempts: int = 3, de
 def parse_records_job(records: DataFrame, line: str, layout, out_root: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Parse landed lines by ``layout``: typed rows to ``parsed``, malformed ones
-    (with the raw line and the reason) to ``quarantine``."""
+    (with the raw line and the reason) to ``quarantine``.
+
+    Of bus records, redelivered copies and those without a value are left out.
+    """
+    if set(RECORD_ID) <= set(records.columns):
+        records = records.where(F.col(line).isNotNull()).dropDuplicates(RECORD_ID)
     parsed = parse_layout(records, line, layout)
     tables = BatchTables(out_root)
 

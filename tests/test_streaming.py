@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators.layouts import ACTIVITY
 from eventide.sources import tail
 from eventide.sources.landing import landed_table_stream
 from eventide.streaming import jobs
@@ -392,3 +393,19 @@ def test_lagging_partition_and_late_copies_land_once(spark, scratch):
         jobs.feed_ingest_job(stream, f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
     got = spark.read.parquet(f"{scratch}/out").select("kafka_partition", "kafka_offset").collect()
     assert sorted(map(tuple, got)) == [(0, 1), (1, 1), (1, 2), (1, 3)]
+
+
+def test_parsed_records_leave_out_copies_and_missing_values(spark, scratch):
+    """Made-up activity records; the copy arrives in a later micro-batch."""
+    schema = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_value string"
+    at = datetime.datetime(2026, 3, 2)
+    good = ("t", 0, 1, at, "u1,A1,2026-03-02 00:00:00,1,x")
+    for rows in ([good, ("t", 0, 2, at, None), ("t", 0, 3, at, "bad")], [good]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        jobs.parse_records_job(
+            stream, "msg_value", ACTIVITY, f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True}
+        ).awaitTermination()
+    tables = BatchTables(f"{scratch}/out")
+    assert [r.kafka_offset for r in tables.read(spark, "parsed").collect()] == [1]
+    assert [r.kafka_offset for r in tables.read(spark, "quarantine").collect()] == [3]
