@@ -148,7 +148,7 @@ def _shared(segments: list[tuple[int, int, bytes]], length: int) -> list[np.ndar
     size = np.array([len(t) + 5 for _, _, t in segments])
     ends = np.cumsum(size)
     data[ends - 5] = 0
-    sa = suffix_array(data)
+    sa = suffix_array(data, length)
     alike = permuted_common_prefixes(data, sa, length)[sa] >= length
     group = np.cumsum(~alike)
     part = np.searchsorted(ends, sa, "right")

@@ -4,6 +4,9 @@ A suffix is "smaller" if it sorts before the one that follows it, else
 "larger". The leftmost smaller ones of each run cut the text into substrings;
 sorting those (by the same method, on a text of their ranks) fixes the order of
 all others, which is read off bucket by bucket.
+
+Where only the first characters of the suffixes matter, the recursion ends as
+soon as the substrings that are still equal are that long.
 """
 
 from __future__ import annotations
@@ -12,6 +15,10 @@ import numpy as np
 
 #: Texts up to this length are sorted by comparing their suffixes.
 SHORT = 1024
+#: So are texts of ranks up to this length, if few characters of the suffixes matter.
+SHORT_RANKS = 1 << 20
+#: That many characters at most.
+FEW = 256
 
 
 def _place(s: np.ndarray, own: np.ndarray, found: np.ndarray, sa: np.ndarray, edge: np.ndarray, side: int) -> None:
@@ -80,19 +87,29 @@ def _names(s: np.ndarray, order: np.ndarray, leftmost: np.ndarray) -> np.ndarray
     return np.r_[0, np.cumsum(differs)]
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start of every suffix of ``text`` (small non-negative integers) in sorted order."""
+def suffix_array(text: np.ndarray, most: int | None = None) -> np.ndarray:
+    """Start of every suffix of ``text`` (small non-negative integers) in sorted order.
+
+    With ``most``, suffixes that agree in so many characters may come in any order.
+    """
+    return _ended(text, np.arange(len(text) + 1), len(text) if most is None else most)
+
+
+def _ended(text: np.ndarray, at: np.ndarray, most: int) -> np.ndarray:
+    """The suffix array; ``at`` says where in the whole text each character begins, and where the last ends."""
     if not len(text):
         return np.empty(0, np.int64)
-    return _sorted(np.r_[text.astype(np.int64) + 1, 0])[1:]
+    return _sorted(np.r_[text.astype(np.int64) + 1, 0], at, most)[1:]
 
 
-def _sorted(s: np.ndarray) -> np.ndarray:
+def _sorted(s: np.ndarray, at: np.ndarray, most: int) -> np.ndarray:
     """Suffixes of a text whose last character is its only 0."""
     n = len(s)
-    if n <= SHORT:
+    if n <= SHORT or (at[-1] > n and n <= SHORT_RANKS and most <= FEW):
         text = s.astype(">u4").tobytes()
-        return np.array(sorted(range(n), key=lambda i: text[4 * i :]))
+        ends = 4 * np.minimum(np.searchsorted(at, at + most) + 1, n)
+        keys = [text[a:b] for a, b in zip(range(0, 4 * n, 4), ends.tolist())]
+        return np.array(sorted(range(n), key=keys.__getitem__))
     step = np.sign(np.diff(s))
     # a run of one character is as its end is
     last = np.minimum.accumulate(np.where(step != 0, np.arange(n - 1), n)[::-1])[::-1] if n > 1 else np.empty(0, np.int64)
@@ -105,16 +122,20 @@ def _sorted(s: np.ndarray) -> np.ndarray:
     order = _induced(s, smaller, leftmost)
     order = order[is_leftmost[order]]
     names = _names(s, order, leftmost)
-    if names[-1] + 1 < len(order):
-        place = np.empty(n, np.int64)
+    place = np.empty(n, np.int64)
+    place[leftmost] = np.diff(np.r_[at[leftmost], at[-1]])
+    if (place[order[1:]][names[1:] == names[:-1]] < most).any():
         place[order] = names
         reduced, base = place[leftmost], int(np.sqrt(names[-1])) + 1
-        if base > 32 and 2 * len(reduced) < 0.9 * n:
+        starts = np.r_[at[leftmost], at[-1]]
+        compared = most <= FEW and len(reduced) < SHORT_RANKS
+        if base > 32 and 2 * len(reduced) < 0.9 * n and not compared:
             # two digits for each name keep the buckets few
-            pairs = suffix_array(np.column_stack([reduced // base, reduced % base]).ravel())
+            digits = np.column_stack([reduced // base, reduced % base]).ravel()
+            pairs = _ended(digits, np.r_[starts[0], np.repeat(starts[1:], 2)], most)
             order = leftmost[pairs[pairs % 2 == 0] // 2]
         else:
-            order = leftmost[suffix_array(reduced)]
+            order = leftmost[_ended(reduced, starts, most)]
     return _induced(s, smaller, order)
 
 
@@ -127,16 +148,18 @@ def permuted_common_prefixes(text: np.ndarray, sa: np.ndarray, most: int) -> np.
     bits = int(text.max() + 1).bit_length()
     wide = 63 // bits
     padded = np.concatenate([text.astype(np.int64) + 1, np.zeros(wide + 1, np.int64)])
-    packed = np.zeros(n + 1, np.int64)
+    packed = np.zeros(n + most + 1, np.int64)
     for i in range(wide):
-        packed |= padded[i : n + 1 + i] << bits * i
+        packed[: n + 1] |= padded[i : n + 1 + i] << bits * i
     out = np.zeros(n, np.int64)
     at, before = sa[1:], sa[:-1]
     for step in range(0, most, wide):
-        differ = packed[np.minimum(at + step, n)] ^ packed[np.minimum(before + step, n)]
-        lowest = np.bitwise_count((differ & -differ) - 1 & np.iinfo(np.int64).max)
-        out[at] = step + np.where(differ == 0, wide, lowest // bits)
-        at, before = at[differ == 0], before[differ == 0]
+        differ = packed[at + step] ^ packed[before + step]
+        other = differ != 0
+        found = differ[other]
+        out[at[other]] = step + np.bitwise_count((found & -found) - 1 & np.iinfo(np.int64).max) // bits
+        at, before = at[~other], before[~other]
         if not len(at):
             break
+    out[at] = most
     return np.minimum(out, most)

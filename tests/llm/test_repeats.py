@@ -29,6 +29,21 @@ def test_suffix_arrays(letters, monkeypatch):
             assert same[b] == k
 
 
+@pytest.mark.parametrize("compared", [0, 1 << 20])
+@pytest.mark.parametrize("letters", [1, 2, 4, 200])
+def test_order_by_first_characters(letters, compared, monkeypatch):
+    monkeypatch.setattr(suffixes, "SHORT", 1)
+    monkeypatch.setattr(suffixes, "SHORT_RANKS", compared)
+    rng = np.random.default_rng(letters)
+    for most in (1, 7, 40):
+        s = np.tile(rng.integers(0, letters, 700), 4)
+        s[rng.integers(0, len(s), 30)] = 0
+        sa = suffixes.suffix_array(s, most)
+        text = s.astype(">u2").tobytes()
+        first = [text[2 * i : 2 * (i + most)] for i in sa.tolist()]
+        assert first == sorted(first) and sorted(sa.tolist()) == list(range(len(s)))
+
+
 def by_hand(rows, length):
     seen, out = set(), []
     for text in rows:
