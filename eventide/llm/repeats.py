@@ -190,16 +190,19 @@ def _compared(batches: Iterator[pa.RecordBatch], length: int, shard: int) -> Ite
     for batch in batches:
         for a, doc, start, text in zip(*(c.to_pylist() for c in batch.columns)):
             if a != anchor:
-                ready, ready_size = ready + group, ready_size + group_size
-                group, group_size, anchor, crowded = [], 0, a, False
-                if ready_size > shard:
+                if ready_size + group_size > shard:
                     yield found(ready)
                     ready, ready_size = [], 0
+                ready, ready_size = ready + group, ready_size + group_size
+                group, group_size, anchor, crowded = [], 0, a, False
             group.append((doc, start, text))
             group_size += len(text)
             if crowded or group_size > shard:
                 yield from strings(group)
                 group, group_size, crowded = [], 0, True
+    if ready_size + group_size > shard:
+        yield found(ready)
+        ready = []
     if ready or group:
         yield found(ready + group)
 
