@@ -37,13 +37,16 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct records with a value, parsed: ``valid``, ``reason`` and the fields."""
-    records = distinct_records(feed(spark, folder)).where(F.col("msg_value").isNotNull())
-    return parse_layout(records, "msg_value", ACTIVITY)
+    """Records with a value, parsed: ``valid``, ``reason`` and the fields; copies are still in them."""
+    return parse_layout(feed(spark, folder).where(F.col("msg_value").isNotNull()), "msg_value", ACTIVITY)
 
 
-def valid_records(spark: SparkSession, folder: str) -> DataFrame:
-    return parsed_records(spark, folder).where("valid").drop("valid", "reason")
+def valid_records(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The record id and ``columns`` of each distinct valid record.
+
+    Copies of a record are equal, so only what a job needs is shuffled to drop them.
+    """
+    return valid_copies(spark, folder).select(*RECORD_ID, *columns).distinct()
 
 
 def valid_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,13 +55,12 @@ def valid_copies(spark: SparkSession, folder: str) -> DataFrame:
     For order-dependent jobs that drop copies inside their own shuffle
     (``distinct_by``), so the feed is shuffled once instead of twice.
     """
-    records = feed(spark, folder).where(F.col("msg_value").isNotNull())
-    return parse_layout(records, "msg_value", ACTIVITY).where("valid").drop("valid", "reason")
+    return parsed_records(spark, folder).where("valid").drop("valid", "reason")
 
 
-def timed_records(spark: SparkSession, folder: str) -> DataFrame:
+def timed_records(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Valid records whose time is ``yyyy-MM-dd HH:mm:ss``, with ``event_time`` (UTC)."""
-    return valid_records(spark, folder).withColumn("event_time", utc_datetime(F.col("time"))).where(
+    return valid_records(spark, folder, "time", *columns).withColumn("event_time", utc_datetime(F.col("time"))).where(
         F.col("event_time").isNotNull()
     )
 
@@ -88,14 +90,15 @@ def _broker_chunks(spark: SparkSession, folder: str):
 
 def parse_activity_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per distinct record; fields are null when malformed."""
-    return parsed_records(spark, folder).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "valid", *FIELDS
-    )
+    records = parsed_records(spark, folder).select(*RECORD_ID, "kafka_ts", "valid", *FIELDS)
+    return records.distinct().drop("topic")
 
 
 def activity_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed records with their raw value and the reason."""
-    return parsed_records(spark, folder).where(~F.col("valid")).select(*RECORD_ID, "kafka_ts", "msg_value", "reason")
+    return parsed_records(spark, folder).where(~F.col("valid")).select(
+        *RECORD_ID, "kafka_ts", "msg_value", "reason"
+    ).distinct()
 
 
 def enrich_records(records: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -113,26 +116,26 @@ def activity_enrichment(
     from ``folder``.
     """
     dim = dimension() if dimension else read_table(spark, folder, DIMENSION)
-    out = enrich_records(valid_records(spark, folder), dim)
+    out = enrich_records(valid_records(spark, folder, *FIELDS), dim)
     return out.select("kafka_partition", "kafka_offset", "uid", "aid", "activity_name", "time", "event_type", "province")
 
 
 def filter_participations(spark: SparkSession, folder: str) -> DataFrame:
     """Participation events (event type 3): user, activity and province."""
-    return valid_records(spark, folder).where(F.col("event_type") == 3).select(
+    return valid_records(spark, folder, "uid", "aid", "event_type", "province").where(F.col("event_type") == 3).select(
         "kafka_partition", "kafka_offset", "uid", "aid", "province"
     )
 
 
 def province_activity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct records per activity, event type and normalized province."""
-    recs = valid_records(spark, folder).withColumn("province", normalized_province(F.col("province")))
+    recs = valid_records(spark, folder, "aid", "event_type", "province").withColumn("province", normalized_province(F.col("province")))
     return recs.groupBy("aid", "event_type", "province").agg(F.count(F.lit(1)).alias("events"))
 
 
 def activity_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Views, clicks, participations and other types per activity, and whether it is known."""
-    recs = valid_records(spark, folder)
+    recs = valid_records(spark, folder, "aid", "event_type")
     et = F.col("event_type")
     funnel = recs.groupBy("aid").agg(
         F.count(F.when(et == 1, 1)).alias("views"),
@@ -147,13 +150,13 @@ def activity_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_province_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct records per normalized province and event-time hour (late ones kept)."""
-    recs = timed_records(spark, folder).withColumn("province", normalized_province(F.col("province")))
+    recs = timed_records(spark, folder, "province").withColumn("province", normalized_province(F.col("province")))
     return window_sum(recs, keys=["province"], ts="event_time", size="1 hour", aggs=[F.count(F.lit(1)).alias("events")])
 
 
 def user_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user sessions of events at most 30 min apart, with events and activities."""
-    recs = timed_records(spark, folder)
+    recs = timed_records(spark, folder, "uid", "aid")
     chunks = _event_chunks(spark, folder)
     return session_windows(
         recs, keys=["uid"], ts="event_time", gap_us=30 * 60 * 1_000_000, chunk=chunks.of_time(F.col("event_time")),
@@ -163,7 +166,7 @@ def user_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_name_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct records per current activity name (null its own group) and event type."""
-    recs = enrich_records(valid_records(spark, folder), read_table(spark, folder, DIMENSION))
+    recs = enrich_records(valid_records(spark, folder, "aid", "event_type"), read_table(spark, folder, DIMENSION))
     return recs.groupBy("activity_name", "event_type").agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -227,7 +230,7 @@ def province_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_activity_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Activity ids named by valid records but missing from the dimension."""
     known = read_table(spark, folder, DIMENSION, ["aid"]).distinct()
-    recs = valid_records(spark, folder)
+    recs = valid_records(spark, folder, "aid", "uid", "kafka_ts")
     unmatched = recs.join(known, "aid", "left_anti")
     return unmatched.groupBy("aid").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("uid").alias("users"),
@@ -262,7 +265,7 @@ def approx_distinct_users_per_activity(spark: SparkSession, folder: str) -> Data
     """
     day_ms = 86_400_000
     ms = epoch_ms("kafka_ts")
-    recs = valid_records(spark, folder).withColumn(
+    recs = valid_records(spark, folder, "aid", "uid", "kafka_ts").withColumn(
         "day", F.date_from_unix_date(((ms - F.pmod(ms, F.lit(day_ms))) / day_ms).cast("int"))
     )
     return recs.groupBy("aid", "day").agg(distinct_estimate("uid").alias("users_estimate"))

@@ -133,21 +133,21 @@ def session_event_time(spark: SparkSession, folder: str) -> DataFrame:
     gap = 5_000
     # The watermarked lines feed both the late check and the sessions.
     lines = reuse(_timed_words(spark, folder))
-    cand = lines.where(F.col("ts_ms") + (gap - 1) <= F.col("watermark_ms"))
+    cand = lines.where(F.try_add("ts_ms", F.lit(gap - 1)) <= F.col("watermark_ms"))
     probes = cand.select(
         F.col("line_id").alias("c_line"), F.col("word").alias("c_word"), F.col("ts_ms").alias("c_ts"),
         F.col("watermark_ms").alias("c_wm"),
         F.explode(F.array(F.floor(F.col("ts_ms") / gap), F.floor(F.col("ts_ms") / gap) + 1)).alias("c_bucket"),
     )
-    others = channel_lines(spark, folder, "timed_words").select(
-        F.col("line_id").alias("o_line"), F.col("word").alias("o_word"), F.col("ts_ms").alias("o_ts"),
-        F.floor(F.col("ts_ms") / gap).alias("o_bucket"),
-    )
+    # Of lines with equal word and time the earliest decides, so a bucket holds at most ``gap`` lines of a word.
+    others = channel_lines(spark, folder, "timed_words").groupBy(
+        F.col("word").alias("o_word"), F.col("ts_ms").alias("o_ts")
+    ).agg(F.min("line_id").alias("o_line")).withColumn("o_bucket", F.floor(F.col("o_ts") / gap))
     rescued = probes.join(
         others,
         (F.col("c_word") == F.col("o_word")) & (F.col("c_bucket") == F.col("o_bucket"))
         & (F.col("o_line") < F.col("c_line")) & (F.col("o_ts") > F.col("c_ts"))
-        & (F.col("o_ts") <= F.col("c_ts") + gap) & (F.col("o_ts") + (gap - 1) > F.col("c_wm")),
+        & (F.col("o_ts") <= F.try_add("c_ts", F.lit(gap))) & (F.try_add("o_ts", F.lit(gap - 1)) > F.col("c_wm")),
         "left_semi",
     ).select(F.col("c_line").alias("line_id"))
     dropped = cand.select("line_id").join(rescued, "line_id", "left_anti")

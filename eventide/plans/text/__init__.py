@@ -145,16 +145,15 @@ def top_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_hitter_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that make up at least 0.1% of all non-empty tokens, with counts.
+    """Words that make up at least 0.1% of all non-empty tokens, with estimated counts.
 
-    Counts are exact: a grouped count combines on the map side and spills
-    rather than growing without bound, and the token total is a scalar
-    subquery, not a join.
+    One pass keeps a frequent-items sketch of at most 65,536 counters; estimates
+    are never too low, and too high by at most 0.01% of the tokens.
     """
-    words = tokens(text_lines(spark, folder)).where(F.col("word") != "").select("word")
-    total = words.agg(F.count(F.lit(1))).scalar()
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("counts_estimate"))
-    return counts.where(F.col("counts_estimate") >= total * F.lit(0.001))
+    words = tokens(text_lines(spark, folder)).where(F.col("word") != "")
+    found = words.agg(F.expr("approx_top_k(word, 2000, 65536)").alias("top"), F.count(F.lit(1)).alias("total"))
+    counts = found.select("total", F.inline("top").alias("word", "counts_estimate"))
+    return counts.where(F.col("counts_estimate") >= F.col("total") * F.lit(0.001)).drop("total")
 
 
 def approx_distinct_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:

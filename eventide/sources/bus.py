@@ -15,8 +15,8 @@ RECORD_ID = ["topic", "kafka_partition", "kafka_offset"]
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record id; redelivered copies collapse."""
-    return df.dropDuplicates(RECORD_ID)
+    """One row per record; redelivered copies are equal in every column and collapse."""
+    return df.distinct()
 
 
 def kafka_options(topic: str, brokers: str, group: str, starting: str = "earliest") -> dict[str, str]:

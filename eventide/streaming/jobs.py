@@ -469,7 +469,7 @@ def late_lines_job(order_lines: DataFrame, out_root: str, checkpoint: str, windo
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        prev = marks.read(spark, before=batch_id)
+        prev = marks.read_before(spark, batch_id)
         carried = prev.first()["watermark_ms"] if prev is not None else None
         chunks = chunking(batch, "line_id")
         marked = max_before(batch, order=["line_id"], value=F.col("atime_ms"), out="wm", chunk=chunks.of(F.col("line_id")))

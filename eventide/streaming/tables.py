@@ -5,10 +5,11 @@
 again after a failure, so a replayed batch never duplicates rows.
 
 ``SnapshotTable`` keeps an upserted table (word counts, current names) as
-versions ``<path>/v=<batch_id>``: a micro-batch merges its changes into the
-newest version committed before it and writes the result as its own version.
-Readers always see the newest committed version, and re-running a batch
-rewrites the same version from the same base, so merges are idempotent.
+numbered versions ``<path>/v=<n>``: a micro-batch merges its changes into the
+newest committed version and writes the result as the next one. Readers always
+see the newest committed version. A micro-batch that runs again rewrites its own
+version from the same base, so merges are idempotent; a stream with a new
+checkpoint goes on from the table as it stands.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 class BatchTables:
@@ -34,37 +35,60 @@ class BatchTables:
 
 
 class SnapshotTable:
-    """Versions ``<path>/v=<batch_id>`` of an upserted table.
+    """Versions ``<path>/v=<n>`` of an upserted table.
 
-    A version counts once its id is appended to the commit log
-    ``<path>/_commits``, which happens only after the version's files are
-    written; readers take the newest committed version.
+    A version counts once it is appended to the commit log ``<path>/_commits``
+    with the stream and micro-batch that wrote it, which happens only after the
+    version's files are written.
     """
 
     def __init__(self, path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
         self.path = path.rstrip("/")
         self.merge = merge
 
-    def _log(self) -> str:
-        return f"{self.path}/_commits"
-
-    def latest(self, spark: SparkSession, before: int | None = None) -> int | None:
-        """Newest committed version (older than ``before`` if given)."""
+    def _newest(self, spark: SparkSession) -> Row | None:
         try:
-            log = spark.read.parquet(self._log())
-        except AnalysisException:
+            log = spark.read.schema(_COMMIT).parquet(f"{self.path}/_commits")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        if before is not None:
-            log = log.where(log["version"] < before)
-        return log.agg({"version": "max"}).first()[0]
+        return log.orderBy(log["version"].desc()).first()
+
+    def _version(self, spark: SparkSession, version: int) -> DataFrame | None:
+        return spark.read.parquet(f"{self.path}/v={version}") if version >= 0 else None
+
+    def _next(self, spark: SparkSession, batch_id: int) -> int:
+        """The version that a micro-batch writes: its own if it has run before."""
+        newest = self._newest(spark)
+        if newest is None:
+            return 0
+        again = (newest["stream"], newest["batch_id"]) == (_stream(spark), batch_id)
+        return newest["version"] + (0 if again else 1)
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The newest committed version."""
+        newest = self._newest(spark)
+        return None if newest is None else self._version(spark, newest["version"])
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The newest committed version (older than ``before`` if given)."""
-        version = self.latest(spark, before)
-        return None if version is None else spark.read.parquet(f"{self.path}/v={version}")
+    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The version that this micro-batch of the running stream builds on."""
+        return self._version(spark, self._next(spark, batch_id) - 1)
 
     def merge_batch(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        base = self.read(spark, before=batch_id)
-        self.merge(base, changes).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").parquet(self._log())
+        version = self._next(spark, batch_id)
+        changes = changes.persist()
+        merged = self.merge(self._version(spark, version - 1), changes)
+        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        changes.unpersist()
+        commit = spark.createDataFrame([(version, _stream(spark), batch_id)], _COMMIT)
+        commit.write.mode("append").parquet(f"{self.path}/_commits")
+
+
+_COMMIT = "version bigint, stream string, batch_id bigint"
+
+
+def _stream(spark: SparkSession) -> str:
+    """The id that the running stream keeps with its checkpoint; empty outside a stream."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""

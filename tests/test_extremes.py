@@ -24,5 +24,5 @@ def test_timed_words(spark, scratch):
     at = datetime.datetime(2026, 3, 2)
     rows = [(i, "timed_words", at, f"{ms},w,1") for i, ms in enumerate([0, LOW, 5000, HIGH, 9000])]
     spark.createDataFrame(rows, "line_id long, channel string, arrived_at timestamp, line string").write.parquet(f"{scratch}/socket_lines.parquet")
-    for job in (socket.closed_tumbling_windows, socket.sliding_event_time_words):
+    for job in (socket.closed_tumbling_windows, socket.sliding_event_time_words, socket.session_event_time):
         job(spark, scratch).selectExpr("count(*)").collect()

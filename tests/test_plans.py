@@ -50,3 +50,13 @@ def test_offsets_read_only_needed_columns(spark):
     plan = _plan(activity.partition_offset_summary(spark, data_dir("sf0.001")))
     scan = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "msg_value" not in scan and "msg_key" not in scan
+
+
+@pytest.mark.parametrize("job", [activity.parse_activity_lines, activity.province_activity_counts, activity.feed_ingest_resume])
+def test_copies_are_dropped_without_sorting(spark, job):
+    assert "SortAggregate" not in _plan(job(spark, data_dir("sf0.001")))
+
+
+def test_heavy_hitters_scan_once(spark):
+    plan = _plan(text.approx_heavy_hitter_words(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan") == 1

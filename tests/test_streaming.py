@@ -198,6 +198,17 @@ def test_dimension_merge_stream(spark, scratch):
     assert _rows(snap, "aid", "name", "version") == [("A1", "new", 2), ("A2", None, 1)]
 
 
+def test_a_new_checkpoint_goes_on_from_the_table(spark, scratch):
+    target, names = os.path.join(scratch, "dim"), ["first", "second", "third"]
+    for i, name in enumerate(names):
+        landing = os.path.join(scratch, f"landing{i}")
+        land(landing, "p0", pa.table({"aid": [f"A{i}"], "name": [name], "version": pa.array([1], pa.int32()),
+                                      "updated_at": pa.array([i], pa.timestamp("us", tz="UTC"))}))
+        stream = landed_table_stream(spark, landing, "aid string, name string, version int, updated_at timestamp", 1)
+        run_once(jobs.merge_dimension_stream(stream, target, os.path.join(scratch, f"ck{i}"), NOW))
+    assert _rows(SnapshotTable(target, None).read(spark), "aid", "name") == [("A0", "first"), ("A1", "second"), ("A2", "third")]
+
+
 def test_feed_ingest_lands_each_record_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
