@@ -156,7 +156,7 @@ def hourly_province_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user sessions of events at most 30 min apart, with events and activities."""
-    recs = timed_records(spark, folder, "uid", "aid")
+    recs = timed_records(spark, folder, "uid", "aid").select("uid", "aid", "event_time")
     chunks = _event_chunks(spark, folder)
     return session_windows(
         recs, keys=["uid"], ts="event_time", gap_us=30 * 60 * 1_000_000, chunk=chunks.of_time(F.col("event_time")),

@@ -115,7 +115,7 @@ def user_spend_sliding(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_spend_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user sessions of orders at most 10 min apart, with their spend."""
-    orders = valid_orders(spark, folder).where(F.col("atime").isNotNull())
+    orders = valid_orders(spark, folder).where(F.col("atime").isNotNull()).select("uid", "atime", "money")
     chunks = _event_time_chunks(spark, folder)
     return session_windows(
         orders,

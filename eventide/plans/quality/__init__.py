@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.plans import activity, orders, socket
+from eventide.plans import activity, orders, shards, socket, text
 
 
 def quarantine_reasons_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Malformed lines per table, reason and UTC day of arrival.
+    """Lines held back from the jobs, per table, reason and UTC day of arrival.
 
     Bus records count once per record id and use their broker time; landed
-    lines use their arrival time. Watching these counts day by day shows a
+    lines use their arrival time, and lines of shard files the time they were
+    completed. Watching these counts day by day shows a
     producer that starts sending a new layout before any job fails.
     """
     day_ms = 86_400_000
@@ -31,6 +34,12 @@ def quarantine_reasons_daily(spark: SparkSession, folder: str) -> DataFrame:
         socket.socket_quarantine(spark, folder).select(
             F.concat(F.lit("socket_lines:"), F.col("channel")).alias("table"), "reason", utc_day("arrived_at").alias("day")
         ),
+        shards.malformed_lines(spark, folder).select(
+            F.lit("shard_appends").alias("table"), "reason", utc_day("completed_at").alias("day")
+        ),
+        text.guard_quarantine(spark, folder).select(
+            F.lit("text_lines").alias("table"), F.lit("stop guard").alias("reason"), utc_day("arrived_at").alias("day")
+        ),
     ]
-    lines = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    lines = functools.reduce(DataFrame.unionByName, parts)
     return lines.groupBy("table", "reason", "day").agg(F.count(F.lit(1)).alias("lines"))

@@ -26,13 +26,14 @@ TABLE = "shard_appends"
 
 def appends(spark: SparkSession, folder: str) -> DataFrame:
     """The appends as landed; copies of an append may repeat."""
-    return read_table(spark, folder, TABLE, ["shard", "append_no", "data"])
+    return read_table(spark, folder, TABLE, ["shard", "append_no", "appended_at", "data"])
 
 
 def lines_from_appends(appended: DataFrame, chunk_rows: int | None = None) -> DataFrame:
-    """Complete lines of each shard: ``shard`` (text), ``byte_offset``, ``line``.
+    """Complete lines of each shard: ``shard`` (text), ``byte_offset``, ``line``, ``completed_at``.
 
-    Copies of an append (same shard and append_no) count once. Only the
+    Copies of an append are equal in every column and count once. A line is
+    completed by the append that brings its newline. Only the
     append sizes feed the per-shard prefix sums; the text itself is shuffled
     once to drop copies and once to gather the pieces of each line.
     """
@@ -40,15 +41,15 @@ def lines_from_appends(appended: DataFrame, chunk_rows: int | None = None) -> Da
     newlines = F.size(F.split(F.col("data"), "\n", -1)) - 1
     sizes = appended.select(
         *key, F.octet_length("data").cast("bigint").alias("bytes"), newlines.cast("bigint").alias("newlines")
-    ).dropDuplicates(key)
+    ).distinct()
     chunks = chunking(sizes, "append_no", **({"rows_per_chunk": chunk_rows} if chunk_rows else {}))
     starts = running_aggregate(
         sizes, keys=["shard"], order=["append_no"], chunk=chunks.of(F.col("append_no")), inclusive=False,
         values={"start": ("sum", F.col("bytes")), "lines_before": ("sum", F.col("newlines"))},
     ).select(*key, F.coalesce("start", F.lit(0)).alias("start"), F.coalesce("lines_before", F.lit(0)).alias("lines_before"))
 
-    segs = appended.dropDuplicates(key).select(
-        *key, F.posexplode(F.split(F.col("data"), "\n", -1)).alias("seg_no", "seg")
+    segs = appended.select(*key, "appended_at", "data").distinct().select(
+        *key, "appended_at", F.posexplode(F.split(F.col("data"), "\n", -1)).alias("seg_no", "seg")
     )
     per_append = Window.partitionBy(*key)
     before = per_append.orderBy("seg_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,6 +62,7 @@ def lines_from_appends(appended: DataFrame, chunk_rows: int | None = None) -> Da
         "shard",
         (F.col("lines_before") + F.col("seg_no")).alias("line_no"),
         "append_no",
+        "appended_at",
         (F.col("start") + F.col("seg_start")).alias("pos"),
         "seg",
         (F.col("seg_no") < F.col("segs_in_append") - 1).alias("ends_line"),
@@ -68,18 +70,20 @@ def lines_from_appends(appended: DataFrame, chunk_rows: int | None = None) -> Da
     lines = placed.groupBy("shard", "line_no").agg(
         F.min("pos").alias("byte_offset"),
         F.max(F.col("ends_line").cast("int")).alias("complete"),
+        F.max("appended_at").alias("completed_at"),
         F.array_sort(F.collect_list(F.struct("append_no", "seg"))).alias("parts"),
     )
     return lines.where(F.col("complete") == 1).select(
         F.col("shard").cast("string").alias("shard"),
         F.col("byte_offset").cast("bigint").alias("byte_offset"),
         F.regexp_replace(F.array_join(F.col("parts.seg"), ""), "\r\\z", "").alias("line"),
+        "completed_at",
     )
 
 
 def shard_tail_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete line of every shard file with its byte offset."""
-    return lines_from_appends(appends(spark, folder))
+    return lines_from_appends(appends(spark, folder)).drop("completed_at")
 
 
 def shard_word_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +94,12 @@ def shard_word_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete lines that do not parse as ``word,n``, with the reason and the time they were completed."""
+    lines = parse_layout(lines_from_appends(appends(spark, folder)), "line", WORD_COUNTS)
+    return lines.where(~F.col("valid")).select("shard", "byte_offset", "line", "reason", "completed_at")
+
+
 def shard_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Complete lines that do not parse as ``word,n``, with the reason."""
-    lines = parse_layout(shard_tail_lines(spark, folder), "line", WORD_COUNTS)
-    return lines.where(~F.col("valid")).select("shard", "byte_offset", "line", "reason")
+    return malformed_lines(spark, folder).drop("completed_at")

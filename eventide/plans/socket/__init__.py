@@ -104,7 +104,7 @@ def sliding_global_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of n per word over arrival-time sessions closed by 5 s of silence."""
-    lines = channel_lines(spark, folder, "word_counts")
+    lines = channel_lines(spark, folder, "word_counts").select("word", "arrived_at", "n")
     chunks = chunking(read_table(spark, folder, TABLE, ["arrived_at"]), "arrived_at", is_time=True)
     return session_windows(
         lines, keys=["word"], ts="arrived_at", gap_us=5_000_000, chunk=chunks.of_time(F.col("arrived_at")),
@@ -151,7 +151,7 @@ def session_event_time(spark: SparkSession, folder: str) -> DataFrame:
         "left_semi",
     ).select(F.col("c_line").alias("line_id"))
     dropped = cand.select("line_id").join(rescued, "line_id", "left_anti")
-    kept = lines.join(dropped, "line_id", "left_anti").withColumn("ts", from_epoch_ms(F.col("ts_ms"))).where(
+    kept = lines.join(dropped, "line_id", "left_anti").select("word", "n", from_epoch_ms(F.col("ts_ms")).alias("ts")).where(
         F.col("ts").isNotNull()
     )
     times = channel_lines(spark, folder, "timed_words").select(from_epoch_ms(F.col("ts_ms")).alias("ts"))

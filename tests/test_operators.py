@@ -231,7 +231,8 @@ def test_lines_from_appends_match_concatenated_files(spark):
         for part in body.split("\n")[:-1]:
             want.append((str(shard), pos, part[:-1] if part.endswith("\r") else part))
             pos += len(part.encode("utf-8")) + 1
-    df = spark.createDataFrame(appends, "shard int, append_no int, data string").dropDuplicates(["shard", "append_no"])
+    df = spark.createDataFrame(appends, "shard int, append_no int, data string")
+    df = df.withColumn("appended_at", F.timestamp_seconds("append_no"))
     for rows_per_chunk in (1, 3, 1000):
         got = lines_from_appends(df, chunk_rows=rows_per_chunk)
         assert sorted((r.shard, r.byte_offset, r.line) for r in got.collect()) == sorted(want)
