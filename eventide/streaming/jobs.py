@@ -30,7 +30,7 @@ from eventide.streaming.state import (
     session_timeout_stream,
     threshold_alert_stream,
 )
-from eventide.streaming.tables import BatchTables, SnapshotTable
+from eventide.streaming.tables import BatchTables, UpsertTable, added, newest
 
 CHECKPOINT_EVERY = "5 seconds"
 
@@ -175,44 +175,24 @@ def event_time_sessions_job(timed_lines: DataFrame, out_path: str, checkpoint: s
     return to_files(sums, out_path, checkpoint, trigger)
 
 
-def _count_merge(key: str, extra: dict[str, str] | None = None):
-    """Merge for snapshot tables of counts: add counts, keep the max of extras."""
-    extra = extra or {}
-
-    def merge(base: DataFrame | None, changes: DataFrame) -> DataFrame:
-        if base is None:
-            return changes
-        both = base.unionByName(changes)
-        return both.groupBy(key).agg(
-            F.sum("counts").alias("counts"), *[F.max(c).alias(c) for c in extra]
-        )
-
-    return merge
-
-
 def stream_word_totals_job(tokens: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
                            view: str = "stream_words") -> StreamingQuery:
     """Word totals as SQL over a named streaming table, kept in an upsert table.
 
     The stream's running aggregate emits each changed word's new total per
-    micro-batch (update mode); the snapshot keeps the latest total per word.
+    micro-batch (update mode); the table keeps the latest total per word.
     """
     spark = tokens.sparkSession
     tokens.createOrReplaceTempView(view)
     totals = spark.sql(f"SELECT word, count(*) AS counts FROM {view} GROUP BY word")
 
-    def latest(base: DataFrame | None, changes: DataFrame) -> DataFrame:
-        if base is None:
-            return changes
-        return base.join(changes.select("word"), "word", "left_anti").unionByName(changes)
-
-    table = SnapshotTable(table_path, latest)
+    table = UpsertTable(table_path, newest("word"))
     return _start(totals.writeStream.outputMode("update").foreachBatch(table.merge_batch), checkpoint, trigger)
 
 
 def word_count_upsert_job(tokens: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch's word counts (and last line) into the target table."""
-    table = SnapshotTable(table_path, _count_merge("word", {"last_line_id": "max"}))
+    table = UpsertTable(table_path, added("word", "counts", largest=("last_line_id",)))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         changes = batch.groupBy("word").agg(F.count(F.lit(1)).alias("counts"), F.max("line_id").alias("last_line_id"))
@@ -227,7 +207,7 @@ def resumable_line_counts_job(lines: DataFrame, out_root: str, checkpoint: str,
     Triggers (and so checkpoints) every 5 seconds by default.
     """
     tables = BatchTables(out_root)
-    table = SnapshotTable(f"{out_root}/totals", _count_merge("line"))
+    table = UpsertTable(f"{out_root}/totals", added("line", "counts"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -240,7 +220,7 @@ def resumable_line_counts_job(lines: DataFrame, out_root: str, checkpoint: str,
 
 
 def read_totals(spark: SparkSession, out_root: str) -> DataFrame | None:
-    table = SnapshotTable(f"{out_root}/totals", _count_merge("line"))
+    table = UpsertTable(f"{out_root}/totals", added("line", "counts"))
     snap = table.read(spark)
     return None if snap is None else snap.withColumnRenamed("counts", "total")
 
@@ -307,16 +287,18 @@ def enrich_stream(records: DataFrame, load_dimension: Callable[[], DataFrame], o
     return _start(parsed.writeStream.foreachBatch(each), checkpoint, trigger)
 
 
-def merge_dimension_stream(rows: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert activity rows into the current-name table, newest version wins."""
-    cols = ["aid", "name", "version", "updated_at"]
+_NAME_RANK = ["version", "updated_at", "name"]
+
 
-    def merge(base: DataFrame | None, changes: DataFrame) -> DataFrame:
-        both = changes if base is None else base.unionByName(changes)
-        return latest_rows(both.select(*cols), key="aid", rank=["version", "updated_at", "name"], keep=[]).select(*cols)
+def highest_version(rows: DataFrame) -> DataFrame:
+    """Of each activity, the row with the highest version, then the latest update."""
+    return latest_rows(rows, key="aid", rank=_NAME_RANK, keep=[])
 
-    table = SnapshotTable(table_path, merge)
-    return _start(rows.select(*cols).writeStream.foreachBatch(table.merge_batch), checkpoint, trigger)
+
+def merge_dimension_stream(rows: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Upsert activity rows into the current-name table, newest version wins."""
+    table = UpsertTable(table_path, highest_version)
+    return _start(rows.select("aid", *_NAME_RANK).writeStream.foreachBatch(table.merge_batch), checkpoint, trigger)
 
 
 def live_clock_windows(word_lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -333,12 +315,7 @@ def live_clock_windows(word_lines: DataFrame, table_path: str, checkpoint: str,
         .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
     )
 
-    def latest(base: DataFrame | None, changes: DataFrame) -> DataFrame:
-        if base is None:
-            return changes
-        return base.join(changes.select("word", "window_start"), ["word", "window_start"], "left_anti").unionByName(changes)
-
-    table = SnapshotTable(table_path, latest)
+    table = UpsertTable(table_path, newest("word", "window_start"))
     return _start(sums.writeStream.outputMode("update").foreachBatch(table.merge_batch), checkpoint, trigger)
 
 
@@ -460,7 +437,7 @@ def late_lines_job(order_lines: DataFrame, out_root: str, checkpoint: str, windo
     from eventide.operators.windows import window_start_ms
 
     tables = BatchTables(out_root)
-    marks = SnapshotTable(f"{out_root}/_watermark", lambda base, changes: changes)
+    marks = UpsertTable(f"{out_root}/_watermark", newest())
     parts = split_fields(F.col("line"))
     kept = order_lines.select(
         "line_id", "line", F.size(parts).alias("__n"), strict_long(field(parts, 0)).alias("atime_ms")
@@ -510,11 +487,7 @@ def shard_word_totals_job(shard_lines: DataFrame, out_root: str, checkpoint: str
     parsed = parse_layout(shard_lines, "line", WORD_COUNTS)
     tables = BatchTables(out_root)
 
-    def merge(base: DataFrame | None, changes: DataFrame) -> DataFrame:
-        both = changes if base is None else base.unionByName(changes)
-        return both.groupBy("word").agg(F.sum("total").alias("total"), F.sum("lines").alias("lines"))
-
-    totals = SnapshotTable(f"{out_root}/totals", merge)
+    totals = UpsertTable(f"{out_root}/totals", added("word", "total", "lines"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -4,20 +4,20 @@
 ``<root>/<name>/batch_id=<id>``, replacing that folder if the batch runs
 again after a failure, so a replayed batch never duplicates rows.
 
-``SnapshotTable`` keeps an upserted table (word counts, current names) as
-numbered versions ``<path>/v=<n>``: a micro-batch merges its changes into the
-newest committed version and writes the result as the next one. Readers always
-see the newest committed version. A micro-batch that runs again rewrites its own
-version from the same base, so merges are idempotent; a stream with a new
-checkpoint goes on from the table as it stands.
+``UpsertTable`` keeps one row per key (word counts, current names). A micro-batch
+writes only the keys it changes, so its cost does not depend on the size of the
+table; readers combine the rows of a key by the table's rule.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+Rule = Callable[[DataFrame], DataFrame]
 
 
 class BatchTables:
@@ -34,19 +34,47 @@ class BatchTables:
         return spark.read.parquet(self.path(name)).drop("batch_id")
 
 
-class SnapshotTable:
-    """Versions ``<path>/v=<n>`` of an upserted table.
+def newest(*keys: str) -> Rule:
+    """The row of each key that was written last."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in (*keys, "v")]
+        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "v").alias("row"))
+        return best.select(*keys, "row.*")
+
+    return combine
+
+
+def added(key: str, *sums: str, largest: tuple[str, ...] = ()) -> Rule:
+    """The sums of some columns of each key, and the largest values of others."""
+    totals = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in largest]
+    return lambda rows: rows.groupBy(key).agg(*totals)
+
+
+class UpsertTable:
+    """Changes by key in numbered folders ``<path>/v=<n>``, one for each micro-batch.
 
-    A version counts once it is appended to the commit log ``<path>/_commits``
-    with the stream and micro-batch that wrote it, which happens only after the
-    version's files are written.
+    ``rule`` reduces the rows of a key to one. It sees them with ``v``, the number
+    of their folder, and must give the same result if neighbouring folders are
+    reduced first: every ``FOLD``-th folder also takes in the changes of the
+    ``FOLD - 1`` before it, every ``FOLD ** 2``-th those of the ``FOLD ** 2 - 1``
+    before it, and so on. A change is thus copied once for each power of ``FOLD``,
+    and a reader opens less than ``FOLD`` folders for each. Folders that a later
+    one has taken in stay for readers that still use them.
+
+    A folder counts once it is appended to the log ``<path>/_commits`` with the
+    stream and micro-batch that wrote it. A micro-batch that runs again after that
+    changes nothing; a stream with a new checkpoint goes on from the table as it
+    stands.
     """
 
-    def __init__(self, path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+    FOLD = 16
+
+    def __init__(self, path: str, rule: Rule):
         self.path = path.rstrip("/")
-        self.merge = merge
+        self.rule = rule
 
-    def _newest(self, spark: SparkSession) -> Row | None:
+    def _last(self, spark: SparkSession) -> Row | None:
         try:
             log = spark.read.schema(_COMMIT).parquet(f"{self.path}/_commits")
         except AnalysisException as e:
@@ -55,33 +83,50 @@ class SnapshotTable:
             return None
         return log.orderBy(log["version"].desc()).first()
 
-    def _version(self, spark: SparkSession, version: int) -> DataFrame | None:
-        return spark.read.parquet(f"{self.path}/v={version}") if version >= 0 else None
+    def _taken_in(self, version: int) -> int:
+        """How many folders, itself included, a folder holds the changes of."""
+        n = 1
+        while (version + 1) % (n * self.FOLD) == 0:
+            n *= self.FOLD
+        return n
+
+    def _folders(self, version: int, after: int = -1) -> Iterator[int]:
+        """The folders that hold all changes up to ``version`` and after ``after``."""
+        while version > after:
+            yield version
+            version -= self._taken_in(version)
+
+    def _rows(self, spark: SparkSession, folders: list[int]) -> DataFrame:
+        paths = [f"{self.path}/v={n}" for n in folders]
+        return spark.read.option("basePath", self.path).parquet(*paths)
 
-    def _next(self, spark: SparkSession, batch_id: int) -> int:
-        """The version that a micro-batch writes: its own if it has run before."""
-        newest = self._newest(spark)
-        if newest is None:
-            return 0
-        again = (newest["stream"], newest["batch_id"]) == (_stream(spark), batch_id)
-        return newest["version"] + (0 if again else 1)
+    def _state(self, spark: SparkSession, version: int) -> DataFrame | None:
+        folders = list(self._folders(version))
+        return self.rule(self._rows(spark, folders)) if folders else None
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        """The newest committed version."""
-        newest = self._newest(spark)
-        return None if newest is None else self._version(spark, newest["version"])
+        """One row per key, all committed changes included."""
+        last = self._last(spark)
+        return None if last is None else self._state(spark, last["version"])
 
     def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The version that this micro-batch of the running stream builds on."""
-        return self._version(spark, self._next(spark, batch_id) - 1)
+        """The table as this micro-batch of the running stream finds it, also if it runs again."""
+        last = self._last(spark)
+        if last is None:
+            return None
+        return self._state(spark, last["version"] - _wrote(last, spark, batch_id))
 
     def merge_batch(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        version = self._next(spark, batch_id)
-        changes = changes.persist()
-        merged = self.merge(self._version(spark, version - 1), changes)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        changes.unpersist()
+        last = self._last(spark)
+        if last is not None and _wrote(last, spark, batch_id):
+            return
+        version = 0 if last is None else last["version"] + 1
+        rows = changes.withColumn("v", F.lit(version))
+        earlier = list(self._folders(version - 1, after=version - self._taken_in(version)))
+        if earlier:
+            rows = self._rows(spark, earlier).unionByName(rows)
+        self.rule(rows).write.mode("overwrite").parquet(f"{self.path}/v={version}")
         commit = spark.createDataFrame([(version, _stream(spark), batch_id)], _COMMIT)
         commit.write.mode("append").parquet(f"{self.path}/_commits")
 
@@ -89,6 +134,10 @@ class SnapshotTable:
 _COMMIT = "version bigint, stream string, batch_id bigint"
 
 
+def _wrote(commit: Row, spark: SparkSession, batch_id: int) -> bool:
+    return (commit["stream"], commit["batch_id"]) == (_stream(spark), batch_id)
+
+
 def _stream(spark: SparkSession) -> str:
     """The id that the running stream keeps with its checkpoint; empty outside a stream."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
