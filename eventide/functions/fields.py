@@ -59,6 +59,19 @@ def strict_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT) & ~F.isnan(value) & (F.abs(value) < float("inf")), value)
 
 
+def money_parts(money: Column | str) -> tuple[Column, Column]:
+    """An amount as decimal(38,10), or as a double if such a decimal can't hold it; the other is null."""
+    amount = _col(money)
+    exact = F.when(F.abs(amount) < 1e18, amount.try_cast("decimal(38,10)"))
+    held = F.coalesce(exact.cast("double") == amount, F.lit(False))
+    return F.when(held, exact), F.when(~held, amount)
+
+
+def money_total(exact: Column, rest: Column) -> Column:
+    """One double from the sums of both :func:`money_parts`."""
+    return F.coalesce(exact.cast("double") + rest, exact.cast("double"), rest)
+
+
 def exact_money_sum(money: Column | str) -> Column:
     """Sum money as decimal(38,10) and return a double.
 
@@ -67,8 +80,5 @@ def exact_money_sum(money: Column | str) -> Column:
     Summing decimals is exact and independent of the order in which partial
     sums meet, so a total is the same on any cluster layout.
     """
-    amount = _col(money)
-    exact = F.when(F.abs(amount) < 1e18, amount.try_cast("decimal(38,10)"))
-    held = F.coalesce(exact.cast("double") == amount, F.lit(False))
-    whole, rest = F.sum(F.when(held, exact)).cast("double"), F.sum(F.when(~held, amount))
-    return F.coalesce(whole + rest, whole, rest)
+    exact, rest = money_parts(money)
+    return money_total(F.sum(exact), F.sum(rest))

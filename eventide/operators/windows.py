@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import max_before, sessions
@@ -98,6 +98,46 @@ def is_late(end_ms: Column, watermark_ms: Column) -> Column:
     return F.coalesce(end_ms - F.lit(1) <= watermark_ms, F.lit(False))
 
 
+def _after_gap(start: Column, last_end: Column, gap_us: int) -> Column:
+    """1 where a session starts: more than the gap after the last one's end. Nothing is beyond the 64-bit range."""
+    return F.coalesce((F.try_add(last_end, F.lit(gap_us)) < start).cast("int"), F.lit(0))
+
+
+def session_sums(
+    df: DataFrame, *, keys: Sequence[str], ts: str, gap_us: int, chunk: Column, sums: dict[str, Column]
+) -> DataFrame:
+    """Sums per key and session: rows at most ``gap_us`` apart (exactly the gap joins).
+
+    Returns the keys, ``session_start`` (first ``ts``), ``session_end`` (last
+    ``ts`` plus the gap) and ``sums``; rows without a time are left out.
+
+    Rows are shuffled once, by key and ``chunk`` (a range of ``ts``), and summed to
+    sessions there. Only the first and the last session of a chunk can go on in
+    another one, so only these are gathered by key: a hot key brings two rows a
+    chunk to one task.
+    """
+    rows = df.select(*keys, F.unix_micros(ts).alias("t"), chunk.alias("chunk"), F.struct(
+        *[value.alias(name) for name, value in sums.items()]).alias("v"))
+    by_time = Window.partitionBy(*keys, "chunk").orderBy("t")
+    starts = rows.withColumn("starts", _after_gap(F.col("t"), F.lag("t").over(by_time), gap_us))
+    parts = starts.withColumn("no", F.sum("starts").over(by_time)).groupBy(*keys, "chunk", "no").agg(
+        F.min("t").alias("lo"), F.max("t").alias("hi"), *[F.sum(f"v.{name}").alias(name) for name in sums]
+    ).where("lo is not null")
+    last = F.max("no").over(Window.partitionBy(*keys, "chunk"))
+    inner = F.when((F.col("no") > 0) & (F.col("no") < last), F.struct("chunk", "no"))
+    by_start = Window.partitionBy(*keys, "inner").orderBy("lo")
+    joined = parts.withColumn("inner", inner).withColumn(
+        "starts", _after_gap(F.col("lo"), F.lag("hi").over(by_start), gap_us)
+    ).withColumn("session", F.sum("starts").over(by_start))
+    whole = joined.groupBy(*keys, "inner", "session").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), *[F.sum(name).alias(name) for name in sums]
+    )
+    return whole.select(
+        *keys, F.timestamp_micros("lo").alias("session_start"),
+        F.timestamp_micros(F.col("hi") + F.lit(gap_us)).alias("session_end"), *sums,
+    )
+
+
 def session_windows(
     df: DataFrame,
     *,
@@ -111,7 +151,8 @@ def session_windows(
 
     Returns the keys, ``session_start`` (first ``ts``), ``session_end`` (last
     ``ts`` plus the gap) and ``aggs``. The session number is found with a
-    chunked scan, so a hot key is spread over many tasks.
+    chunked scan, so a hot key is spread over many tasks. Where all ``aggs`` are
+    sums, :func:`session_sums` moves less data.
     """
     numbered = sessions(df, keys=keys, ts=ts, gap_us=gap_us, out="__session", chunk=chunk)
     return (

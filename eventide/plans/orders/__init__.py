@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.fields import exact_money_sum, field, split_fields, strict_long
+from eventide.functions.fields import exact_money_sum, money_parts, money_total, field, split_fields, strict_long
 from eventide.functions.times import from_epoch_ms
 from eventide.operators.count_windows import count_windows, threshold_alerts
 from eventide.operators.layouts import ORDER, parse_layout
 from eventide.operators.ordered import chunking, running_sum
 from eventide.operators.ranking import top_k
 from eventide.operators.windows import (
-    is_late, session_windows, window_end_ms, window_start_ms, window_sum, with_watermark_replay,
+    is_late, session_sums, window_end_ms, window_start_ms, window_sum, with_watermark_replay,
 )
 from eventide.sources.tables import read_table
 
@@ -115,15 +115,15 @@ def user_spend_sliding(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_spend_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user sessions of orders at most 10 min apart, with their spend."""
-    orders = valid_orders(spark, folder).where(F.col("atime").isNotNull()).select("uid", "atime", "money")
+    orders = valid_orders(spark, folder).select("uid", "atime", "money")
     chunks = _event_time_chunks(spark, folder)
-    return session_windows(
-        orders,
-        keys=["uid"],
-        ts="atime",
-        gap_us=10 * 60 * 1_000_000,
-        chunk=chunks.of_time(F.col("atime")),
-        aggs=[exact_money_sum("money").alias("total"), F.count(F.lit(1)).alias("orders")],
+    exact, rest = money_parts("money")
+    sessions = session_sums(
+        orders, keys=["uid"], ts="atime", gap_us=10 * 60 * 1_000_000, chunk=chunks.of_time(F.col("atime")),
+        sums={"exact": exact, "rest": rest, "orders": F.lit(1)},
+    )
+    return sessions.select(
+        "uid", "session_start", "session_end", money_total(F.col("exact"), F.col("rest")).alias("total"), "orders"
     )
 
 

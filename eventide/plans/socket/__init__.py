@@ -17,9 +17,8 @@ from eventide.operators.count_windows import count_windows
 from eventide.operators.layouts import CHANNELS, parse_channels, parse_layout
 from eventide.operators.ordered import chunking, running_sum
 from eventide.operators.windows import (
-    is_late, session_windows, window_end_ms, window_start_ms, window_sum, with_watermark_replay,
+    is_late, session_sums, window_end_ms, window_start_ms, window_sum, with_watermark_replay,
 )
-from eventide.session import reuse
 from eventide.sources.tables import read_table
 
 TABLE = "socket_lines"
@@ -106,9 +105,9 @@ def session_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of n per word over arrival-time sessions closed by 5 s of silence."""
     lines = channel_lines(spark, folder, "word_counts").select("word", "arrived_at", "n")
     chunks = chunking(read_table(spark, folder, TABLE, ["arrived_at"]), "arrived_at", is_time=True)
-    return session_windows(
+    return session_sums(
         lines, keys=["word"], ts="arrived_at", gap_us=5_000_000, chunk=chunks.of_time(F.col("arrived_at")),
-        aggs=[_total(), F.count(F.lit(1)).alias("lines")],
+        sums={"total": F.col("n").cast("bigint"), "lines": F.lit(1)},
     )
 
 
@@ -131,33 +130,29 @@ def session_event_time(spark: SparkSession, folder: str) -> DataFrame:
     buckets, so no word is gathered in one place.
     """
     gap = 5_000
-    # The watermarked lines feed both the late check and the sessions.
-    lines = reuse(_timed_words(spark, folder))
-    cand = lines.where(F.try_add("ts_ms", F.lit(gap - 1)) <= F.col("watermark_ms"))
-    probes = cand.select(
-        F.col("line_id").alias("c_line"), F.col("word").alias("c_word"), F.col("ts_ms").alias("c_ts"),
-        F.col("watermark_ms").alias("c_wm"),
-        F.explode(F.array(F.floor(F.col("ts_ms") / gap), F.floor(F.col("ts_ms") / gap) + 1)).alias("c_bucket"),
-    )
+    lines = _timed_words(spark, folder)
+    behind = F.coalesce(F.try_add("ts_ms", F.lit(gap - 1)) <= F.col("watermark_ms"), F.lit(False))
+    bucket = F.floor(F.col("ts_ms") / gap)
+    late = lines.where(behind).withColumn("bucket", F.explode(F.array(bucket, bucket + 1)))
     # Of lines with equal word and time the earliest decides, so a bucket holds at most ``gap`` lines of a word.
     others = channel_lines(spark, folder, "timed_words").groupBy(
         F.col("word").alias("o_word"), F.col("ts_ms").alias("o_ts")
     ).agg(F.min("line_id").alias("o_line")).withColumn("o_bucket", F.floor(F.col("o_ts") / gap))
-    rescued = probes.join(
+    rescued = late.join(
         others,
-        (F.col("c_word") == F.col("o_word")) & (F.col("c_bucket") == F.col("o_bucket"))
-        & (F.col("o_line") < F.col("c_line")) & (F.col("o_ts") > F.col("c_ts"))
-        & (F.col("o_ts") <= F.try_add("c_ts", F.lit(gap))) & (F.try_add("o_ts", F.lit(gap - 1)) > F.col("c_wm")),
+        (F.col("word") == F.col("o_word")) & (F.col("bucket") == F.col("o_bucket"))
+        & (F.col("o_line") < F.col("line_id")) & (F.col("o_ts") > F.col("ts_ms"))
+        & (F.col("o_ts") <= F.try_add("ts_ms", F.lit(gap))) & (F.try_add("o_ts", F.lit(gap - 1)) > F.col("watermark_ms")),
         "left_semi",
-    ).select(F.col("c_line").alias("line_id"))
-    dropped = cand.select("line_id").join(rescued, "line_id", "left_anti")
-    kept = lines.join(dropped, "line_id", "left_anti").select("word", "n", from_epoch_ms(F.col("ts_ms")).alias("ts")).where(
-        F.col("ts").isNotNull()
+    ).select("line_id", "word", "n", "ts_ms").distinct()
+    kept = lines.where(~behind).select("line_id", "word", "n", "ts_ms").union(rescued).select(
+        "word", "n", from_epoch_ms(F.col("ts_ms")).alias("ts")
     )
     times = channel_lines(spark, folder, "timed_words").select(from_epoch_ms(F.col("ts_ms")).alias("ts"))
     chunks = chunking(times, "ts", is_time=True)
-    return session_windows(
-        kept, keys=["word"], ts="ts", gap_us=gap * 1000, chunk=chunks.of_time(F.col("ts")), aggs=[_total()]
+    return session_sums(
+        kept, keys=["word"], ts="ts", gap_us=gap * 1000, chunk=chunks.of_time(F.col("ts")),
+        sums={"total": F.col("n").cast("bigint")},
     )
 
 

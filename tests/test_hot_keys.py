@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import CHUNK, KEY, chunking, running_count, running_sum, sessions
+from eventide.operators.windows import session_sums
 
 ROWS = 300_000
 PER_CHUNK = 10_000
@@ -50,6 +51,16 @@ def test_hot_key_sessions_split_over_chunks(spark):
     assert wrong == 0 and out.select("s").distinct().count() == ROWS // 30_000
 
 
+def test_hot_key_session_sums_are_split_and_exact(spark):
+    jump = F.floor(F.col("seq") / 30_000)
+    df = _rows(spark).where("k = 'hot'").withColumn("ts", F.timestamp_seconds(F.col("seq") * 2 + jump * 100))
+    chunks = chunking(df, "ts", PER_CHUNK, is_time=True)
+    out = session_sums(df, keys=["k"], ts="ts", gap_us=10_000_000, chunk=chunks.of_time(F.col("ts")),
+                       sums={"rows": F.lit(1), "ids": F.col("seq")})
+    got = sorted((r.rows, r.ids) for r in out.collect())
+    assert got == [(10_000, sum(range(i, i + 30_000, 3))) for i in range(0, ROWS, 30_000)]
+
+
 def test_outliers_do_not_stretch_the_chunks(spark):
     df = spark.range(100_000).withColumn("t", F.when(F.col("id") == 5, F.lit(10**15)).otherwise(F.col("id")))
     chunks = chunking(df, "t", 1_000)

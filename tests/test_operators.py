@@ -20,7 +20,7 @@ from eventide.operators.count_windows import count_windows, threshold_alerts
 from eventide.operators.enrich import latest_rows, lookup_join
 from eventide.operators.layouts import WORD_COUNTS, parse_layout
 from eventide.operators.ordered import Chunking, chunking, max_before, running_count, running_sum, sessions
-from eventide.operators.windows import is_late, window_start_ms, window_sum
+from eventide.operators.windows import is_late, session_sums, window_start_ms, window_sum
 from eventide.plans.shards import lines_from_appends
 
 
@@ -141,6 +141,24 @@ def test_chunked_sessions_match_brute_force(spark):
         assert {r.id: r.s for r in got.collect()} == want, width_s
 
 
+def test_session_sums_match_brute_force(spark):
+    rng = random.Random(12)
+    times = {k: sorted(rng.choices(range(900), k=n)) for k, n in (("hot", 300), ("x", 40), (None, 25))}
+    rows = [(k, t, 1 + t % 7) for k, ts in times.items() for t in ts] + [("x", None, 50), ("none", None, 50)]
+    want = []
+    for k, ts in times.items():
+        for i, t in enumerate(ts):
+            if not i or t - ts[i - 1] > 5:
+                want.append([k, t, t + 5, 0])
+            want[-1][2:] = [t + 5, want[-1][3] + 1 + t % 7]
+    df = spark.createDataFrame(rows, "k string, t long, n long").withColumn("ts", F.timestamp_seconds("t"))
+    for width_s in (1, 7, 40, 100_000):
+        got = session_sums(df, keys=["k"], ts="ts", gap_us=5_000_000, sums={"total": F.col("n")},
+                           chunk=Chunking(0, width_s * 1_000_000).of_time(F.col("ts")))
+        found = got.select("k", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "total").collect()
+        assert sorted(map(list, found), key=str) == sorted(want, key=str), width_s
+
+
 def test_count_windows_drop_partial_runs(spark):
     df = spark.createDataFrame([(i, i + 1) for i in range(6)], "seq long, n long")
     out = count_windows(df, keys=[], seq="seq", n=5, chunk=Chunking(0, 2).of(F.col("seq")), aggs=[F.sum("n").alias("t")])
