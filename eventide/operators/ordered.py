@@ -30,8 +30,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.session import reuse
-
 ROWS_PER_CHUNK = 1 << 21
 KEY = "__key"
 CHUNK = "__chunk"
@@ -208,22 +206,13 @@ def sessions(
     base, key_cols = _keyed(df, keys, chunk)
     part = [*key_cols, CHUNK]
     w = Window.partitionBy(*part).orderBy(ts)
-    w_all = Window.partitionBy(*part)
     stamped = base.select("*", F.unix_micros(F.col(ts)).alias("__t"))
     marked = stamped.select(
         "*", F.when(F.col("__t") - F.lag("__t").over(w) > F.lit(gap_us), 1).otherwise(0).alias("__start")
     )
-    local = reuse(
-        marked.select(
-            "*",
-            F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__local_n"),
-            F.min("__t").over(w_all).alias("__lo"),
-            F.max("__t").over(w_all).alias("__hi"),
-            F.sum("__start").over(w_all).alias("__n"),
-        )
-    )
-    summary = local.groupBy(*part).agg(
-        F.first("__lo").alias("__lo"), F.first("__hi").alias("__hi"), F.first("__n").alias("__n")
+    local = marked.select("*", F.sum("__start").over(w).alias("__local_n"))
+    summary = marked.groupBy(*part).agg(
+        F.min("__t").alias("__lo"), F.max("__t").alias("__hi"), F.sum("__start").alias("__n")
     )
     w_prev = (
         Window.partitionBy(*key_cols) if key_cols else Window.partitionBy(F.lit(0))
@@ -240,5 +229,5 @@ def sessions(
     )
     joined = local.join(offsets, on=part, how="inner")
     number = (F.col("__base") + F.col("__first") + F.col("__local_n")).cast("bigint")
-    helpers = {*part, "__t", "__start", "__local_n", "__lo", "__hi", "__n", "__first", "__base", out}
+    helpers = {*part, "__t", "__start", "__local_n", "__first", "__base", out}
     return joined.select(*[c for c in joined.columns if c not in helpers], number.alias(out))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -10,7 +10,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write their checkpoints, cut lineage and keep their tables below it, so
+    Jobs write their checkpoints and keep their tables below it, so
     that a lost executor never takes state with it.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
@@ -30,17 +30,3 @@ def job_folder(spark: SparkSession, name: str) -> str:
     path must stay the same between runs for a restart to resume.
     """
     return f"{shared_dir(spark)}/{name}"
-
-
-def reuse(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
-
-    For an intermediate result that two branches of a plan consume: without
-    it, each branch would repeat the scans and shuffles beneath. It also cuts
-    the lineage, so a lost executor costs a re-read, not a recomputation.
-    Without a checkpoint folder the frame is returned unchanged.
-    """
-    spark = df.sparkSession
-    if not (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()):
-        return df
-    return df.checkpoint(eager=True)
