@@ -8,7 +8,7 @@ emitted yet.
 From the table of appends the lines are rebuilt without ever joining a whole
 file into one value: each append is cut at its newlines into segments, the
 byte offset of each append comes from a per-shard prefix sum, and the
-segments of one line (a line may span appends) are grouped by line number.
+segments of a line that spans appends are grouped by line number.
 :mod:`eventide.sources.tail` reads the same lines from the files themselves.
 """
 
@@ -34,8 +34,9 @@ def lines_from_appends(appended: DataFrame, chunk_rows: int | None = None) -> Da
 
     Copies of an append are equal in every column and count once. A line is
     completed by the append that brings its newline. Only the
-    append sizes feed the per-shard prefix sums; the text itself is shuffled
-    once to drop copies and once to gather the pieces of each line.
+    append sizes feed the per-shard prefix sums. The text itself is shuffled
+    once to drop copies; after that only the first and last piece of each append
+    are gathered, since their lines may span appends.
     """
     key = ["shard", "append_no"]
     newlines = F.size(F.split(F.col("data"), "\n", -1)) - 1
@@ -48,7 +49,7 @@ def lines_from_appends(appended: DataFrame, chunk_rows: int | None = None) -> Da
         values={"start": ("sum", F.col("bytes")), "lines_before": ("sum", F.col("newlines"))},
     ).select(*key, F.coalesce("start", F.lit(0)).alias("start"), F.coalesce("lines_before", F.lit(0)).alias("lines_before"))
 
-    segs = appended.select(*key, "appended_at", "data").distinct().select(
+    segs = appended.select(*key, "appended_at", "data").repartition(*key).distinct().select(
         *key, "appended_at", F.posexplode(F.split(F.col("data"), "\n", -1)).alias("seg_no", "seg")
     )
     per_append = Window.partitionBy(*key)
@@ -65,18 +66,19 @@ def lines_from_appends(appended: DataFrame, chunk_rows: int | None = None) -> Da
         "appended_at",
         (F.col("start") + F.col("seg_start")).alias("pos"),
         "seg",
-        (F.col("seg_no") < F.col("segs_in_append") - 1).alias("ends_line"),
+        ((F.col("seg_no") > 0) & (F.col("seg_no") < F.col("segs_in_append") - 1)).alias("whole"),
     )
-    lines = placed.groupBy("shard", "line_no").agg(
+    whole = placed.where("whole").select("shard", F.col("pos").alias("byte_offset"), "seg", F.col("appended_at").alias("completed_at"))
+    complete = sizes.groupBy("shard").agg(F.sum("newlines").alias("complete"))
+    broken = placed.where(~F.col("whole")).join(complete, "shard").where("line_no < complete").groupBy("shard", "line_no").agg(
         F.min("pos").alias("byte_offset"),
-        F.max(F.col("ends_line").cast("int")).alias("complete"),
+        F.array_join(F.array_sort(F.collect_list(F.struct("append_no", "seg"))).getField("seg"), "").alias("seg"),
         F.max("appended_at").alias("completed_at"),
-        F.array_sort(F.collect_list(F.struct("append_no", "seg"))).alias("parts"),
-    )
-    return lines.where(F.col("complete") == 1).select(
+    ).drop("line_no")
+    return whole.unionByName(broken).select(
         F.col("shard").cast("string").alias("shard"),
         F.col("byte_offset").cast("bigint").alias("byte_offset"),
-        F.regexp_replace(F.array_join(F.col("parts.seg"), ""), "\r\\z", "").alias("line"),
+        F.regexp_replace("seg", "\r\\z", "").alias("line"),
         "completed_at",
     )
 
