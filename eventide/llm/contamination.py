@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.storage import written
+
 WINDOW = 13
 SHINGLE = 5
 #: Text of items that are joined at a time; larger benchmarks take several passes.
@@ -191,17 +193,21 @@ def benchmark_overlap(
     words of an item; an item of fewer words is one window. ``spans`` are the
     hit runs of words, ``items`` the items (as strings) with such windows. Null
     and empty texts have no words; items without words or without an id match
-    nothing. Rows that repeat a key are returned as often as they occur, but
-    share their spans when the benchmark takes several blocks. Only the named
-    columns are read.
+    nothing. Rows that repeat a key or have none are returned as often as they
+    occur, each with its own spans. Only the named columns are read.
 
-    The benchmark is read in blocks of ``block_bytes`` of text at most (by
-    hash of the item), so what each task holds does not grow with it.
+    The benchmark is read in blocks of ``block_bytes`` of text at most (by hash
+    of the item), so what each task holds does not grow with it. With several
+    blocks, the rows are numbered and written first, and what the blocks find
+    is merged by that number.
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("binary").alias("text"))
     items = items.where("item is not null and text is not null")
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes) or 1
+    if n_blocks > 1:
+        numbered = F.struct(F.monotonically_increasing_id().alias("row"), "id")
+        rows = written(rows.select(numbered.alias("id"), "text"), "benchmark-overlap")
     context, id_type = docs.sparkSession.sparkContext, dict(rows.dtypes)["id"]
     found = []
     for block in range(n_blocks):
@@ -220,8 +226,8 @@ def benchmark_overlap(
     if n_blocks > 1:
         for more in found[1:]:
             out = out.union(more)
-        out = out.groupBy("id").agg(
-            F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+        out = out.groupBy("id.row").agg(
+            F.first("id.id").alias("id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         )
     return out.select(F.col("id").alias(key), "n_words", covered("spans").alias("n_hit"), "spans", "items")

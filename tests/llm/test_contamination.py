@@ -45,6 +45,17 @@ def test_overlap(spark, texts, block_bytes):
         assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == by_hand(text, asked, 13), text
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 20])
+def test_rows_that_share_a_key_or_have_none(spark, block_bytes):
+    items = [(i, f"{w} one two three") for i, w in enumerate(["red", "green", "blue", "grey"])]
+    rows = [(k, t) for k in (1, None) for t in ["red one two three", "so blue one two three", "so blue one two three", "none", None]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = benchmark_overlap(docs, bench, block_bytes=block_bytes).collect()
+    want = [(k, *by_hand(t, items, 13)) for k, t in rows]
+    assert sorted(map(str, want)) == sorted(str((r.doc_id, r.n_words, r.n_hit, r["items"])) for r in got)
+
+
 def test_empty_tables(spark, texts):
     none = spark.createDataFrame([], "item_id long, text string")
     got = benchmark_overlap(texts(["a b c"]), none).collect()
