@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import importlib.resources
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,9 @@ TEMPLATES = {
     ],
     "all-rights-reserved": ["All rights reserved."],
 }
+# the terms themselves, a file for each licence
+for _file in sorted(importlib.resources.files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+    TEMPLATES.setdefault(_file.name.removesuffix(".txt"), []).append(_file.read_text(encoding="utf-8"))
 
 _WORD = re.compile(r"\w+")
 
@@ -79,41 +83,105 @@ class Templates:
     def __init__(self, templates: dict[str, list[str]], similarity: float):
         self.similarity = similarity
         self.sets = [(name, bigrams(t)) for name, texts in sorted(templates.items()) for t in texts]
-        self.having: dict[tuple[str, str], list[int]] = {}
-        for i, (_, own) in enumerate(self.sets):
-            for pair in own:
-                self.having.setdefault(pair, []).append(i)
         # 2 * common / (a + b) >= s needs the smaller to have s / (2 - s) of the larger's size
         least = similarity / (2 - similarity)
         self.bounds = [(math.ceil(len(own) * least - 1e-9), math.floor(len(own) / least + 1e-9)) for _, own in self.sets]
-        self.smallest = min((low for low, _ in self.bounds), default=0)
-        self.largest = max((high for _, high in self.bounds), default=0)
-
-    def best(self, text: str) -> tuple[str, float] | None:
-        """The most similar licence, the first by name among equals."""
-        own = bigrams(text)
-        if not self.smallest <= len(own) <= self.largest:
-            return None
-        common = Counter(i for pair in self.having.keys() & own for i in self.having[pair])
-        found = [
-            (-2 * n / (len(own) + len(self.sets[i][1])), self.sets[i][0])
-            for i, n in common.items() if self.bounds[i][0] <= len(own) <= self.bounds[i][1]
-        ]
-        score, name = min(found, default=(0, ""))
-        return (name, -score) if -score >= self.similarity else None
+        pairs = sorted(set().union(*(own for _, own in self.sets)))
+        self.vocabulary: dict[str, int] = {}
+        for pair in pairs:
+            for word in pair:
+                self.vocabulary.setdefault(word, len(self.vocabulary) + 1)
+        codes = np.array([self.vocabulary[a] << 32 | self.vocabulary[b] for a, b in pairs], np.int64)
+        order = np.argsort(codes)
+        self.codes = codes[order]
+        #: Which templates have each bigram: a row per bigram.
+        self.having = np.array([[pair in own for _, own in self.sets] for pair in pairs], bool)[order]
 
     def notices(self, text: str) -> list[dict]:
-        """Notices on one line or over a paragraph of lines, with the lines they take."""
-        lines, out, start = [*text.split("\n"), ""], [], 0
-        for i, line in enumerate(lines):
-            if line.strip():
-                if found := self.best(line):
-                    out.append({"licence": found[0], "score": found[1], "from": i, "to": i + 1})
-            else:
-                if i - start > 1 and (found := self.best(" ".join(lines[start:i]))):
-                    out.append({"licence": found[0], "score": found[1], "from": start, "to": i})
-                start = i + 1
-        return out
+        """Notices anywhere in the text, with the lines they take."""
+        words = _WORD.findall(text.lower())
+        if not len(self.codes) or len(words) < 2:
+            return []
+        ids = np.fromiter((self.vocabulary.get(w, 0) for w in words), np.int64, len(words))
+        at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        codes = ids[at] << 32 | ids[at + 1]
+        row = np.searchsorted(self.codes, codes).clip(max=len(self.codes) - 1)
+        known = self.codes[row] == codes
+        at, row = at[known], row[known]
+        common = self.having[np.unique(row)].sum(axis=0)
+        likely = [t for t, (low, _) in enumerate(self.bounds) if common[t] >= max(low, 1)]
+        if not likely:
+            return []
+        before = _previous(words)
+        found = []
+        for t in likely:
+            hits = at[self.having[row, t]]
+            found += [(-score, -n, self.sets[t][0], a, b) for a, b, n, score in self._similar(t, hits, before)]
+        kept, taken = [], np.zeros(len(before), np.int64)
+        for new in sorted(found):
+            own = slice(new[3], new[4] + 1)
+            if taken[own].max() < -new[1]:
+                taken[own] = -new[1]
+                kept.append(new)
+        if not kept:
+            return []
+        line = np.repeat(np.arange(text.count("\n") + 1), [len(_WORD.findall(x.lower())) for x in text.split("\n")])
+        return [
+            {"licence": name, "score": -score, "from": int(line[a]), "to": int(line[b + 1]) + 1}
+            for score, _, name, a, b in sorted(kept, key=lambda k: k[3:])
+        ]
+
+    def _similar(self, t: int, hits: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """First and last bigram, common bigrams and score of the passages similar to a template."""
+        size, low = len(self.sets[t][1]), self.bounds[t][0]
+        hit = np.zeros(len(before), bool)
+        hit[hits] = True
+        # no similar passage has more than so many other bigrams, so a longer gap lies between passages
+        most = size * (2 / self.similarity - 2) + 1e-9
+        last = np.maximum.accumulate(np.where(hit, np.arange(len(hit)), -1))
+        others = np.cumsum(~hit & (before < last))
+        for part in np.split(hits, np.flatnonzero(np.diff(others[hits]) > most) + 1):
+            a, b = int(part[0]), int(part[-1]) + 1
+            if (before[part] < a).sum() >= low:
+                for first, end, n, score in self._best(t, hit[a:b], np.maximum(before[a:b] - a, -1)):
+                    yield a + first, a + end, n, score
+
+    def _best(self, t: int, hit: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """The best of the similar passages that overlap, over all first and last bigrams."""
+        size, (_, high) = len(self.sets[t][1]), self.bounds[t]
+        # per first bigram, the distinct ones up to the current one: those in the template and all
+        common, distinct = np.zeros(len(hit), np.int64), np.zeros(len(hit), np.int64)
+        i = first = 0
+        best = None
+        while i < len(hit) or best:
+            # a passage is settled once no better one without repetitions can overlap it
+            if best and (i == len(hit) or best[3] == 1 or i > best[1] + high):
+                yield best
+                i = first = best[1] + 1
+                common[first:] = distinct[first:] = 0
+                best = None
+                continue
+            own = slice(max(first, before[i] + 1), i + 1)
+            distinct[own] += 1
+            if hit[i]:
+                common[own] += 1
+                scores = 2 * common[own] / (size + distinct[own])
+                at = len(scores) - 1 - int(scores[::-1].argmax())
+                if scores[at] >= self.similarity and (not best or scores[at] > best[3]):
+                    best = own.start + at, i, int(common[own.start + at]), float(scores[at])
+            while distinct[first] > high:
+                first += 1
+            i += 1
+
+
+def _previous(words: list[str]) -> np.ndarray:
+    """For each bigram of a text, where it last occurred before, or -1."""
+    seen: dict[tuple[str, str], int] = {}
+    out = np.full(len(words) - 1, -1, np.int64)
+    for i, pair in enumerate(zip(words, words[1:])):
+        out[i] = seen.get(pair, -1)
+        seen[pair] = i
+    return out
 
 
 def licence_notices(
@@ -122,11 +190,13 @@ def licence_notices(
 ) -> DataFrame:
     """``key, licence, score, notices`` for every row.
 
-    Each line and each paragraph (lines between empty ones) is compared to the
+    Passages of any length, anywhere in the text, are compared to the
     templates; ``notices`` lists those with a Dice coefficient of
-    ``similarity`` or more, with their lines, and ``licence`` is the best of
-    them, the first at a tie. Texts without notices, empty and null ones have a
-    null licence and an empty list. Other columns are not read.
+    ``similarity`` or more, with their lines. Where passages overlap, one is
+    left out if another has as high a score and as many words in common with
+    its template. ``licence`` is the best of them, the first at a tie. Texts
+    without notices, empty and null ones have a null licence and an empty list.
+    Other columns are not read.
     """
     own = Templates(TEMPLATES if templates is None else templates, similarity)
     rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
