@@ -38,8 +38,9 @@ def reply_threads(
 
     Returns ``conversation, thread, depth, turn, reply_to, role, text`` per
     distinct message: ``reply_to`` is the turn of the latest earlier message of
-    the conversation whose own words the first-level quotation repeats, as a
-    whole or else in most of its lines; ``thread`` is the first turn of the chain of
+    the conversation whose own words a quotation repeats, as a whole or else in
+    most of its lines. Quotations within quotations count where no shallower one
+    is found, as when the message answered is missing; ``thread`` is the first turn of the chain of
     replies and ``depth`` the number of replies before this one. Sorted by
     conversation, thread, depth and turn, every message follows the one it answers.
 
@@ -56,22 +57,22 @@ def reply_threads(
     own = passages.where("level = 0").groupBy("id", "conv", "turn").agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "lines"))), lambda x: x["lines"])).alias("lines")
     )
-    quoted = passages.where("level = 1").select("id", "conv", "turn", "at", "lines")
+    quoted = passages.where("level > 0").select("id", "conv", "turn", "level", "at", "lines")
 
     def digests(df: DataFrame) -> DataFrame:
         """One row for the whole and one for each line that says something."""
         parts = F.concat(F.array(F.array_join("lines", "\n")), F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array()))
         each = df.select("*", F.posexplode(parts).alias("part", "said")).where(F.trim("said") != "")
-        return each.select("conv", "turn", "id", "at", (F.col("part") == 0).alias("whole"), _digest("said").alias("digest"))
+        return each.select("conv", "turn", "id", "level", "at", (F.col("part") == 0).alias("whole"), _digest("said").alias("digest"))
 
-    originals = digests(own.withColumn("at", F.lit(-1))).dropDuplicates(["id", "digest"])
+    originals = digests(own.withColumn("level", F.lit(0)).withColumn("at", F.lit(-1))).dropDuplicates(["id", "digest"])
     seen = originals.union(digests(quoted))
     # for each quotation, the last original with its digest before it
     earlier = Window.partitionBy("conv", "digest").orderBy(F.asc_nulls_first("turn")).rangeBetween(Window.unboundedPreceding, -1)
     source = F.last(F.when(F.col("at") < 0, F.struct("turn", "id")), ignorenulls=True).over(earlier)
     found = seen.withColumn("source", source).where("at >= 0 and source is not null")
-    votes = found.groupBy("id", "source").agg(F.max("whole").alias("whole"), F.count("*").alias("n"))
-    parents = votes.groupBy("id").agg(F.max_by("source", F.struct("whole", "n", "source")).alias("source"))
+    votes = found.groupBy("id", "level", "source").agg(F.max("whole").alias("whole"), F.count("*").alias("n"))
+    parents = votes.groupBy("id").agg(F.max_by("source", F.struct(-F.col("level"), "whole", "n", "source")).alias("source"))
 
     # each round doubles how far back the open messages see, until they see the start of their thread
     replies = rows.select("id", "turn").join(parents, "id", "left").select(

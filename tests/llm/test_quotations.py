@@ -33,6 +33,21 @@ def test_threads(spark):
     assert len(got) == 9
 
 
+def test_deeper_quotations_stand_in_for_a_missing_message(spark):
+    """Made-up messages; the one that turns 3 and 4 answer is not in the table."""
+    rows = [
+        (1, 0, "user", "Where is the key?"),
+        (1, 1, "user", "Is it cold?"),
+        (1, 3, "user", ">> Where is the key?\n> On the table.\nThanks"),
+        (1, 4, "user", ">>> Where is the key?\n>> Is it cold?\n> No.\nGood"),
+        (1, 5, "user", ">> Where is the key?\n>> Is it cold?\n> Thanks\nBye"),
+    ]
+    got = reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: (r.thread, r.depth, r.reply_to) for r in got} == {
+        0: (0, 0, None), 1: (1, 0, None), 3: (0, 1, 0), 4: (1, 1, 1), 5: (0, 2, 3),
+    }
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert reply_threads(none).count() == 0
