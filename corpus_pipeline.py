@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the stage before it kept, drops some of
 them, and returns the rest with all their columns; the last one returns the
-ids. Documents without a `doc_id` can't be told apart and stay in every stage.
+ids and a digest of what they decode to. Documents without a `doc_id` can't be
+told apart and stay in every stage.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.llm import contamination, exact, jobs, language, sampling, simhash
 from eventide.llm.storage import written
@@ -44,8 +46,10 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sampled segmentation of every text that is left."""
-    return sampling.encode_sampled(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """A sampled segmentation of every text that is left, and the digest of the text decoded from it."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = sampling.encode_sampled(docs, model, decoded=True)
+    return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [

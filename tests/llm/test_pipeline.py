@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import corpus_pipeline
@@ -26,6 +27,8 @@ def test_stages(spark, scratch):
     assert {0, 4, 5, None} <= kept[2] <= kept[1] and kept[3] == kept[2] - {4}
     out = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in out.collect()} == kept[3] and os.listdir(scratch)
+    whole = {i: hashlib.sha256((text or "").encode()).hexdigest() for i, text, _ in rows}
+    assert all(r.decoded_sha256 == whole[r.doc_id] for r in out.collect())
 
 
 def test_empty_corpus(spark, scratch):
