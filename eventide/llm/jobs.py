@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import contamination, counts, exact, language, licences, repeats, sampling, simhash
+from eventide.llm import (
+    collocations, contamination, counts, divergence, exact, language, licences, neighbours, repeats, sampling, simhash,
+)
 from eventide.llm.storage import shared_folder
 from eventide.llm.token_files import read_token_files, write_token_files
 
@@ -86,3 +88,20 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the bytes in strings of 100 that occur earlier, and what is left without them."""
     return repeats.earlier_repeats(_table(spark, folder, "documents")).drop("removed")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    found = collocations.collocations(_table(spark, folder, "documents"))
+    return found.withColumnRenamed("group", "lang")
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source, how far it is from the other sources of its language, and the terms it favours."""
+    return divergence.source_divergences(_table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
