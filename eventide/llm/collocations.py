@@ -31,6 +31,8 @@ KINDS = words.byte_kinds(separators=b" \t", breaks=b".,;:!?\n\x0b\x0c\r")
 MAP_BITS = 26
 #: Phrases in a trie; more take several tries, each walked by all texts.
 PHRASES = 1 << 19
+#: Parts of a group that are ranked apart before their best are ranked together.
+PARTS = 256
 
 _TURN, _REST, _GROUP = np.uint64(7), np.uint64(57), np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,6 +46,10 @@ def _joined(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (phrase << _TURN | phrase >> _REST) ^ word
 
 
+#: The same in SQL.
+_JOINED = "(shiftleft(part, 7) | shiftrightunsigned(part, 57)) ^ word"
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[words.Words, pa.Array, np.ndarray, np.ndarray]]:
     """Words of some texts at a time, the groups' names, each word's group, and each distinct word's hash."""
     for batch in batches:
@@ -91,10 +97,10 @@ def _extend(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarray
         last = length - 1
         at = np.flatnonzero(may[:-1] & may[1:] & (found.piece[:-last] == found.piece[last:]))
         whole = _joined(part[at], word[at + last])
-        distinct, first, n = np.unique(whole, return_index=True, return_counts=True)
+        _, first, n = np.unique(whole, return_index=True, return_counts=True)
         at = at[first]
         yield pa.RecordBatch.from_arrays(
-            [_signed(distinct), _signed(part[at]), _signed(word[at + last]), pa.array(n)], ["hash", "part", "word", "n"]
+            [_signed(part[at]), _signed(word[at + last]), pa.array(n)], ["part", "word", "n"]
         )
 
 
@@ -203,11 +209,11 @@ def collocations(
     for length in range(2, longest + 1):
         shared = spark.sparkContext.broadcast(_bitmap(found))
         pairs = rows.mapInArrow(
-            lambda b, length=length, shared=shared: _extend(b, length, shared.value), "hash long, part long, word long, n long"
-        ).groupBy("hash", "part", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= support).drop("n")
+            lambda b, length=length, shared=shared: _extend(b, length, shared.value), "part long, word long, n long"
+        ).groupBy("part", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= support).drop("n")
         part = found.withColumnRenamed("hash", "part")
         named = pairs.join(part, "part").join(word, "word").where("group = own")
-        found = written(named.select("group", F.concat_ws(" ", "phrase", "next").alias("phrase"), "hash"), "frequent-phrases")
+        found = written(named.select("group", F.concat_ws(" ", "phrase", "next").alias("phrase"), F.expr(_JOINED).alias("hash")), "frequent-phrases")
         frequent.append(found)
     every = frequent[0]
     for more in frequent[1:]:
@@ -241,9 +247,11 @@ def _ranked(counts: DataFrame, counted: DataFrame, longest: int, support: int, c
     kept = best.join(around, ["group", "phrase"], "left").where(
         F.col("longer").isNull() | (hundred * F.col("longer") < part * F.col("a"))
     )
-    order = Window.partitionBy("group").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    first = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = F.desc("score"), F.desc("a"), "phrase"
+    # parts of a group are ranked first, so that only their best meet in one task
+    for by in (["group", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))], ["group"]):
+        kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= top)
     total = counted.groupBy("group").agg(F.sum("n").alias("n"))
-    return first.join(total, "group").select(
+    return kept.join(total, "group").select(
         "group", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", F.col("score").cast("long").alias("score")
     )
