@@ -21,3 +21,8 @@ def distinct_estimate(col: str | Column, lg_k: int = HLL_LG_K) -> Column:
 def distinct_sketch(col: str | Column, lg_k: int = HLL_LG_K) -> Column:
     """The binary HLL sketch itself, for storing and merging later (e.g. per day, then per week)."""
     return F.hll_sketch_agg(col, lg_k)
+
+
+def merged_estimate(sketch: str | Column) -> Column:
+    """Estimated number of distinct values in all sketches of a group, as a whole number."""
+    return F.round(F.hll_sketch_estimate(F.hll_union_agg(sketch))).cast("bigint")

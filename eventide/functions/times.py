@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Largest epoch-millisecond magnitude that still fits a microsecond timestamp.
 _MAX_MS = 9_223_372_036_854_775
 
+# The first millisecond of year 1 and the last of year 9999, in UTC.
+_CALENDAR_MS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -19,6 +22,11 @@ def from_epoch_ms(ms: Column | str) -> Column:
     return F.when(c.between(-_MAX_MS, _MAX_MS), F.timestamp_millis(c))
 
 
+def in_calendar(ms: Column | str) -> Column:
+    """Whether epoch milliseconds lie in the years 1 to 9999 (UTC)."""
+    return _col(ms).between(*_CALENDAR_MS)
+
+
 def epoch_ms(ts: Column | str) -> Column:
     """Epoch milliseconds of a timestamp, rounded down."""
     return F.floor(F.unix_micros(_col(ts)) / 1000).cast("bigint")

@@ -9,10 +9,10 @@ import re
 
 import pytest
 
-from eventide.plans import activity, orders, quality, readings, shards, socket, text
+from eventide.plans import activity, orders, quality, readings, shards, socket, text, users
 from tests.frames import data_dir
 
-MODULES = (orders, socket, text, activity, readings, shards, quality)
+MODULES = (orders, socket, text, activity, readings, shards, quality, users)
 JOBS = sorted(
     (m.__name__.rsplit(".", 1)[-1], name)
     for m in MODULES
@@ -20,7 +20,7 @@ JOBS = sorted(
     if not name.startswith("_") and callable(getattr(m, name)) and getattr(getattr(m, name), "__module__", "") == m.__name__
     and name not in {"feed", "parsed_records", "valid_records", "valid_copies", "timed_records", "tokens", "text_lines",
                      "parsed_orders", "valid_orders", "channel_lines", "appends", "readings", "lines_from_appends",
-                     "current_names", "enrich_records", "normalized_province", "merge_current", "malformed_lines"}
+                     "current_names", "enrich_records", "normalized_province", "merge_current", "malformed_lines", "weekly_users"}
 )
 
 
