@@ -14,7 +14,7 @@ from eventide.functions.fields import exact_money_sum, money_parts, money_total,
 from eventide.functions.times import from_epoch_ms
 from eventide.operators.count_windows import count_windows, threshold_alerts
 from eventide.operators.layouts import ORDER, parse_layout
-from eventide.operators.ordered import chunking, running_sum
+from eventide.operators.ordered import chunking, running_aggregate
 from eventide.operators.ranking import top_k
 from eventide.operators.windows import (
     is_late, session_sums, window_end_ms, window_start_ms, window_sum, with_watermark_replay,
@@ -130,15 +130,15 @@ def user_spend_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def user_running_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of money per user, one row per valid line in landing order."""
     chunks = _line_chunks(spark, folder)
-    df = running_sum(
+    exact, rest = money_parts("money")
+    df = running_aggregate(
         valid_orders(spark, folder),
         keys=["uid"],
         order=["line_id"],
-        value=F.col("money").cast("decimal(38,10)"),
-        out="running_total",
+        values={"exact": ("sum", exact), "rest": ("sum", rest)},
         chunk=chunks.of(F.col("line_id")),
     )
-    return df.select("line_id", "uid", "money", F.col("running_total").cast("double").alias("running_total"))
+    return df.select("line_id", "uid", "money", money_total(F.col("exact"), F.col("rest")).alias("running_total"))
 
 
 def order_count_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,13 +24,9 @@ from eventide.operators.changelog import retractions, upserts
 from eventide.operators.enrich import latest_rows
 from eventide.operators.layouts import CHANNELS, ORDER, parse_layout
 from eventide.sources.bus import RECORD_ID
-from eventide.streaming.state import (
-    count_window_stream,
-    running_total_stream,
-    session_timeout_stream,
-    threshold_alert_stream,
-)
-from eventide.streaming.tables import BatchTables, UpsertTable, added, newest
+from eventide.streaming.carried import count_windows, running_totals
+from eventide.streaming.state import session_timeout_stream
+from eventide.streaming.tables import BatchTables, Carried, ChangeTable, added, newest_totals
 
 CHECKPOINT_EVERY = "5 seconds"
 
@@ -69,6 +65,21 @@ def split_valid(df: DataFrame, tables: BatchTables, checkpoint: str, good: str,
     return _start(df.writeStream.foreachBatch(each), checkpoint, trigger)
 
 
+def _going_on(results: DataFrame, step: Callable, write: Callable[[DataFrame, int], None], state: str, checkpoint: str,
+              trigger: dict | None) -> StreamingQuery:
+    """Run ``step(batch, carried)`` on each micro-batch: write its results, then carry on its state."""
+    carried = Carried(state)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        found, left = step(batch, carried.before(batch.sparkSession, batch_id))
+        write(found, batch_id)
+        carried.write(left, batch_id)
+        batch.unpersist()
+
+    return _start(results.writeStream.foreachBatch(each), checkpoint, trigger)
+
+
 def parse_channel(lines: DataFrame, channel: str) -> DataFrame:
     """Socket lines of one channel parsed by its layout (stream or table)."""
     return parse_layout(lines.where(F.col("channel") == channel), "line", CHANNELS[channel])
@@ -84,20 +95,31 @@ def double_numbers_job(lines: DataFrame, out_root: str, checkpoint: str, trigger
     return split_valid(parsed, BatchTables(out_root), checkpoint, "doubled", "quarantine", trigger, project)
 
 
+def running_totals_job(rows: DataFrame, *, keys, seq, value: str | None, out: str, name: str, out_root: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Into the table ``name``: each row with ``out``, its key's total of ``value`` so far (rows counted if None)."""
+    tables = BatchTables(out_root)
+    order = [seq] if isinstance(seq, str) else list(seq)
+    amount = (lambda: F.lit(1).cast("bigint")) if value is None else (lambda: F.col(value))
+
+    def step(batch, carried):
+        return running_totals(batch, carried, keys=keys, seq=order, value=amount(), out=out)
+
+    return _going_on(rows, step, lambda b, i: tables.write(name, b, i), f"{out_root}/_{name}_totals", checkpoint, trigger)
+
+
 def keyed_running_sum_job(
     lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Counters channel: a running total per (key1, key2) for every valid line.
 
-    Totals live in the checkpointed state and continue across restarts.
+    Totals are carried between micro-batches and continue across restarts.
     """
     parsed = parse_channel(lines, "counters").select("line_id", "key1", "key2", "n", "valid", "reason", "line")
     tables = BatchTables(out_root)
     good = parsed.where("valid").select("line_id", "key1", "key2", "n")
-    sums = running_total_stream(good, keys=["key1", "key2"], seq="line_id", value="n", out="running_sum")
-    q1 = _start(
-        sums.writeStream.foreachBatch(lambda b, i: tables.write("running_sums", b, i)), f"{checkpoint}/sums", trigger
-    )
+    q1 = running_totals_job(good, keys=["key1", "key2"], seq="line_id", value="n", out="running_sum", name="running_sums",
+                            out_root=out_root, checkpoint=f"{checkpoint}/sums", trigger=trigger)
     q2 = _start(
         parsed.where(~F.col("valid")).writeStream.foreachBatch(lambda b, i: tables.write("quarantine", b, i)),
         f"{checkpoint}/quarantine", trigger,
@@ -107,27 +129,35 @@ def keyed_running_sum_job(
 
 def running_count_job(tokens_or_lines: DataFrame, key: str, seq: str, out_root: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Running count per ``key`` for every row, state kept in the checkpoint."""
-    counts = running_total_stream(tokens_or_lines, keys=[key], seq=seq, value=None, out="running_count")
-    tables = BatchTables(out_root)
-    return _start(counts.writeStream.foreachBatch(lambda b, i: tables.write("running_counts", b, i)), checkpoint, trigger)
+    """Running count per ``key`` for every row."""
+    return running_totals_job(tokens_or_lines, keys=[key], seq=seq, value=None, out="running_count", name="running_counts",
+                              out_root=out_root, checkpoint=checkpoint, trigger=trigger)
 
 
 def count_windows_job(df: DataFrame, *, keys, seq: str, value: str, n: int, out_root: str, checkpoint: str,
-                      trigger: dict | None = None, as_float: bool = False) -> StreamingQuery:
-    """Complete runs of ``n`` rows per key; partial runs wait in state."""
-    runs = count_window_stream(df, keys=keys, seq=seq, value=value, n=n, as_float=as_float)
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Complete runs of ``n`` rows per key; the rows of open runs are carried to the next micro-batch."""
     tables = BatchTables(out_root)
-    return _start(runs.writeStream.foreachBatch(lambda b, i: tables.write("windows", b, i)), checkpoint, trigger)
+    return _going_on(
+        df, lambda batch, carried: count_windows(batch, carried, keys=keys, seq=seq, value=value, n=n),
+        lambda b, i: tables.write("windows", b.drop("values"), i), f"{out_root}/_open_windows", checkpoint, trigger,
+    )
 
 
 def threshold_alerts_job(df: DataFrame, *, keys, seq: str, value: str, threshold, n: int, values_out: str,
-                         out_root: str, checkpoint: str, trigger: dict | None = None, as_float: bool = False) -> StreamingQuery:
-    """Alerts into their own ``alerts`` output; buffers survive restarts in state."""
-    alerts = threshold_alert_stream(df, keys=keys, seq=seq, value=value, threshold=threshold, n=n,
-                                    values_out=values_out, as_float=as_float)
+                         out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """An alert each time ``n`` values at or above ``threshold`` have built up for a key, with these values."""
     tables = BatchTables(out_root)
-    return _start(alerts.writeStream.foreachBatch(lambda b, i: tables.write("alerts", b, i)), checkpoint, trigger)
+
+    def write(runs: DataFrame, batch_id: int) -> None:
+        number = (F.col("window_no") + 1).alias("alert_no")
+        tables.write("alerts", runs.select(*keys, number, f"last_{seq}", F.col("values").alias(values_out)), batch_id)
+
+    return _going_on(
+        df.where(F.col(value) >= F.lit(threshold)),
+        lambda batch, carried: count_windows(batch, carried, keys=keys, seq=seq, value=value, n=n),
+        write, f"{out_root}/_open_alerts", checkpoint, trigger,
+    )
 
 
 def closed_windows_job(timed_lines: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -177,50 +207,61 @@ def event_time_sessions_job(timed_lines: DataFrame, out_path: str, checkpoint: s
 
 def stream_word_totals_job(tokens: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
                            view: str = "stream_words") -> StreamingQuery:
-    """Word totals as SQL over a named streaming table, kept in an upsert table.
+    """Word totals as SQL over a named streaming table; read them with :func:`word_totals`.
 
     The stream's running aggregate emits each changed word's new total per
-    micro-batch (update mode); the table keeps the latest total per word.
+    micro-batch (update mode), and readers take the newest.
     """
     spark = tokens.sparkSession
     tokens.createOrReplaceTempView(view)
     totals = spark.sql(f"SELECT word, count(*) AS counts FROM {view} GROUP BY word")
 
-    table = UpsertTable(table_path, newest("word"))
-    return _start(totals.writeStream.outputMode("update").foreachBatch(table.merge_batch), checkpoint, trigger)
+    return _start(totals.writeStream.outputMode("update").foreachBatch(word_totals(table_path).write), checkpoint, trigger)
+
+
+def word_totals(table_path: str) -> ChangeTable:
+    return ChangeTable(table_path, newest_totals("word", total="counts"))
 
 
 def word_count_upsert_job(tokens: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch's word counts (and last line) into the target table."""
-    table = UpsertTable(table_path, added("word", "counts", largest=("last_line_id",)))
+    table = word_counts(table_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         changes = batch.groupBy("word").agg(F.count(F.lit(1)).alias("counts"), F.max("line_id").alias("last_line_id"))
-        table.merge_batch(changes, batch_id)
+        table.write(changes, batch_id)
 
     return _start(tokens.writeStream.foreachBatch(each), checkpoint, trigger)
 
 
+def word_counts(table_path: str) -> ChangeTable:
+    return ChangeTable(table_path, added("word", sums=("counts",), largest=("last_line_id",)))
+
+
 def resumable_line_counts_job(lines: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Totals per whole line in an upsert table; guard lines to quarantine.
+    """Totals per whole line, see :func:`read_totals`; guard lines to quarantine.
 
     Triggers (and so checkpoints) every 5 seconds by default.
     """
     tables = BatchTables(out_root)
-    table = UpsertTable(f"{out_root}/totals", added("line", "counts"))
+    table = _line_totals(out_root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         guard = is_guard_line("line")
         tables.write("quarantine", batch.where(guard), batch_id)
-        table.merge_batch(batch.where(~guard).groupBy("line").agg(F.count(F.lit(1)).alias("counts")), batch_id)
+        table.write(batch.where(~guard).groupBy("line").agg(F.count(F.lit(1)).alias("counts")), batch_id)
         batch.unpersist()
 
     return _start(lines.writeStream.foreachBatch(each), checkpoint, trigger)
 
 
+def _line_totals(out_root: str) -> ChangeTable:
+    return ChangeTable(f"{out_root}/totals", added("line", sums=("counts",)))
+
+
 def read_totals(spark: SparkSession, out_root: str) -> DataFrame | None:
-    table = UpsertTable(f"{out_root}/totals", added("line", "counts"))
+    table = _line_totals(out_root)
     snap = table.read(spark)
     return None if snap is None else snap.withColumnRenamed("counts", "total")
 
@@ -230,22 +271,22 @@ def word_changelog_job(tokens: DataFrame, out_root: str, checkpoint: str, trigge
     """Retraction changelog of the running word count and its upsert stream.
 
     The tokens are registered as a named streaming table and read back with
-    SQL; per-token counts come from keyed state, since a SQL aggregate on a
-    stream emits one row per key and micro-batch, not one per token.
+    SQL; per-token counts are carried between micro-batches, since a SQL aggregate
+    on a stream emits one row per key and micro-batch, not one per token.
     """
     tokens.createOrReplaceTempView(view)
     named = tokens.sparkSession.sql(f"SELECT line_id, pos, word FROM {view}")
-    counts = running_total_stream(named, keys=["word"], seq=["line_id", "pos"], value=None, out="counts")
-    changes = retractions(counts.select("line_id", "pos", "word", "counts"))
     tables = BatchTables(out_root)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        tables.write("changelog", batch, batch_id)
-        tables.write("upserts", upserts(batch), batch_id)
-        batch.unpersist()
+    def write(counted: DataFrame, batch_id: int) -> None:
+        changes = retractions(counted.select("line_id", "pos", "word", "counts"))
+        tables.write("changelog", changes, batch_id)
+        tables.write("upserts", upserts(changes), batch_id)
+
+    def step(batch, carried):
+        return running_totals(batch, carried, keys=["word"], seq=["line_id", "pos"], value=F.lit(1).cast("bigint"), out="counts")
 
-    return _start(changes.writeStream.foreachBatch(each), checkpoint, trigger)
+    return _going_on(named, step, write, f"{out_root}/_totals", checkpoint, trigger)
 
 
 def feed_ingest_job(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -296,16 +337,20 @@ def highest_version(rows: DataFrame) -> DataFrame:
 
 
 def merge_dimension_stream(rows: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert activity rows into the current-name table, newest version wins."""
-    table = UpsertTable(table_path, highest_version)
-    return _start(rows.select("aid", *_NAME_RANK).writeStream.foreachBatch(table.merge_batch), checkpoint, trigger)
+    """Upsert activity rows into the table of :func:`current_dimension`, newest version wins."""
+    write = current_dimension(table_path).write
+    return _start(rows.select("aid", *_NAME_RANK).writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def current_dimension(table_path: str) -> ChangeTable:
+    return ChangeTable(table_path, highest_version)
 
 
 def live_clock_windows(word_lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-word sums over 5 s windows of the time each line reaches the job.
 
     ``current_timestamp()`` is fixed per micro-batch; windows are updated as
-    lines arrive (update mode) and kept in an upsert table.
+    lines arrive (update mode); read them with :func:`clock_windows`.
     """
     parsed = parse_channel(word_lines, "word_counts").where("valid")
     sums = (
@@ -315,8 +360,11 @@ def live_clock_windows(word_lines: DataFrame, table_path: str, checkpoint: str,
         .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
     )
 
-    table = UpsertTable(table_path, newest("word", "window_start"))
-    return _start(sums.writeStream.outputMode("update").foreachBatch(table.merge_batch), checkpoint, trigger)
+    return _start(sums.writeStream.outputMode("update").foreachBatch(clock_windows(table_path).write), checkpoint, trigger)
+
+
+def clock_windows(table_path: str) -> ChangeTable:
+    return ChangeTable(table_path, newest_totals("word", "window_start", "window_end", total="total"))
 
 
 def live_clock_sessions(word_lines: DataFrame, out_path: str, checkpoint: str, gap_ms: int = 5_000,
@@ -427,44 +475,39 @@ def late_lines_job(order_lines: DataFrame, out_root: str, checkpoint: str, windo
     """Split order lines into ``on_time`` and ``late`` tables instead of
     dropping late ones silently.
 
-    The watermark carried between micro-batches (the largest event time so
-    far) is kept as one small versioned table; inside a micro-batch each line
-    meets the largest event time of the lines before it, found with a
-    chunked running max, so no micro-batch is gathered in one task.
+    The watermark (the largest event time so far) is carried between micro-batches;
+    inside a micro-batch each line meets the largest event time of the lines before
+    it, found with a chunked running max, so no micro-batch is gathered in one task.
     """
     from eventide.functions.fields import field, split_fields, strict_long
-    from eventide.operators.ordered import chunking, max_before
-    from eventide.operators.windows import window_start_ms
+    from eventide.operators.ordered import chunking
+    from eventide.operators.windows import is_late, window_end_ms, window_start_ms, with_watermark_replay
 
     tables = BatchTables(out_root)
-    marks = UpsertTable(f"{out_root}/_watermark", newest())
     parts = split_fields(F.col("line"))
     kept = order_lines.select(
         "line_id", "line", F.size(parts).alias("__n"), strict_long(field(parts, 0)).alias("atime_ms")
     ).where((F.col("__n") >= len(ORDER)) & F.col("atime_ms").isNotNull()).drop("__n")
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        prev = marks.read_before(spark, batch_id)
-        carried = prev.first()["watermark_ms"] if prev is not None else None
-        chunks = chunking(batch, "line_id")
-        marked = max_before(batch, order=["line_id"], value=F.col("atime_ms"), out="wm", chunk=chunks.of(F.col("line_id")))
-        wm = F.greatest(F.col("wm"), F.lit(carried).cast("bigint")) if carried is not None else F.col("wm")
-        marked = marked.withColumn("watermark_ms", wm)
-        late = F.coalesce(window_start_ms(F.col("atime_ms"), window_ms) + (window_ms - 1) <= F.col("watermark_ms"), F.lit(False))
+    def step(batch, carried):
+        chunk = chunking(batch, "line_id").of(F.col("line_id"))
+        marked = with_watermark_replay(batch, event_ms="atime_ms", order=["line_id"], chunk=chunk)
+        top = batch.agg(F.max("atime_ms").alias("watermark_ms"))
+        if carried is not None:
+            before = carried.first()["watermark_ms"]
+            marked = marked.withColumn("watermark_ms", F.greatest("watermark_ms", F.lit(before).cast("bigint")))
+            top = top.union(carried).agg(F.max("watermark_ms").alias("watermark_ms"))
+        return marked, top
+
+    def write(marked: DataFrame, batch_id: int) -> None:
+        late = is_late(window_end_ms(window_start_ms(F.col("atime_ms"), window_ms), window_ms), F.col("watermark_ms"))
         tables.write("late", marked.where(late).select(
             "line_id", from_epoch_ms(F.col("atime_ms")).alias("atime"),
             from_epoch_ms(F.col("watermark_ms")).alias("watermark"),
-            (F.col("watermark_ms") - F.col("atime_ms")).alias("behind_ms")), batch_id)
+            F.try_subtract("watermark_ms", "atime_ms").alias("behind_ms")), batch_id)
         tables.write("on_time", marked.where(~late).select("line_id", "line"), batch_id)
-        top = batch.agg(F.max("atime_ms").alias("m")).first()["m"]
-        seen = [x for x in (carried, top) if x is not None]
-        mark = spark.createDataFrame([(max(seen) if seen else None,)], "watermark_ms bigint")
-        marks.merge_batch(mark, batch_id)
-        batch.unpersist()
 
-    return _start(kept.writeStream.foreachBatch(each), checkpoint, trigger)
+    return _going_on(kept, step, write, f"{out_root}/_watermark", checkpoint, trigger)
 
 
 def arrival_sessions_job(word_lines: DataFrame, out_path: str, checkpoint: str, gap_ms: int = 5_000,
@@ -480,21 +523,25 @@ def shard_word_totals_job(shard_lines: DataFrame, out_root: str, checkpoint: str
     """Totals per word over tailed ``word,n`` lines; unparsable lines to quarantine.
 
     Each byte is read once across restarts (the tail source's offsets are in
-    the checkpoint) and totals are merged per micro-batch into an upsert table.
+    the checkpoint); read the totals with :func:`shard_totals`.
     """
     from eventide.operators.layouts import WORD_COUNTS
 
     parsed = parse_layout(shard_lines, "line", WORD_COUNTS)
     tables = BatchTables(out_root)
 
-    totals = UpsertTable(f"{out_root}/totals", added("word", "total", "lines"))
+    totals = shard_totals(out_root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         tables.write("quarantine", batch.where(~F.col("valid")).select("shard", "byte_offset", "line", "reason"), batch_id)
         changes = batch.where("valid").groupBy("word").agg(
             F.sum(F.col("n").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("lines"))
-        totals.merge_batch(changes, batch_id)
+        totals.write(changes, batch_id)
         batch.unpersist()
 
     return _start(parsed.writeStream.foreachBatch(each), checkpoint, trigger)
+
+
+def shard_totals(out_root: str) -> ChangeTable:
+    return ChangeTable(f"{out_root}/totals", added("word", sums=("total", "lines")))

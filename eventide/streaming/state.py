@@ -1,128 +1,23 @@
-"""Per-key state functions for streams (``applyInPandasWithState``).
+"""Sessions that end when time passes, kept per key in the stream's state.
 
-Spark's update mode emits one row per key per micro-batch; the jobs need one
-output per input record, in arrival order. These functions keep the needed
-state per key (a running total, or the unfinished part of a count window)
-and, in each micro-batch, sort a key's new rows by the arrival column before
-applying them. The stream output equals the batch output as long as the
-arrival column rises from one micro-batch to the next.
-
-State is bounded per key: one number, or fewer than ``n`` buffered rows.
-Use the RocksDB state store provider for many keys.
+Only Spark's state timeouts can close a session of a key that sends nothing more, so this
+state lives in ``applyInPandasWithState``: one open session per key. Use the RocksDB state
+store provider for many keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 
-def _concat_sorted(batches: Iterator[pd.DataFrame], seq: str | Sequence[str]) -> pd.DataFrame:
+def _concat_sorted(batches: Iterator[pd.DataFrame], seq: str) -> pd.DataFrame:
     frames = [b for b in batches if len(b)]
-    if not frames:
-        return pd.DataFrame()
-    order = [seq] if isinstance(seq, str) else list(seq)
-    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
-
-
-def running_total_stream(
-    df: DataFrame, *, keys: Sequence[str], seq: str | Sequence[str], value: str | None, out: str, as_float: bool = False
-) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` (or count when ``value`` is
-    None) per key, one output row per input row."""
-    out_type = DoubleType() if as_float else LongType()
-    out_schema = StructType([*df.schema.fields, StructField(out, out_type)])
-    state_schema = StructType([StructField("total", out_type)])
-    dtype = "float64" if as_float else "int64"
-
-    def update(key, batches, state: GroupState):
-        pdf = _concat_sorted(batches, seq)
-        if pdf.empty:
-            return
-        start = state.get[0] if state.exists else 0
-        step = pd.Series(1, index=pdf.index) if value is None else pdf[value].fillna(0)
-        totals = step.astype(dtype).cumsum() + start
-        state.update((totals.iloc[-1].item(),))
-        yield pdf.assign(**{out: totals.astype(dtype)})
-
-    return df.groupBy(*keys).applyInPandasWithState(
-        update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def count_window_stream(
-    df: DataFrame,
-    *,
-    keys: Sequence[str],
-    seq: str,
-    value: str,
-    n: int,
-    values_out: str | None = None,
-    as_float: bool = False,
-) -> DataFrame:
-    """Complete runs of ``n`` rows per key: ``window_no``, ``first_<seq>``,
-    ``last_<seq>``, ``total`` and, if ``values_out`` is given, the run's
-    values. A partial run waits in state for the next micro-batch."""
-    key_fields = [df.schema[k] for k in keys]
-    vtype = DoubleType() if as_float else LongType()
-    fields = [
-        *key_fields,
-        StructField("window_no", LongType()),
-        StructField(f"first_{seq}", LongType()),
-        StructField(f"last_{seq}", LongType()),
-        StructField("total", vtype),
-    ]
-    if values_out:
-        fields.append(StructField(values_out, ArrayType(vtype)))
-    out_schema = StructType(fields)
-    state_schema = StructType([
-        StructField("next_window", LongType()),
-        StructField("seqs", ArrayType(LongType())),
-        StructField("values", ArrayType(vtype)),
-    ])
-    cast = float if as_float else int
-
-    def update(key, batches, state: GroupState):
-        pdf = _concat_sorted(batches, seq)
-        if pdf.empty:
-            return
-        window, seqs, values = state.get if state.exists else (0, [], [])
-        seqs = list(seqs) + [int(s) for s in pdf[seq]]
-        values = list(values) + [cast(v) for v in pdf[value]]
-        rows = []
-        full = len(seqs) // n * n
-        for i in range(0, full, n):
-            run_s, run_v = seqs[i:i + n], values[i:i + n]
-            row = [*key, window, run_s[0], run_s[-1], sum(run_v)]
-            if values_out:
-                row.append(run_v)
-            rows.append(row)
-            window += 1
-        state.update((window, seqs[full:], values[full:]))
-        if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in fields])
-
-    return df.groupBy(*keys).applyInPandasWithState(
-        update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def threshold_alert_stream(
-    df: DataFrame, *, keys: Sequence[str], seq: str, value: str, threshold, n: int, values_out: str, as_float: bool = False
-) -> DataFrame:
-    """Alerts each time ``n`` values at or above ``threshold`` have built up
-    for a key: ``alert_no`` (1, 2, ...), ``last_<seq>`` and the values."""
-    from pyspark.sql import functions as F
-
-    runs = count_window_stream(
-        df.where(F.col(value) >= F.lit(threshold)), keys=keys, seq=seq, value=value, n=n,
-        values_out=values_out, as_float=as_float,
-    )
-    return runs.select(*keys, (F.col("window_no") + 1).alias("alert_no"), f"last_{seq}", values_out)
+    return pd.concat(frames, ignore_index=True).sort_values(seq, kind="stable", ignore_index=True) if frames else pd.DataFrame()
 
 
 def session_timeout_stream(
@@ -134,8 +29,6 @@ def session_timeout_stream(
     even when no further rows arrive, as long as the query keeps triggering.
     Emits ``key``, ``session_start``, ``session_end``, ``total``, ``lines``.
     """
-    from pyspark.sql.types import TimestampType
-
     out_schema = StructType([
         df.schema[key],
         StructField("session_start", TimestampType()),
@@ -160,17 +53,20 @@ def session_timeout_stream(
         pdf = _concat_sorted(batches, seen_at)
         if pdf.empty:
             return
-        start, last, total, lines = state.get if state.exists else (pdf[seen_at].iloc[0], None, 0, 0)
-        closed = []
-        for t, v in zip(pdf[seen_at], pdf[value].fillna(0)):
-            if last is not None and pd.Timestamp(t) - pd.Timestamp(last) > gap:
-                closed.append([k[0], start, pd.Timestamp(last) + gap, total, lines])
-                start, total, lines = t, 0, 0
-            last, total, lines = t, total + int(v), lines + 1
-        state.update((start, last, total, lines))
+        start, last, total, lines = state.get if state.exists else (None, None, 0, 0)
+        rows = pd.DataFrame({"start": pdf[seen_at], "last": pdf[seen_at], "total": pdf[value].fillna(0).astype("int64"), "lines": 1})
+        if last is not None:
+            open_one = pd.DataFrame({"start": [start], "last": [last], "total": [total], "lines": [lines]})
+            rows = pd.concat([open_one.astype(rows.dtypes), rows], ignore_index=True)
+        number = (rows["start"] - rows["last"].shift() > gap).cumsum()
+        found = rows.groupby(number).agg({"start": "first", "last": "max", "total": "sum", "lines": "sum"})
+        closed, now = found.iloc[:-1], found.iloc[-1]
+        state.update((now["start"], now["last"], int(now["total"]), int(now["lines"])))
         state.setTimeoutDuration(gap_ms)
-        if closed:
-            yield pd.DataFrame(closed, columns=out_schema.names)
+        if len(closed):
+            closed = closed.assign(last=closed["last"] + gap)
+            closed.insert(0, key, k[0])
+            yield closed.set_axis(out_schema.names, axis=1)
 
     return df.groupBy(key).applyInPandasWithState(
         update, out_schema, state_schema, "append", GroupStateTimeout.ProcessingTimeTimeout

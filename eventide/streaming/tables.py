@@ -1,24 +1,19 @@
 """Tables that streaming jobs write once per micro-batch.
 
-``BatchTables`` writes each output of a micro-batch to its own folder
-``<root>/<name>/batch_id=<id>``, replacing that folder if the batch runs
-again after a failure, so a replayed batch never duplicates rows.
-
-``UpsertTable`` keeps one row per key (word counts, current names). A micro-batch
-writes only the keys it changes, so its cost does not depend on the size of the
-table; readers combine the rows of a key by the table's rule.
+Each micro-batch has a folder of its own, which is replaced if the batch runs again
+after a failure, so a replay never repeats rows. Three kinds of tables work this way:
+``BatchTables`` hold output rows, ``ChangeTable`` holds changes by key that readers
+add up, and ``Carried`` holds what the next micro-batch needs from the last one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Rule = Callable[[DataFrame], DataFrame]
-
 
 class BatchTables:
     def __init__(self, root: str):
@@ -34,110 +29,74 @@ class BatchTables:
         return spark.read.parquet(self.path(name)).drop("batch_id")
 
 
-def newest(*keys: str) -> Rule:
-    """The row of each key that was written last."""
+def added(*keys: str, sums: tuple[str, ...], largest: tuple[str, ...] = ()) -> Callable[[DataFrame], DataFrame]:
+    """One row per key from changes: the sums of some columns and the largest values of others."""
+    totals = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in largest]
+    return lambda rows: rows.groupBy(*keys).agg(*totals)
+
+
+def newest_totals(*keys: str, total: str) -> Callable[[DataFrame], DataFrame]:
+    """One row per key from totals that a run writes anew when they change; the totals of several runs add up."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        rest = [c for c in rows.columns if c not in (*keys, "v")]
-        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "v").alias("row"))
-        return best.select(*keys, "row.*")
+        newest = rows.groupBy("run", *keys).agg(F.max_by(total, "batch_id").alias(total))
+        return newest.groupBy(*keys).agg(F.sum(total).alias(total))
 
     return combine
 
 
-def added(key: str, *sums: str, largest: tuple[str, ...] = ()) -> Rule:
-    """The sums of some columns of each key, and the largest values of others."""
-    totals = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in largest]
-    return lambda rows: rows.groupBy(key).agg(*totals)
+def _run(spark: SparkSession) -> str:
+    """The id that the running stream keeps with its checkpoint; ``none`` outside a stream."""
+    return f"run={spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 'none'}"
 
 
-class UpsertTable:
-    """Changes by key in numbered folders ``<path>/v=<n>``, one for each micro-batch.
+class ChangeTable:
+    """A table with one row per key, kept as the changes of each micro-batch.
 
-    ``rule`` reduces the rows of a key to one. It sees them with ``v``, the number
-    of their folder, and must give the same result if neighbouring folders are
-    reduced first: every ``FOLD``-th folder also takes in the changes of the
-    ``FOLD - 1`` before it, every ``FOLD ** 2``-th those of the ``FOLD ** 2 - 1``
-    before it, and so on. A change is thus copied once for each power of ``FOLD``,
-    and a reader opens less than ``FOLD`` folders for each. Folders that a later
-    one has taken in stay for readers that still use them.
-
-    A folder counts once it is appended to the log ``<path>/_commits`` with the
-    stream and micro-batch that wrote it. A micro-batch that runs again after that
-    changes nothing; a stream with a new checkpoint goes on from the table as it
-    stands.
+    A micro-batch writes only the keys it changes. Readers get one row per key by
+    ``combine``. A stream with a new checkpoint writes beside the earlier ones, so its
+    changes are added to theirs. When reading takes long, write what :meth:`read`
+    returns as the first changes of a new table and go on there.
     """
 
-    FOLD = 16
-
-    def __init__(self, path: str, rule: Rule):
+    def __init__(self, path: str, combine: Callable[[DataFrame], DataFrame]):
         self.path = path.rstrip("/")
-        self.rule = rule
+        self.combine = combine
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.path}/{_run(changes.sparkSession)}/batch_id={batch_id}")
 
-    def _last(self, spark: SparkSession) -> Row | None:
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """One row per key; None before the first micro-batch."""
         try:
-            log = spark.read.schema(_COMMIT).parquet(f"{self.path}/_commits")
+            return self.combine(spark.read.parquet(self.path))
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
-        return log.orderBy(log["version"].desc()).first()
-
-    def _taken_in(self, version: int) -> int:
-        """How many folders, itself included, a folder holds the changes of."""
-        n = 1
-        while (version + 1) % (n * self.FOLD) == 0:
-            n *= self.FOLD
-        return n
-
-    def _folders(self, version: int, after: int = -1) -> Iterator[int]:
-        """The folders that hold all changes up to ``version`` and after ``after``."""
-        while version > after:
-            yield version
-            version -= self._taken_in(version)
-
-    def _rows(self, spark: SparkSession, folders: list[int]) -> DataFrame:
-        paths = [f"{self.path}/v={n}" for n in folders]
-        return spark.read.option("basePath", self.path).parquet(*paths)
-
-    def _state(self, spark: SparkSession, version: int) -> DataFrame | None:
-        folders = list(self._folders(version))
-        return self.rule(self._rows(spark, folders)) if folders else None
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """One row per key, all committed changes included."""
-        last = self._last(spark)
-        return None if last is None else self._state(spark, last["version"])
-
-    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The table as this micro-batch of the running stream finds it, also if it runs again."""
-        last = self._last(spark)
-        if last is None:
-            return None
-        return self._state(spark, last["version"] - _wrote(last, spark, batch_id))
 
-    def merge_batch(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        last = self._last(spark)
-        if last is not None and _wrote(last, spark, batch_id):
-            return
-        version = 0 if last is None else last["version"] + 1
-        rows = changes.withColumn("v", F.lit(version))
-        earlier = list(self._folders(version - 1, after=version - self._taken_in(version)))
-        if earlier:
-            rows = self._rows(spark, earlier).unionByName(rows)
-        self.rule(rows).write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        commit = spark.createDataFrame([(version, _stream(spark), batch_id)], _COMMIT)
-        commit.write.mode("append").parquet(f"{self.path}/_commits")
 
+class Carried:
+    """What a stream carries from each micro-batch to the next, such as totals and open windows.
 
-_COMMIT = "version bigint, stream string, batch_id bigint"
-
-
-def _wrote(commit: Row, spark: SparkSession, batch_id: int) -> bool:
-    return (commit["stream"], commit["batch_id"]) == (_stream(spark), batch_id)
-
+    A micro-batch that runs again finds what it found the first time. Earlier folders
+    are removed once two later micro-batches of this run have written theirs.
+    """
 
-def _stream(spark: SparkSession) -> str:
-    """The id that the running stream keeps with its checkpoint; empty outside a stream."""
-    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+        self._own: list[str] = []
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """What the last micro-batch left; None for the first one of a checkpoint."""
+        return spark.read.parquet(f"{self.path}/{_run(spark)}/batch_id={batch_id - 1}") if batch_id else None
+
+    def write(self, state: DataFrame, batch_id: int) -> None:
+        spark = state.sparkSession
+        path = f"{self.path}/{_run(spark)}/batch_id={batch_id}"
+        state.write.mode("overwrite").parquet(path)
+        if path not in self._own:
+            self._own.append(path)
+        while len(self._own) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(self._own.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)

@@ -15,7 +15,7 @@ from eventide.operators.layouts import ACTIVITY
 from eventide.sources import tail
 from eventide.sources.landing import landed_table_stream
 from eventide.streaming import jobs
-from eventide.streaming.tables import BatchTables, UpsertTable, added, newest
+from eventide.streaming.tables import BatchTables, Carried, ChangeTable, added, newest_totals
 from tests.landing import land, lines_table, run_once
 
 NOW = {"availableNow": True}
@@ -174,36 +174,26 @@ def test_word_changelog_stream(spark, scratch):
     assert BatchTables(out).read(spark, "upserts").count() == 5
 
 
-def test_upsert_is_idempotent(spark, scratch):
-    table = UpsertTable(os.path.join(scratch, "t"), added("word", "counts", largest=("last_line_id",)))
-    b0 = spark.createDataFrame([("a", 2, 1), ("b", 1, 1)], "word string, counts long, last_line_id long")
+def test_a_replayed_micro_batch_changes_nothing(spark, scratch):
+    table = ChangeTable(os.path.join(scratch, "t"), added("word", sums=("counts",), largest=("last_line_id",)))
+    assert table.read(spark) is None
+    b0 = spark.createDataFrame([("a", 2, 1), ("b", 1, 1), (None, 4, 0)], "word string, counts long, last_line_id long")
     b1 = spark.createDataFrame([("a", 1, 5)], "word string, counts long, last_line_id long")
-    table.merge_batch(b0, 0)
-    table.merge_batch(b1, 1)
-    table.merge_batch(b1, 1)
-    assert _rows(table.read(spark), "word", "counts", "last_line_id") == [("a", 3, 5), ("b", 1, 1)]
-
-
-def test_upserts_write_only_changed_keys_and_fold_into_the_same_table(spark, scratch):
-    schema = "word string, counts long"
-    sums, last = UpsertTable(f"{scratch}/sums", added("word", "counts")), UpsertTable(f"{scratch}/last", newest("word"))
-    sums.FOLD = last.FOLD = 2
-    total, latest = {}, {}
-    for batch in range(7):
-        rows = [(None if batch % 2 else "odd", batch), (f"w{batch % 3}", 10 * batch)]
-        for word, n in rows:
-            total[word], latest[word] = total.get(word, 0) + n, n
-        changes = spark.createDataFrame(rows, schema)
-        sums.merge_batch(changes, batch)
-        last.merge_batch(changes, batch)
-        if batch in (2, 3, 6):
-            assert dict(map(tuple, sums.read(spark).collect())) == total
-            assert dict(map(tuple, last.read(spark).collect())) == latest
-    # Folder 3 took in folders 0 to 2; folder 6 holds only what its micro-batch changed.
-    assert spark.read.parquet(f"{scratch}/last/v=3").count() == 5
-    assert spark.read.parquet(f"{scratch}/last/v=6").count() == 2
-    # The last micro-batch finds the table without its own changes if it runs again.
-    assert dict(map(tuple, sums.read_before(spark, 6).collect()))["w0"] == 30
+    table.write(b0, 0)
+    table.write(b1, 1)
+    table.write(b1, 1)
+    assert _rows(table.read(spark).where("word is not null"), "word", "counts", "last_line_id") == [("a", 3, 5), ("b", 1, 1)]
+    totals = ChangeTable(os.path.join(scratch, "t"), newest_totals("word", total="counts")).read(spark)
+    assert {r.word: r.counts for r in totals.collect()} == {"a": 1, "b": 1, None: 4}
+
+
+def test_carried_state_keeps_the_last_two_micro_batches(spark, scratch):
+    state = Carried(f"{scratch}/state")
+    assert state.before(spark, 0) is None
+    for batch in range(4):
+        state.write(spark.createDataFrame([(batch,)], "n int"), batch)
+    assert state.before(spark, 3).first().n == 2
+    assert sorted(p for p in os.listdir(f"{scratch}/state/run=none")) == ["batch_id=2", "batch_id=3"]
 
 
 def test_dimension_merge_stream(spark, scratch):
@@ -216,7 +206,7 @@ def test_dimension_merge_stream(spark, scratch):
                                   "updated_at": pa.array([3, 3], ts)}))
     stream = landed_table_stream(spark, landing, "aid string, name string, version int, updated_at timestamp", 1)
     run_once(jobs.merge_dimension_stream(stream, target, ck, NOW))
-    snap = UpsertTable(target, jobs.highest_version).read(spark)
+    snap = jobs.current_dimension(target).read(spark)
     assert _rows(snap, "aid", "name", "version") == [("A1", "new", 2), ("A2", None, 1)]
 
 
@@ -228,7 +218,7 @@ def test_a_new_checkpoint_goes_on_from_the_table(spark, scratch):
                                       "updated_at": pa.array([i], pa.timestamp("us", tz="UTC"))}))
         stream = landed_table_stream(spark, landing, "aid string, name string, version int, updated_at timestamp", 1)
         run_once(jobs.merge_dimension_stream(stream, target, os.path.join(scratch, f"ck{i}"), NOW))
-    assert _rows(UpsertTable(target, jobs.highest_version).read(spark), "aid", "name") == [("A0", "first"), ("A1", "second"), ("A2", "third")]
+    assert _rows(jobs.current_dimension(target).read(spark), "aid", "name") == [("A0", "first"), ("A1", "second"), ("A2", "third")]
 
 
 def test_feed_ingest_lands_each_record_once(spark, scratch):
@@ -346,7 +336,7 @@ def test_shard_word_totals_job_reads_each_byte_once(spark, scratch):
     with open(path, "a") as f:
         f.write("5\nb,x\n")
     run_once(start())
-    totals = UpsertTable(os.path.join(out, "totals"), added("word", "total", "lines")).read(spark)
+    totals = jobs.shard_totals(out).read(spark)
     assert _rows(totals, "word", "total", "lines") == [("a", 6, 2), ("b", 2, 1)]
     assert _rows(BatchTables(out).read(spark, "quarantine"), "line") == [("b,x",), ("zz",)]
 
@@ -386,7 +376,7 @@ def test_stream_word_totals_any_cut_gives_the_same_table(spark, scratch):
         from eventide.plans.text import tokens
 
         run_once(jobs.stream_word_totals_job(tokens(stream), table, ck, NOW))
-        snap = UpsertTable(table, newest("word")).read(spark)
+        snap = jobs.word_totals(table).read(spark)
         assert _rows(snap, "word", "counts") == [("", 2), ("a", 2), ("b", 2), ("c", 1)]
 
 
@@ -397,7 +387,7 @@ def test_live_clock_windows_add_up_to_the_input(spark, scratch):
     land(landing, "p1", lines_table([(4, "w,8")], "word_counts"))
     stream = landed_table_stream(spark, landing, SOCKET_SCHEMA, 1)
     run_once(jobs.live_clock_windows(stream, table, ck, NOW))
-    snap = UpsertTable(table, newest("word", "window_start")).read(spark)
+    snap = jobs.clock_windows(table).read(spark)
     totals = {r.word: r.t for r in snap.groupBy("word").agg(F.sum("total").alias("t")).collect()}
     assert totals == {"w": 11, "v": 4}
     assert all(r.window_end.timestamp() - r.window_start.timestamp() == 5 for r in snap.collect())
