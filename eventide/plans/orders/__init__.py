@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.fields import exact_money_sum, money_parts, money_total, field, split_fields, strict_long
-from eventide.functions.times import from_epoch_ms
+from eventide.functions.times import from_epoch_ms, in_calendar
 from eventide.operators.count_windows import count_windows, threshold_alerts
 from eventide.operators.layouts import ORDER, parse_layout
 from eventide.operators.ordered import chunking, running_aggregate
 from eventide.operators.ranking import top_k
+from eventide.operators.upserts import merged
 from eventide.operators.windows import (
     is_late, session_sums, window_end_ms, window_start_ms, window_sum, with_watermark_replay,
 )
+from eventide.session import new_table_path
 from eventide.sources.tables import read_table
 
 TABLE = "order_lines"
@@ -80,6 +82,49 @@ def user_spend_windows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """What each user's 10 s windows were first emitted with, and what came too late for them.
+
+    One row per user and window: ``emitted_total`` (null if nothing was on time),
+    ``late_orders``, ``late_total`` and ``corrected_total`` over all orders.
+    """
+    chunks = _line_chunks(spark, folder)
+    orders = with_watermark_replay(
+        valid_orders(spark, folder).where(in_calendar("atime_ms")), event_ms="atime_ms", order=["line_id"],
+        chunk=chunks.of(F.col("line_id")),
+    )
+    late = is_late(window_end_ms(window_start_ms(F.col("atime_ms"), 10_000), 10_000), F.col("watermark_ms"))
+    return window_sum(orders.withColumn("late", late), keys=["uid"], ts="atime", size="10 seconds", aggs=[
+        exact_money_sum(F.when(~F.col("late"), F.col("money"))).alias("emitted_total"),
+        F.count_if("late").alias("late_orders"),
+        exact_money_sum(F.when(F.col("late"), F.col("money"))).alias("late_total"),
+        exact_money_sum("money").alias("corrected_total"),
+    ])
+
+
+def corrected_windows(emitted: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The table of emitted windows (``uid, window_start, window_end, total``) with the corrections merged in."""
+    totals = corrections.select("uid", "window_start", "window_end", F.col("corrected_total").alias("total"))
+    return merged(emitted, totals, keys=["uid", "window_start"])
+
+
+def spend_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows that late orders correct, after merging the corrections into a table of all emitted windows.
+
+    The tables ``emitted``, ``corrections`` and ``corrected`` are written below the shared folder.
+    """
+    path = new_table_path(spark, "spend-windows")
+    # one pass over the orders feeds all three tables
+    late_spend(spark, folder).write.parquet(f"{path}/late-spend")
+    windows = spark.read.parquet(f"{path}/late-spend")
+    emitted = windows.where("emitted_total is not null").select("uid", "window_start", "window_end", F.col("emitted_total").alias("total"))
+    emitted.write.parquet(f"{path}/emitted")
+    windows.where("late_orders > 0").write.parquet(f"{path}/corrections")
+    corrections = spark.read.parquet(f"{path}/corrections")
+    corrected_windows(spark.read.parquet(f"{path}/emitted"), corrections).write.parquet(f"{path}/corrected")
+    return corrections
+
+
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines that arrive after their 10 s window closed, with the watermark.
 

@@ -20,7 +20,8 @@ JOBS = sorted(
     if not name.startswith("_") and callable(getattr(m, name)) and getattr(getattr(m, name), "__module__", "") == m.__name__
     and name not in {"feed", "parsed_records", "valid_records", "valid_copies", "timed_records", "tokens", "text_lines",
                      "parsed_orders", "valid_orders", "channel_lines", "appends", "readings", "lines_from_appends",
-                     "current_names", "enrich_records", "normalized_province", "merge_current", "malformed_lines", "weekly_users"}
+                     "current_names", "enrich_records", "normalized_province", "merge_current", "malformed_lines", "weekly_users",
+                     "corrected_windows"}
 )
 
 
