@@ -68,7 +68,9 @@ def reply_threads(
     originals = digests(own.withColumn("level", F.lit(0)).withColumn("at", F.lit(-1))).dropDuplicates(["id", "digest"])
     seen = originals.union(digests(quoted))
     # for each quotation, the last original with its digest before it
-    earlier = Window.partitionBy("conv", "digest").orderBy(F.asc_nulls_first("turn")).rangeBetween(Window.unboundedPreceding, -1)
+    # a null turn is a number below all others, so that no message is before itself
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(-(1 << 62)))
+    earlier = Window.partitionBy("conv", "digest").orderBy(number).rangeBetween(Window.unboundedPreceding, -1)
     source = F.last(F.when(F.col("at") < 0, F.struct("turn", "id")), ignorenulls=True).over(earlier)
     found = seen.withColumn("source", source).where("at >= 0 and source is not null")
     votes = found.groupBy("id", "level", "source").agg(F.max("whole").alias("whole"), F.count("*").alias("n"))

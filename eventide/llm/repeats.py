@@ -11,6 +11,7 @@ of ``length`` bytes show the strings they share.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -81,6 +82,11 @@ def _segments(data: np.ndarray, whole: np.ndarray, length: int) -> tuple[np.ndar
     return anchors[place[new]].view(np.int64), hashes.of(first, end).view(np.int64), first, end - first
 
 
+def _version(text: bytes) -> int:
+    """Added to every place in a text, so that different texts with one key keep their places apart."""
+    return zlib.crc32(text) >> 1 << 32
+
+
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Segments of all documents; long ones in parts that overlap by less than a string."""
 
@@ -99,8 +105,9 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py()
+            own = _version(text) if len(text) >= length else 0
             for at in range(0, len(text) - length + 1, HELD - length + 1):
-                parts.append((doc, at, text[at : at + HELD]))
+                parts.append((doc, own + at, text[at : at + HELD]))
                 held += len(parts[-1][2])
                 if held >= HELD:
                     yield joined(parts)
@@ -207,13 +214,19 @@ def _compared(batches: Iterator[pa.RecordBatch], length: int, shard: int) -> Ite
         yield found(ready + group)
 
 
+def _own(text: bytes, spans: list[dict]) -> list[dict]:
+    """The spans of this text, of all that belong to its key, with places from 0."""
+    version = _version(text) if spans else 0
+    return [s | {"start": s["start"] - version} for s in spans if s["start"] >> 32 == version >> 32]
+
+
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     expand = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         out = []
         for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
             text, runs = expand(text.as_py()), []
-            for s in sorted((x["start"], x["start"] + x["size"]) for x in spans.as_py() or []):
+            for s in sorted((x["start"], x["start"] + x["size"]) for x in _own(text, spans.as_py() or [])):
                 if runs and s[0] <= runs[-1][1]:
                     runs[-1][1] = max(runs[-1][1], s[1])
                 else:
@@ -240,7 +253,8 @@ def earlier_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     ``removed`` are the runs of bytes covered by strings of ``length`` bytes
     that also start earlier: in a row with a smaller key, or before in the same
-    text. The digest is that of the other bytes. Strings never cross documents.
+    text. Different texts with one key follow each other by checksum. The digest is
+    that of the other bytes. Strings never cross documents.
 
     Keys are integers; a row without one is returned whole and not compared.
     Rows that repeat a key and text are one document and are returned alike.
@@ -262,7 +276,10 @@ def earlier_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         for batch in batches:
             for doc, text, segments in zip(*batch.columns):
                 whole, doc = expand(text.as_py()), doc.as_py()
-                own = [(s["anchor"], doc, s["start"], whole[s["start"] : s["start"] + s["size"]]) for s in segments.as_py()]
+                version = _version(whole)
+                own = [(s["anchor"], doc, version + s["start"], whole[s["start"] : s["start"] + s["size"]]) for s in _own(whole, segments.as_py())]
+                if not own:
+                    continue
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*own)], ["anchor", "doc", "start", "text"])
 
     texts = packed.join(wanted, "doc").select("doc", "text", "all").mapInArrow(taken, "anchor long, doc long, start long, text binary")

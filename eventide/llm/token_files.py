@@ -37,7 +37,7 @@ def _packed(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[p
 def _tokenised(batches: Iterator[pa.RecordBatch], rules: str, end: int, block: int) -> Iterator[pa.RecordBatch]:
     """Runs of documents with their ids; ``before`` counts the part's ids that come first."""
     tokens, expand = encoder(rules), zstandard.ZstdDecompressor().decompress
-    part, before, keys, sizes, held = None, 0, [], [], []
+    part, before, keys, sizes, held, n_held = None, 0, [], [], [], 0
 
     def run() -> pa.RecordBatch:
         ids = np.concatenate(held)
@@ -57,12 +57,13 @@ def _tokenised(batches: Iterator[pa.RecordBatch], rules: str, end: int, block: i
                 first = np.cumsum(n) - n
                 for i, key in enumerate(some.column(1)[a:b].to_pylist()):
                     own = some.column(0)[a + i].as_py()
-                    if held and (own != part or sum(sizes) + n[i] > block):
+                    if held and (own != part or n_held + n[i] > block):
                         yield run()
-                        before, keys, sizes, held = before + sum(sizes) if own == part else 0, [], [], []
+                        before, keys, sizes, held, n_held = before + n_held if own == part else 0, [], [], [], 0
                     part = own
                     keys.append(key)
                     sizes.append(int(n[i]))
+                    n_held += int(n[i])
                     held.append(ids[first[i] : first[i] + n[i]])
     if held:
         yield run()

@@ -31,6 +31,19 @@ def test_stages(spark, scratch):
     assert all(r.decoded_sha256 == whole[r.doc_id] for r in out.collect())
 
 
+def test_rows_that_share_an_id_or_have_none(spark, scratch):
+    clean = "A clean text about the sea and the ships that sail on it, unlike any other text in this small corpus. " * 3
+    other = "Bread is baked early in the morning, long before the first people of the town get up and want some. " * 3
+    quiz = "which planet is the largest of all and how many moons does it have today"
+    rows = [(1, clean), (1, other), (0, other.replace(" ", "  ")), (1, clean), (None, quiz), (None, "A short text that stays."), (2, quiz)]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    spark.createDataFrame([(1, quiz)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+    assert sorted(map(str, docs.select("doc_id", "text").collect())) == sorted(
+        str(spark.createDataFrame([r], "doc_id long, text string").first()) for r in (rows[0], rows[2], rows[5]))
+
+
 def test_empty_corpus(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from eventide.llm.quotations import reply_threads
 
 
@@ -51,3 +53,22 @@ def test_deeper_quotations_stand_in_for_a_missing_message(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert reply_threads(none).count() == 0
+
+
+def test_random_conversations_end_and_equal_brute_force(spark):
+    """Made-up messages of one own line each, which quote lines said earlier, later, by themselves or never."""
+    draw = random.Random(6)
+    rows = {(draw.choice([1, 2, None]), draw.choice([None, *range(8)]), f"w{draw.randrange(6)}", draw.choice([None, *range(7)])) for _ in range(150)}
+    rows |= {(3, None, "w0", 0), (3, None, "w1", 0), (3, 0, "w2", 1)}
+    data = [(c, t, f"{'' if q is None else f'> w{q}' + chr(10)}{w}") for c, t, w, q in rows]
+    got = reply_threads(spark.createDataFrame([(c, t, "user", x) for c, t, x in data], "conv_id long, turn long, role string, text string")).collect()
+    low = lambda turn: -1 if turn is None else turn
+    said = {(c, low(t), w) for c, t, w, _ in rows if c is not None}
+    want = []
+    for conv, turn, own, quoted in rows:
+        before = [t for c, t, w in said if c == conv and w == f"w{quoted}" and t < low(turn)]
+        if conv is None:
+            before = [low(t) for c, t, w, _ in rows if c is None and w == f"w{quoted}" and low(t) < low(turn)]
+        parent = max(before, default=None)
+        want.append((str(conv), low(turn), own, parent is not None, str(None if parent in (None, -1) else parent)))
+    assert sorted((str(r.conv_id), low(r.turn), r.text, r.depth > 0, str(r.reply_to)) for r in got) == sorted(want)

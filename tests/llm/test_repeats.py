@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -77,3 +78,17 @@ def test_repeats(texts, monkeypatch, shard):
     for i, want in enumerate(by_hand(rows, 100)):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, got[i].kept_sha256) == want, i
     assert repeats.earlier_repeats(texts([])).count() == 0
+
+
+def test_texts_that_share_a_key(spark):
+    draw = random.Random(8)
+    said = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    common = said(80)
+    texts = [(5, said(40) + common), (5, said(200)), (5, common + said(30)), (7, said(10) + common), (5, said(200)), (2, None)]
+    texts.append(texts[1])
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.earlier_repeats(docs, length=50).collect())
+    # different texts with one key follow each other by checksum, and a repeated row counts once
+    order = sorted(set(texts), key=lambda r: (r[0], zlib.crc32((r[1] or "").encode()) >> 1))
+    want = {row: (row[0], *found) for row, found in zip(order, by_hand([t for _, t in order], 50))}
+    assert got == sorted(want[row] for row in texts)

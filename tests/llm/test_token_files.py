@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import time
 import zlib
 
 import numpy as np
@@ -60,3 +61,12 @@ def test_files_hold_every_id_in_key_order(spark, texts, scratch, block):
 def test_empty_table(spark, texts, scratch):
     token_files.write_token_files(texts([]), f"{scratch}/ids", TOKENIZER, end=2)
     assert token_files.read_token_files(spark, f"{scratch}/ids").count() == 0
+
+
+def test_many_empty_texts_are_quick(spark, scratch):
+    docs = spark.range(200_000).selectExpr("id as doc_id", "'' as text").coalesce(1)
+    began = time.monotonic()
+    token_files.write_token_files(docs, f"{scratch}/ids", TOKENIZER, end=2)
+    assert time.monotonic() - began < 60
+    got = token_files.read_token_files(spark, f"{scratch}/ids").selectExpr("count(*)", "sum(n_tokens)", "count_if(start = key)").first()
+    assert tuple(got) == (200_000, 200_000, 200_000)
