@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the stage before it kept, drops some of
 them, and returns the rest with all their columns; the last one returns the
-ids and a digest of what they decode to. Documents without a `doc_id` can't be
-told apart and stay in every stage.
+ids and a digest of what they decode to. Each row is judged for itself, also
+where several share a `doc_id` or have none.
 """
 
 from __future__ import annotations
@@ -17,32 +17,48 @@ from eventide.llm import contamination, exact, jobs, language, sampling, simhash
 from eventide.llm.storage import written
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Dropped ids get a name of their own, whatever columns the documents have."""
-    gone = dropped.select(dropped["doc_id"].alias("_dropped"))
-    return docs.join(gone, docs["doc_id"] == gone["_dropped"], "left_anti")
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own for each row, in the order of `doc_id`, those without one last.
+
+    They are written, so that a row keeps its key if an executor is lost.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("last"), docs["doc_id"].alias("id"), F.monotonically_increasing_id().alias("row"))
+    return written(docs.withColumn(ROW, key), "numbered")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    gone = dropped.select(dropped[ROW]["row"].alias("_dropped"))
+    return rows.join(gone, rows[ROW]["row"] == gone["_dropped"], "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts unlike every language in the corpus."""
-    found = language.identify(docs, docs)
-    return _without(docs, found.where(f"lang_pred = '{language.UNDETERMINED}' or score = 0"))
+    rows = _numbered(docs)
+    found = language.identify(rows, rows, key=ROW)
+    return _without(rows, found.where(f"lang_pred = '{language.UNDETERMINED}' or score = 0"))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the one with the smallest id."""
-    return _without(docs, exact.exact_duplicates(docs).where("not kept"))
+    rows = _numbered(docs)
+    return _without(rows, exact.exact_duplicates(rows, key=ROW).where("not kept"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by fingerprints within 2 bits over 3-word shingles, keep the one with the smallest id."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=3, max_bits=2).where("doc_id != component_id"))
+    rows = _numbered(docs)
+    classes = simhash.near_duplicates(rows, key=ROW, shingle=3, max_bits=2)
+    return _without(rows, classes.where(F.col(ROW) != F.col("component_id")))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts of which benchmark passages make up a twentieth or more."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, contamination.benchmark_overlap(docs, benchmark).where(jobs.is_contaminated()))
+    rows = _numbered(docs)
+    return _without(rows, contamination.benchmark_overlap(rows, benchmark, key=ROW).where(jobs.is_contaminated()))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
