@@ -22,6 +22,8 @@ from eventide.llm.storage import written
 
 #: Ids in a block, unless one document has more.
 BLOCK = 1 << 20
+#: Bytes of compressed text that are read at a time.
+PACKED = 2 << 20
 
 
 def _packed(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -47,8 +49,8 @@ def _tokenised(batches: Iterator[pa.RecordBatch], rules: str, end: int, block: i
     for batch in batches:
         schema = pa.schema([("part", pa.int64()), ("before", pa.int64()), ("keys", pa.list_(batch.schema.field(1).type)),
                             ("sizes", pa.list_(pa.int64())), ("ids", pa.binary())])
-        for at in range(0, len(batch), 500):
-            some = batch.slice(at, 500)
+        for low, high in slices(batch.column(2), PACKED):
+            some = batch[low:high]
             texts = pa.array([expand(t.as_py()).decode() for t in some.column(2)], pa.string())
             for a, b in slices(texts):
                 ids, n = tokens.encode(texts[a:b])
