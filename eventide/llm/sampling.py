@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from eventide.llm.pieces import slices
+from eventide.llm.pieces import cut_before, slices
+from eventide.llm.tries import Trie
 
 #: Characters that are encoded at a time.
 HELD = 2 << 20
@@ -55,27 +56,20 @@ class Vocabulary:
             # merge ranks of a BPE model: weights fall with the rank, as word frequencies do
             score = -np.log(score.max() - score + 2)
         self.lowest = float(score.min(initial=0)) - 10
-        nodes, edges = {"": 0}, {}
-        for i in plain:
-            piece = p.id_to_piece(i).replace(_SPACE, " ")
-            for n in range(len(piece)):
-                node = nodes.setdefault(piece[: n + 1], len(nodes))
-                edges[nodes[piece[:n]] << 21 | ord(piece[n])] = node
-        self.steps = np.array(sorted(edges), np.int64)
-        self.into = np.array([edges[s] for s in self.steps.tolist()], np.int64)
-        self.piece = np.full(len(nodes), -1)
-        self.weight = np.zeros(len(nodes))
-        for i, s in zip(plain, score):
-            node = nodes[p.id_to_piece(i).replace(_SPACE, " ")]
-            self.piece[node], self.weight[node] = i, s
-        self.first = np.full(0x110000, -1)
-        roots = self.steps < 1 << 21
-        self.first[self.steps[roots]] = self.into[roots]
-
-    def child(self, node: np.ndarray, char: np.ndarray) -> np.ndarray:
-        step = node << 21 | char
-        at = np.searchsorted(self.steps, step).clip(max=len(self.steps) - 1)
-        return np.where(self.steps[at] == step, self.into[at], -1)
+        pieces = [p.id_to_piece(i).replace(_SPACE, " ") for i in plain]
+        size = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        letters, letter = np.unique(np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32), return_inverse=True)
+        #: The number of each character that occurs in pieces, by which the trie steps; -1 for others.
+        self.letter = np.full(0x110000, -1, np.int32)
+        self.letter[letters] = np.arange(len(letters))
+        sequences = np.full((len(pieces), 1 + size.max(initial=1)), -1, np.int64)
+        sequences[:, 0] = 0
+        row = np.repeat(np.arange(len(pieces)), size)
+        sequences[row, 1 + np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)] = letter
+        self.trie = Trie(sequences, 1, max(1, len(letters)))
+        self.piece = np.full(len(self.trie), -1)
+        self.weight = np.zeros(len(self.trie))
+        self.piece[self.trie.accepting], self.weight[self.trie.accepting] = plain, score
 
     def decode(self, ids: list[int]) -> bytes:
         """The text; encoding puts one space before it, which goes again."""
@@ -87,6 +81,11 @@ def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
+def _order(numbers: np.ndarray) -> np.ndarray:
+    """A stable order of numbers below 2^31, each sorted together with its place."""
+    return np.sort(numbers << 32 | np.arange(len(numbers))) & 0xFFFFFFFF
+
+
 class Lattices:
     """The lattices of some words. Node ``first[w] + i`` stands before character i of word w."""
 
@@ -99,7 +98,8 @@ class Lattices:
         node = np.arange(len(chars)) + word
         left = self.last[word] - node  # characters up to the word's end
         start, end, piece, weight = [], [], [], []
-        at, state, step = np.arange(len(chars)), v.first[chars], 1
+        letter = v.letter[chars]
+        at, state, step = np.arange(len(chars)), v.trie.step(np.zeros(len(chars), np.int64), letter), 1
         while len(at):
             alive = state >= 0
             if step == 1:
@@ -118,15 +118,15 @@ class Lattices:
             weight.append(v.weight[state[full]])
             more = left[at] > step
             at, state = at[more], state[more]
-            state = v.child(state, chars[at + step])
+            state = v.trie.step(state, letter[at + step])
             step += 1
         start, end, piece, weight = map(np.concatenate, (start, end, piece, weight))
-        order = np.argsort(end, kind="stable")
+        order = _order(end)
         self.start, end, self.piece, weight = start[order], end[order], piece[order], weight[order]
         # forward: all words at once, one character at a time
         ways = np.zeros(len(chars) + len(words))
         offset = end - np.repeat(self.first, size + 1)[end]
-        order = np.argsort(offset, kind="stable")
+        order = _order(offset)
         bounds = np.searchsorted(offset[order], np.arange(1, int(size.max(initial=0)) + 2))
         for a, b in zip(bounds[:-1], bounds[1:]):
             own = order[a:b]
@@ -139,6 +139,9 @@ class Lattices:
         before = np.repeat((total - share)[new], np.diff(np.r_[new, len(end)]))
         self.upto = end + np.minimum(total - before, 1)
         self.upto[np.r_[new[1:], len(end)][: len(new)] - 1] = end[new] + 1
+        #: The first edge into each node; the others follow.
+        self.into = np.zeros(len(ways), np.int64)
+        self.into[end[new]] = new
 
     def draw(self, word: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of each occurrence of a word, joined in text order, and how many each has."""
@@ -148,7 +151,11 @@ class Lattices:
         node, who = node[going], who[going]
         while len(who):
             u = _mixed(seed[who] + np.uint64(step * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-            edge = np.searchsorted(self.upto, node + u, "right")
+            drawn, edge = node + u, self.into[node]
+            low = np.flatnonzero(self.upto[edge] <= drawn)
+            while len(low):
+                edge[low] += 1
+                low = low[self.upto[edge[low]] <= drawn[low]]
             edges.append(edge)
             owners.append(who)
             n[who] += 1
@@ -161,19 +168,19 @@ class Lattices:
         return out, n
 
 
+def _starts_word(data: np.ndarray) -> np.ndarray:
+    """Spaces that follow something else."""
+    space = data == ord(" ")
+    space[1:] &= ~space[:-1]
+    return space
+
+
 def _words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words with the spaces before them, the words of all texts, and each text's first."""
     spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-    whole = pc.match_substring(spaced, "\x00")
-    cut = pc.replace_substring_regex(pc.if_else(whole, "", spaced), r"([^ ]) ", "\\1\x00 ")
-    lists = pc.split_pattern(cut, "\x00")
-    found = lists.flatten().dictionary_encode()
-    first = np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy().astype(np.int64))]
-    words, which = found.dictionary.to_pylist(), found.indices.to_numpy().astype(np.int64)
-    for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
-        which[first[i]] = len(words)
-        words.append(spaced[i].as_py())
-    return words, which, first
+    pieces, first = cut_before(spaced, _starts_word)
+    found = pieces.dictionary_encode()
+    return found.dictionary.to_pylist(), found.indices.to_numpy().astype(np.int64), first
 
 
 def encode_batch(v: Vocabulary, texts: pa.Array, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
