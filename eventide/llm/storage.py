@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new path below ``spark.checkpoint.dir``; a temporary one where that is unset."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="eventide-")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+from eventide.session import new_table_path as shared_folder
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

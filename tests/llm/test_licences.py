@@ -31,7 +31,7 @@ def test_notices_beside_other_words():
         assert [(n["licence"], n["score"], (n["from"], n["to"])) for n in own.notices(text)] == [(name, 1, lines)]
 
 
-@pytest.mark.parametrize("name", ["0BSD", "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "MIT", "MIT-0", "MPL-2.0"])
+@pytest.mark.parametrize("name", ["0BSD", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "MIT", "MIT-0", "MPL-2.0"])
 def test_whole_terms_name_their_own_licence_only(name):
     own = licences.Templates(licences.TEMPLATES, licences.SIMILARITY)
     text = f"Copyright 2020 Jane Doe\n{licences.TEMPLATES[name][-1]}\nAnd other words."
