@@ -10,7 +10,8 @@ bound where the window could lie, and the words there are then compared.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from eventide.llm.storage import written
 
 WINDOW = 13
 SHINGLE = 5
-#: Text of items that are joined at a time; larger benchmarks take several passes.
-BLOCK_BYTES = 32 << 20
+#: Text of items that are joined at a time; larger benchmarks take several passes. Indexing it takes about 45 times as much memory.
+BLOCK_BYTES = 8 << 20
 #: Words of documents that are held at a time.
 HELD_BYTES = 2 << 20
 
@@ -45,42 +46,71 @@ def _shingle_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _run_numbers(ids: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A number for each run of words, the same for equal runs only."""
+    out = np.zeros(len(start), np.int64)
+    # rank tells apart the runs of ``span`` words from each place; two of them cover up to twice as many
+    rank, span, used = ids.astype(np.int64), 1, 0
+    for size in range(1, int(length.max(initial=0)) + 1):
+        if size == 2 * span:
+            rank = np.unique(rank[:-span] * (rank.max() + 1) + rank[span:], return_inverse=True)[1]
+            span = size
+        at = np.flatnonzero(length == size)
+        if len(at):
+            both = rank[start[at]] * (rank.max() + 1) + rank[start[at] + size - span]
+            known, number = np.unique(both, return_inverse=True)
+            out[at] = used + number
+            used += len(known)
+    return out
+
+
 class Windows:
-    """The windows of a block of items and their shingles."""
+    """The distinct windows of a block of items, as places in the joined words of the items."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int, shingle: int):
+    def __init__(self, items: list[str], texts: Iterable[bytes], window: int, shingle: int):
         self.vocabulary: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
-            ids = tuple(self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text))
-            for i in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners.setdefault(ids[i : i + window], set()).add(item)
-        self.items = [sorted(x) for x in owners.values()]
-        self.lengths = np.array([len(w) for w in owners], np.int64)
-        self.words = np.zeros((len(owners), window), np.uint64)
-        for i, w in enumerate(owners):
-            self.words[i, : len(w)] = w
-        #: Per shingle length, the hash of each shingle of each window: a row per window.
-        self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        ids, sizes = array("I"), array("q")
+        for text in texts:
+            before = len(ids)
+            ids.extend(self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text))
+            sizes.append(len(ids) - before)
+        self.items, self.ids, size = items, np.array(ids, np.uint32), np.array(sizes, np.int64)
+
+        n = np.where(size > 0, np.maximum(1, size - window + 1), 0)
+        owner = np.repeat(np.arange(len(size)), n)
+        start = np.arange(n.sum()) + np.repeat(np.cumsum(size) - size - np.cumsum(n) + n, n)
+        length = np.minimum(size, window)[owner]
+        _, first, number = np.unique(_run_numbers(self.ids, start, length), return_index=True, return_inverse=True)
+        self.starts, self.lengths = start[first], length[first]
+        #: Items of window i: ``owners[owned[i]:owned[i + 1]]``.
+        of, self.owners = np.divmod(np.unique(number * max(1, len(size)) + owner), max(1, len(size)))
+        self.owned = np.searchsorted(of, np.arange(len(first) + 1))
+
         sizes = np.minimum(self.lengths, shingle)
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            hashes = np.stack([_shingle_hashes(w, int(size)) for w in self.words[rows]])
-            beyond = np.arange(hashes.shape[1]) > (self.lengths[rows] - size)[:, None]
-            self.by_size[int(size)] = rows, np.ma.masked_array(hashes, beyond)
+        #: Per shingle length, its windows and the sorted hashes of their shingles.
+        self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(sizes).tolist():
+            rows, hashes = np.flatnonzero(sizes == size), _shingle_hashes(self.ids, size)
+            inside = np.zeros(len(hashes), bool)
+            for place in range(int(self.lengths[rows].max()) - size + 1):
+                inside[self.starts[rows[self.lengths[rows] - size >= place]] + place] = True
+            self.by_size[size] = rows, np.unique(hashes[inside])
 
-    def shingles(self) -> dict[int, np.ndarray]:
-        return {size: np.unique(h.compressed()) for size, (_, h) in self.by_size.items()}
+    def items_of(self, window: int) -> list[str]:
+        return [self.items[i] for i in self.owners[self.owned[window] : self.owned[window + 1]]]
 
-    def prefixes(self, counts: dict[tuple[int, int], int]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def prefixes(self, counts: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per shingle length: the rarest shingle of each window, sorted, with window and place."""
         out = {}
-        for size, (rows, hashes) in self.by_size.items():
-            known = np.unique(hashes.compressed())
-            n = np.array([counts.get((size, i), 0) for i in range(len(known))], np.int64)
-            rarity = np.where(hashes.mask, np.iinfo(np.int64).max, n[np.searchsorted(known, hashes.data).clip(max=len(known) - 1)])
-            place = rarity.argmin(axis=1)
-            prefix = hashes.data[np.arange(len(rows)), place]
+        for size, (rows, known) in self.by_size.items():
+            hashes, start, last = _shingle_hashes(self.ids, size), self.starts[rows], self.lengths[rows] - size
+            n = counts[size][np.searchsorted(known, hashes).clip(max=len(known) - 1)]
+            place, fewest = np.zeros(len(rows), np.int64), n[start]
+            for i in range(1, int(last.max()) + 1):
+                here = n[start + np.minimum(i, last)]
+                rarer = here < fewest
+                place[rarer], fewest[rarer] = i, here[rarer]
+            prefix = hashes[start + place]
             order = np.argsort(prefix, kind="stable")
             out[size] = prefix[order], rows[order], place[order]
         return out
@@ -107,7 +137,7 @@ def _held(batch: pa.RecordBatch, vocabulary: dict[bytes, int]) -> Iterator[tuple
 
 
 def _count(batches: Iterator[pa.RecordBatch], windows) -> Iterator[pa.RecordBatch]:
-    shingles = windows.value.shingles()
+    shingles = {size: known for size, (_, known) in windows.value.by_size.items()}
     totals = {size: np.zeros(len(known), np.int64) for size, known in shingles.items()}
     for batch in batches:
         for _, ids, _ in _held(batch, windows.value.vocabulary):
@@ -140,8 +170,9 @@ def _occurrences(ids: np.ndarray, doc: np.ndarray, windows: Windows, prefixes: d
         start, w, end = start[fits], w[fits], end[fits]
         fits = doc[start] == doc[end - 1]
         start, w = start[fits], w[fits]
-        for i in range(windows.words.shape[1]):
-            same = (windows.lengths[w] <= i) | (ids[np.minimum(start + i, len(ids) - 1)] == windows.words[w, i])
+        for i in range(int(windows.lengths.max())):
+            inside = np.minimum(i, windows.lengths[w] - 1)
+            same = ids[start + inside] == windows.ids[windows.starts[w] + inside]
             start, w = start[same], w[same]
         starts.append(start)
         found.append(w)
@@ -165,7 +196,7 @@ def _scan(batches: Iterator[pa.RecordBatch], windows, prefixes) -> Iterator[pa.R
                     own_spans[d][-1]["to"] = max(b, own_spans[d][-1]["to"])
                 else:
                     own_spans[d].append({"from": a, "to": b})
-                own_items[d].update(index.items[w])
+                own_items[d].update(index.items_of(w))
             n_words += lengths.tolist()
             spans += own_spans
             items += [sorted(x) for x in own_items]
@@ -211,13 +242,18 @@ def benchmark_overlap(
     context, id_type = docs.sparkSession.sparkContext, dict(rows.dtypes)["id"]
     found = []
     for block in range(n_blocks):
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()
-        windows = context.broadcast(Windows([(r.item, bytes(r.text)) for r in own], window, shingle))
-        counts = (
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).toArrow()
+        bodies = (body.as_py() for body in own.column("text"))
+        windows = context.broadcast(Windows(own.column("item").to_pylist(), bodies, window, shingle))
+        found_shingles = (
             rows.mapInArrow(lambda batches, w=windows: _count(batches, w), "size long, shingle long, n long")
-            .groupBy("size", "shingle").agg(F.sum("n").alias("n")).collect()
+            .groupBy("size", "shingle").agg(F.sum("n").alias("n")).toArrow()
         )
-        prefixes = context.broadcast(windows.value.prefixes({(r["size"], r["shingle"]): r["n"] for r in counts}))
+        size, at, n = (c.to_numpy() for c in found_shingles.columns)
+        counts = {s: np.zeros(len(known), np.int64) for s, (_, known) in windows.value.by_size.items()}
+        for s, total in counts.items():
+            total[at[size == s]] = n[size == s]
+        prefixes = context.broadcast(windows.value.prefixes(counts))
         found.append(rows.mapInArrow(
             lambda batches, w=windows, p=prefixes: _scan(batches, w, p),
             f"id {id_type}, n_words long, spans array<struct<from:long,to:long>>, items array<string>",
