@@ -271,28 +271,6 @@ def approx_distinct_users_per_activity(spark: SparkSession, folder: str) -> Data
     return recs.groupBy("aid", "day").agg(distinct_estimate("uid").alias("users_estimate"))
 
 
-def activity_dimension_from_database(
-    spark: SparkSession, folder: str, dimension: Callable[[], DataFrame] | None = None
-) -> DataFrame:
-    """Enrichment whose dimension comes from a database table.
-
-    ``dimension`` is called for each run (each micro-batch on a stream), so
-    changes in the database are seen; the default reads the table export in
-    ``folder``.
-    """
-    return activity_enrichment(spark, folder, dimension)
-
-
-def live_dimension_enrichment_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Records named from the dimension as it stood when each was processed.
-
-    On a table that is the dimension's current state; the streaming job
-    (:func:`eventide.streaming.jobs.enrich_stream`) re-reads the dimension
-    for every micro-batch.
-    """
-    return activity_enrichment(spark, folder)
-
-
 def activity_dimension_latest(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per activity id: highest version, then latest update,
     then greatest name (null lowest)."""

@@ -218,29 +218,3 @@ def socket_channel_quality(spark: SparkSession, folder: str) -> DataFrame:
         aggs=[F.count(F.lit(1)).alias("lines"), F.count(F.when(~F.col("valid"), 1)).alias("malformed")],
     )
     return out.select("channel", F.col("window_start").alias("hour_start"), "lines", "malformed")
-
-
-def live_clock_tumbling_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum of n per word over 5 s windows of the clock when the job sees a line.
-
-    On a table the whole input is seen at one instant; on a stream
-    (:func:`eventide.streaming.jobs.live_clock_windows`) each micro-batch is
-    stamped with its own time.
-    """
-    lines = channel_lines(spark, folder, "word_counts").withColumn("seen_at", F.current_timestamp())
-    return window_sum(lines, keys=["word"], ts="seen_at", size="5 seconds", aggs=[_total()])
-
-
-def live_clock_session_timeout(spark: SparkSession, folder: str) -> DataFrame:
-    """Sum of n per word over sessions of the clock when the job sees a line.
-
-    On a table every line is seen at one instant, so each word is one session
-    ending 5 s later; the streaming form closes sessions with timers.
-    """
-    lines = channel_lines(spark, folder, "word_counts").withColumn("seen_at", F.current_timestamp())
-    return lines.groupBy("word").agg(
-        F.min("seen_at").alias("session_start"),
-        (F.max("seen_at") + F.expr("INTERVAL 5 SECONDS")).alias("session_end"),
-        _total(),
-        F.count(F.lit(1)).alias("lines"),
-    )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eventide.sources.tables import table_path
+
 
 def landed_table_stream(
     spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None
@@ -22,6 +24,13 @@ def landed_table_stream(
     return reader.parquet(path)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The files of the table ``name`` in ``folder`` as a stream."""
+    source = table_path(folder, name)
+    # as a pattern, the path may also be a single file
+    return landed_table_stream(spark, f"{source}*", spark.read.parquet(source).schema)
+
+
 def landed_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of text lines (column ``value``) of files landed in ``path``."""
     reader = spark.readStream

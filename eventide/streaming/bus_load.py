@@ -23,8 +23,8 @@ from eventide.operators.layouts import ACTIVITY, parse_layout
 from eventide.plans.activity import DIMENSION, FEED, current_names
 from eventide.session import new_table_path
 from eventide.sources.bus import RECORD_ID, read_bus
-from eventide.sources.landing import landed_table_stream
-from eventide.sources.tables import read_table, table_path
+from eventide.sources.landing import table_stream
+from eventide.sources.tables import read_table
 from eventide.streaming.tables import BatchTables
 
 FIELDS = [name for name, _ in ACTIVITY]
@@ -70,9 +70,7 @@ def accounts(spark: SparkSession, out: str) -> DataFrame:
 def activity_bus_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all landed records of the topic as a stream into new tables and account for every one."""
     out = new_table_path(spark, "activity-load")
-    source = table_path(folder, FEED)
-    # as a pattern, the path may also be a single file
-    records = landed_table_stream(spark, f"{source}*", spark.read.parquet(source).schema)
+    records = table_stream(spark, folder, FEED)
     dimension = lambda: read_table(spark, folder, DIMENSION)
     load_records(records, dimension, out, f"{out}/_checkpoint", {"availableNow": True}).awaitTermination()
     return accounts(spark, out)
