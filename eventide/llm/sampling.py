@@ -9,6 +9,8 @@ occurrence draws from it. The draws depend on the row's key and the seed only.
 
 from __future__ import annotations
 
+import math
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +26,10 @@ from eventide.llm.tries import Trie
 
 #: Characters that are encoded at a time.
 HELD = 2 << 20
+#: With fewer words (or edges) than this in a step, plain Python is faster than numpy; long texts without spaces end so.
+FEW = 32
 _SPACE = "▁"
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -128,11 +133,21 @@ class Lattices:
         offset = end - np.repeat(self.first, size + 1)[end]
         order = _order(offset)
         bounds = np.searchsorted(offset[order], np.arange(1, int(size.max(initial=0)) + 2))
+        done = 0
         for a, b in zip(bounds[:-1], bounds[1:]):
-            own = order[a:b]
+            if b - a < FEW:
+                break
+            own, done = order[a:b], b
             to = end[own]
             new = np.flatnonzero(np.r_[True, to[1:] != to[:-1]])
             ways[to[new]] = np.logaddexp.reduceat(ways[self.start[own]] + weight[own], new)
+        rest, sums, previous = order[done:], memoryview(ways), -1
+        for a, to, w in zip(memoryview(self.start[rest]), memoryview(end[rest]), memoryview(weight[rest])):
+            new = sums[a] + w
+            if to == previous:
+                old = sums[to]
+                new = max(old, new) + math.log1p(math.exp(-abs(old - new)))
+            sums[to], previous = new, to
         share = np.exp(ways[self.start] + weight - ways[end])
         total = np.cumsum(share)
         new = np.flatnonzero(np.r_[True, end[1:] != end[:-1]]) if len(end) else np.empty(0, np.int64)
@@ -143,14 +158,26 @@ class Lattices:
         self.into = np.zeros(len(ways), np.int64)
         self.into[end[new]] = new
 
+    def _drawn(self, node: int, first: int, seed: np.uint64, step: int) -> np.ndarray:
+        """The edges of one occurrence from a node back to the word's start."""
+        chance = memoryview(_mixed(seed + np.arange(step, step + node - first, dtype=np.uint64) * _STEP))
+        into, upto, start, edges = memoryview(self.into), memoryview(self.upto), memoryview(self.start), array("q")
+        while node > first:
+            edge, drawn = into[node], node + chance[len(edges)]
+            while upto[edge] <= drawn:
+                edge += 1
+            edges.append(edge)
+            node = start[edge]
+        return np.array(edges, np.int64)
+
     def draw(self, word: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of each occurrence of a word, joined in text order, and how many each has."""
         node, who, edges, owners = self.last[word], np.arange(len(word)), [], []
         n, step = np.zeros(len(word), np.int64), 0
         going = node > self.first[word]
         node, who = node[going], who[going]
-        while len(who):
-            u = _mixed(seed[who] + np.uint64(step * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+        while len(who) and len(who) >= FEW:
+            u = _mixed(seed[who] + np.array([step], np.uint64) * _STEP)
             drawn, edge = node + u, self.into[node]
             low = np.flatnonzero(self.upto[edge] <= drawn)
             while len(low):
@@ -162,7 +189,11 @@ class Lattices:
             node, step = self.start[edge], step + 1
             going = node > self.first[word[who]]
             node, who = node[going], who[going]
+        tails = [self._drawn(at, int(self.first[word[w]]), seed[w], step) for at, w in zip(node.tolist(), who)]
+        n[who] += np.fromiter(map(len, tails), np.int64, len(tails))
         out, ends = np.zeros(n.sum(), np.int64), np.cumsum(n)
+        for w, tail in zip(who, tails):
+            out[ends[w] - n[w] : ends[w] - step] = self.piece[tail[::-1]]
         for i, (edge, who) in enumerate(zip(edges, owners)):
             out[ends[who] - 1 - i] = self.piece[edge]
         return out, n

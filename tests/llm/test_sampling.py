@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -49,3 +50,24 @@ def test_draws_follow_the_weights():
         seen[way] = seen.get(way, 0) + 1
     assert set(seen) <= set(want) and len(seen) > 3
     assert all(abs(seen.get(way, 0) / n - w / total) < 0.01 for way, w in want.items())
+
+
+def test_long_texts_without_spaces_are_drawn_alike_and_fast(monkeypatch):
+    """Made-up letters; steps by numpy and by plain Python give the same pieces."""
+    v = sampling.vocabulary(sampling._read(MODEL))
+    draw = random.Random(8)
+    say = lambda n: "".join(draw.choice("abcdeinorst é漢") for _ in range(n))
+    texts = pa.array([say(draw.randint(0, 80)) for _ in range(60)] + [say(900).replace(" ", ""), ""])
+    seeds = np.arange(len(texts), dtype=np.int64)
+    got = []
+    for few in (0, 32, 1 << 30):
+        monkeypatch.setattr(sampling, "FEW", few)
+        ids, bounds = sampling.encode_batch(v, texts, seeds)
+        got.append((ids.tolist(), bounds.tolist()))
+    assert got[0] == got[1] == got[2]
+    monkeypatch.setattr(sampling, "FEW", 32)
+    long = say(500_000).replace(" ", "")
+    began = time.process_time()
+    ids, _ = sampling.encode_batch(v, pa.array([long]), seeds[:1])
+    assert v.decode(ids.tolist()).decode() == long
+    assert time.process_time() - began < 12
