@@ -36,7 +36,8 @@ def token_counts(
     missing at first. Distinct texts whose digest it lacks for this tokenizer
     are encoded and appended; a run that is repeated after a failure may append
     a count again, which reads once. ``normalise`` must not change counts; it
-    makes more texts equal. Null counts as empty. Other columns are not read.
+    makes more texts equal. Null counts as empty. Rows that repeat a key or have
+    none are returned as often as they occur. Other columns are not read.
     """
     with open(tokenizer, encoding="utf-8") as f:
         rules = f.read()

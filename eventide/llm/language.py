@@ -107,7 +107,8 @@ def identify(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: st
 
     A text without letters, a null text, and every text when nothing was
     learnt get ``und`` with score 0. Equal distances go to the first language
-    by name. What reaches the driver is ``depth`` n-grams per language.
+    by name. Rows that repeat a key or have none are returned as often as they
+    occur. What reaches the driver is ``depth`` n-grams per language.
     """
     learnt = [(r.lang, r.gram, r.place) for r in profiles(labelled, text, lang, depth).collect()]
     model = docs.sparkSession.sparkContext.broadcast(Model(learnt, depth))

@@ -196,6 +196,7 @@ def licence_notices(
     left out if another has as high a score and as many words in common with
     its template. ``licence`` is the best of them, the first at a tie. Texts
     without notices, empty and null ones have a null licence and an empty list.
+    Rows that repeat a key or have none are returned as often as they occur.
     Other columns are not read.
     """
     own = Templates(TEMPLATES if templates is None else templates, similarity)
