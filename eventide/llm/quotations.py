@@ -13,7 +13,7 @@ _MARKS = r"^(?:> ?)+"
 
 def _digest(text: str) -> Column:
     """128 bits of the text without regard to case and white space."""
-    return F.md5(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))))
+    return F.unhex(F.md5(F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))))
 
 
 def _passages(messages: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def reply_threads(
     rows = messages.select(
         F.col(conversation).alias("conv"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text")
     ).distinct()
-    rows = rows.withColumn("id", F.md5(F.to_json(F.struct("conv", "turn", "role", "text"))))
+    rows = rows.withColumn("id", F.unhex(F.md5(F.to_json(F.struct("conv", "turn", "role", "text")))))
     passages = written(_passages(rows), "passages")
 
     own = passages.where("level = 0").groupBy("id", "conv", "turn").agg(
