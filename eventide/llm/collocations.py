@@ -1,11 +1,12 @@
 """Phrases whose words keep company more than chance has it, counted in tries.
 
-A phrase can only be frequent if its parts are. So each length is looked for
-only where both shorter phrases inside are frequent, which a bitmap of fixed size
-tells; it may let through more, never less. Phrases found this way are told apart
-by 64-bit hashes. They are then counted by their words: tries of a bounded number
-of phrases go to all tasks, every place of a text advances through the trie a word
-at a time, and the counts of all tasks are added.
+A phrase can only be frequent if its pairs of words are. Those are looked for
+first, by 64-bit hashes, and kept as a bitmap of fixed size, which may let through
+more, never less. Each place of a text then gives the longest run of words there
+whose pairs may all be frequent. Runs are dealt out by their first words; a task
+puts its own into tries and lets them advance a word at a time, which counts all
+phrases that a run begins with. So the texts are read three times, however many
+phrases there are.
 """
 
 from __future__ import annotations
@@ -29,8 +30,14 @@ from eventide.llm.tries import Trie
 KINDS = words.byte_kinds(separators=b" \t", breaks=b".,;:!?\n\x0b\x0c\r")
 #: Bits of the map of frequent phrases, as a power of two: 8 MB.
 MAP_BITS = 26
-#: Phrases in a trie; more take several tries, each walked by all texts.
-PHRASES = 1 << 19
+#: Runs of words that a task puts into a trie; more take several tries, one after the other.
+RUNS = 1 << 20
+#: Words of text for each task that counts runs: as a rule, its runs fit a trie.
+WORDS = 1 << 21
+#: Tasks that may share the runs that begin with the same two words.
+SHARES = 16
+#: Counters that tell which phrases of a task may be frequent, as a power of two.
+COUNTER_BITS = 21
 #: Parts of a group that are ranked apart before their best are ranked together.
 PARTS = 256
 
@@ -46,10 +53,6 @@ def _joined(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (phrase << _TURN | phrase >> _REST) ^ word
 
 
-#: The same in SQL.
-_JOINED = "(shiftleft(part, 7) | shiftrightunsigned(part, 57)) ^ word"
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[words.Words, pa.Array, np.ndarray, np.ndarray]]:
     """Words of some texts at a time, the groups' names, each word's group, and each distinct word's hash."""
     for batch in batches:
@@ -79,29 +82,54 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _extend(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Phrases of ``length`` words whose shorter phrases may both be frequent, as hashes."""
+def _known(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    bit = (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+    return (frequent[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _pairs(found: words.Words, groups: pa.Array, group: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's hash, that of each word and the next, and whether no break parts the two."""
+    word = _group_hashes(groups)[group] ^ hashes[found.ids]
+    return word, _joined(word[:-1], word[1:]), found.piece[:-1] == found.piece[1:]
+
 
-    def known(hashes: np.ndarray) -> np.ndarray:
-        bit = (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-        return (frequent[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+def _count_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Hashes of pairs whose words may both be frequent."""
+    for cut in _cut(batches):
+        word, pair, joined = _pairs(*cut)
+        may = _known(word, frequent)
+        distinct, n = np.unique(pair[may[:-1] & may[1:] & joined], return_counts=True)
+        yield pa.RecordBatch.from_arrays([_signed(distinct), pa.array(n)], ["hash", "n"])
 
+
+def _phrases(names: pa.Array, columns: list[np.ndarray]) -> pa.Array:
+    """Words joined by spaces; each column has the numbers of the words at one place."""
+    return pc.binary_join_element_wise(*(names.take(pa.array(c)) for c in columns), pa.scalar(b" ", names.type)).cast(pa.string())
+
+
+def _runs(batches: Iterator[pa.RecordBatch], longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """From each place the longest run, of 2 to ``longest`` words, whose pairs may all be frequent."""
     for found, groups, group, hashes in _cut(batches):
-        word = _group_hashes(groups)[group] ^ hashes[found.ids]
-        part = word
-        for i in range(1, length - 1):
-            part = _joined(part[:-1], word[i:])
-        if len(part) < 2:
-            continue
-        may = known(part)
-        last = length - 1
-        at = np.flatnonzero(may[:-1] & may[1:] & (found.piece[:-last] == found.piece[last:]))
-        whole = _joined(part[at], word[at + last])
-        _, first, n = np.unique(whole, return_index=True, return_counts=True)
-        at = at[first]
-        yield pa.RecordBatch.from_arrays(
-            [_signed(part[at]), _signed(word[at + last]), pa.array(n)], ["part", "word", "n"]
-        )
+        _, pair, joined = _pairs(found, groups, group, hashes)
+        # no pair begins at the last word
+        goes_on = np.r_[_known(pair, frequent) & joined, False]
+        at = np.flatnonzero(goes_on)
+        # equal runs get equal numbers, a word at a time
+        run, top = group[at] * len(found.names) + found.ids[at], len(groups) * len(found.names)
+        length, on = np.ones(len(at), np.int64), np.arange(len(at))
+        for step in range(1, longest):
+            on = on[goes_on[at[on] + step - 1]]
+            distinct, which = np.unique(run[on] * len(found.names) + found.ids[at[on] + step], return_inverse=True)
+            run[on], top = top + which, top + len(distinct)
+            length[on] += 1
+        _, first, n = np.unique(run, return_index=True, return_counts=True)
+        at, length = at[first], length[first]
+        for size in range(2, longest + 1):
+            own = np.flatnonzero(length == size)
+            yield pa.RecordBatch.from_arrays(
+                [groups.take(pa.array(group[at[own]])), _phrases(found.names, [found.ids[at[own] + i] for i in range(size)]), pa.array(n[own])],
+                ["group", "run", "n"],
+            )
 
 
 def _bitmap(frequent: DataFrame) -> np.ndarray:
@@ -119,60 +147,83 @@ def _bitmap(frequent: DataFrame) -> np.ndarray:
     return out
 
 
-def _walk(batches: Iterator[pa.RecordBatch], trie: Trie, names: pa.Array, groups: pa.Array) -> Iterator[pa.RecordBatch]:
-    """How often each state of the trie is reached, from all words of all texts."""
-    total = np.zeros(len(trie), np.int64)
-    for found, own_groups, group, _ in _cut(batches):
-        symbol = pc.fill_null(pc.index_in(found.names, names), -1).to_numpy().astype(np.int64)[found.ids]
-        root = pc.fill_null(pc.index_in(own_groups, groups), -1).to_numpy().astype(np.int64)[group]
-        at = np.flatnonzero(root >= 0)
-        state, step = root[at], 0
-        while len(at):
-            state = trie.step(state, symbol[at + step])
-            alive = state >= 0
-            at, state, step = at[alive], state[alive], step + 1
-            total += np.bincount(state, minlength=len(total))
-            inside = at + step < len(symbol)
-            at, state = at[inside], state[inside]
-            same = found.piece[at] == found.piece[at + step]
-            at, state = at[same], state[same]
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["state", "n"])
-
-
-def _counted(rows: DataFrame, phrases: DataFrame, longest: int, block: int) -> DataFrame:
-    """``group, phrase, n`` for the given phrases, counted a trie at a time."""
-    spark = rows.sparkSession
-    blocks = -(-max(1, phrases.count()) // block)
-    # half of a block stays free, as hashing does not deal evenly
-    own = F.pmod(F.xxhash64("group", "phrase"), F.lit(2 * blocks if blocks > 1 else 1))
-    parts = []
-    for i in range(2 * blocks if blocks > 1 else 1):
-        table = phrases.where(own == i).select("group", "phrase").toArrow().combine_chunks()
-        some, cut = table.column("phrase").combine_chunks(), pc.split_pattern(table.column("phrase").combine_chunks(), " ")
-        groups = table.column("group").combine_chunks().dictionary_encode()
-        coded = cut.flatten().dictionary_encode()
-        # frequent words get small numbers, which packs the trie
-        rank = np.argsort(np.argsort(-np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary)), kind="stable"))
-        sequences = np.full((len(some), 1 + longest), -1, np.int64)
-        sequences[:, 0] = groups.indices.to_numpy()
-        lengths = pc.list_value_length(cut).to_numpy()
-        row = np.repeat(np.arange(len(some)), lengths)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        sequences[row, 1 + place] = rank[coded.indices.to_numpy()]
-        names = coded.dictionary.take(pa.array(np.argsort(rank))).cast(pa.binary())
-        trie = Trie(sequences, len(groups.dictionary), max(1, len(names)))
-        shared = spark.sparkContext.broadcast((trie, names, groups.dictionary))
-        states = table.append_column("state", pa.array(trie.accepting))
-        sums = rows.mapInArrow(lambda b: _walk(b, *shared.value), "state long, n long").groupBy("state").agg(F.sum("n").alias("n"))
-        counts = spark.createDataFrame(states).join(sums, "state").select("group", "phrase", "n")
-        parts.append(written(counts, "phrase-counts"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.union(part)
+def _blocks(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[tuple[pa.Table, bool]]:
+    """The rows, ``block`` at a time, and whether these are all."""
+    held, rows, whole = [], 0, True
+    for batch in batches:
+        while rows + len(batch) > block:
+            yield pa.Table.from_batches([*held, batch.slice(0, block - rows)]), False
+            batch, held, rows, whole = batch.slice(block - rows), [], 0, False
+        held.append(batch)
+        rows += len(batch)
+    if rows:
+        yield pa.Table.from_batches(held), whole
+
+
+def _sequences(groups: pa.DictionaryArray, runs: pa.Array, longest: int) -> tuple[np.ndarray, pa.Array]:
+    """For each run its group's number, its words' numbers and -1 to the full width; and the words."""
+    cut = pc.split_pattern(runs, " ")
+    coded = cut.flatten().dictionary_encode()
+    # frequent words get small numbers, which packs the trie
+    order = np.argsort(-np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary)), kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    out = np.full((len(runs), 1 + longest), -1, np.int64)
+    out[:, 0] = groups.indices.to_numpy()
+    lengths = pc.list_value_length(cut).to_numpy()
+    row = np.repeat(np.arange(len(runs)), lengths)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    out[row, 1 + place] = rank[coded.indices.to_numpy()]
+    return out, coded.dictionary.take(pa.array(order)).cast(pa.binary())
+
+
+def _maybe_frequent(sequences: np.ndarray, n: np.ndarray, support: int) -> np.ndarray:
+    """The sequences, each ended before its first phrase of over two words that is surely rare."""
+    out = sequences.copy()
+    hashed = np.zeros(len(out), np.uint64)
+    on = np.arange(len(out))
+    for depth in range(out.shape[1]):
+        on = on[out[on, depth] >= 0]
+        hashed[on] = (hashed[on] ^ out[on, depth].astype(np.uint64) + np.uint64(1)) * _GROUP
+        hashed[on] ^= hashed[on] >> np.uint64(32)
+        if depth > 2:
+            counter = (hashed[on] * _GROUP >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+            rare = np.bincount(counter, n[on])[counter] < support
+            out[on[rare], depth:] = -1
+            on = on[~rare]
     return out
 
 
+def _walk(batches: Iterator[pa.RecordBatch], longest: int, support: int, block: int) -> Iterator[pa.RecordBatch]:
+    """How often the runs of a task begin with each phrase.
+
+    Phrases of over two words have all their runs in one task, so the rare ones end
+    here, unless the task takes several tries.
+    """
+    for table, whole in _blocks(batches, block):
+        groups = table.column("group").combine_chunks().dictionary_encode()
+        sequences, names = _sequences(groups, table.column("run").combine_chunks(), longest)
+        n = table.column("n").to_numpy()
+        least = support if whole else 1
+        trie = Trie(_maybe_frequent(sequences, n, least), len(groups.dictionary), len(names))
+        at, state = np.arange(len(sequences)), sequences[:, 0]
+        for length in range(1, longest + 1):
+            state = trie.step(state, sequences[at, length])
+            alive = state >= 0
+            at, state = at[alive], state[alive]
+            if length == 1:
+                continue
+            total = np.bincount(state, n[at]).astype(np.int64)
+            example = np.empty(len(total), np.int64)
+            example[state] = at
+            seen = np.flatnonzero(total >= (least if length > 2 else 1))
+            own = sequences[example[seen]]
+            yield pa.RecordBatch.from_arrays(
+                [groups.dictionary.take(pa.array(own[:, 0])), _phrases(names, [own[:, i] for i in range(1, length + 1)]), pa.array(total[seen])],
+                ["group", "phrase", "n"],
+            )
+
+
 def _exact_score(a: Column, l: Column, r: Column) -> Column:
     """2,000,000 a / (l + r), rounded down; the product may pass 64 bits."""
     wide = [c.cast("decimal(20,0)") for c in (a, l, r)]
@@ -181,7 +232,7 @@ def _exact_score(a: Column, l: Column, r: Column) -> Column:
 
 def collocations(
     docs: DataFrame, group: str = "lang", missing: str = "und", text: str = "text", longest: int = 4, support: int = 30, covered: int = 80,
-    top: int = 2000, block: int = PHRASES,
+    top: int = 2000, block: int = RUNS,
 ) -> DataFrame:
     """The first ``top`` phrases of 2 to ``longest`` words in each group of documents.
 
@@ -203,22 +254,20 @@ def collocations(
         rows.mapInArrow(_count_words, "group string, phrase string, hash long, n long")
         .groupBy("group", "phrase").agg(F.first("hash").alias("hash"), F.sum("n").alias("n")), "words",
     )
-    single = written(counted.where(F.col("n") >= support).select("group", "phrase", "hash"), "frequent-words")
-    word = single.select(F.col("hash").alias("word"), F.col("group").alias("own"), F.col("phrase").alias("next"))
-    found, frequent = single, [single]
-    for length in range(2, longest + 1):
-        shared = spark.sparkContext.broadcast(_bitmap(found))
-        pairs = rows.mapInArrow(
-            lambda b, length=length, shared=shared: _extend(b, length, shared.value), "part long, word long, n long"
-        ).groupBy("part", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= support).drop("n")
-        part = found.withColumnRenamed("hash", "part")
-        named = pairs.join(part, "part").join(word, "word").where("group = own")
-        found = written(named.select("group", F.concat_ws(" ", "phrase", "next").alias("phrase"), F.expr(_JOINED).alias("hash")), "frequent-phrases")
-        frequent.append(found)
-    every = frequent[0]
-    for more in frequent[1:]:
-        every = every.union(more)
-    counts = _counted(rows, every.select("group", "phrase").distinct(), longest, block)
+    single = counted.where(F.col("n") >= support)
+    frequent = spark.sparkContext.broadcast(_bitmap(single))
+    pairs = rows.mapInArrow(lambda b: _count_pairs(b, frequent.value), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    joined = spark.sparkContext.broadcast(_bitmap(pairs.where(F.col("n") >= support)))
+    # the third word deals out the runs of a common pair
+    share = F.pmod(F.xxhash64(F.substring_index("run", " ", 3)), F.lit(SHARES))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(counted.agg(F.sum("n")).first()[0] or 0) // WORDS))
+    phrases = (
+        rows.mapInArrow(lambda b: _runs(b, longest, joined.value), "group string, run string, n long")
+        .repartition(tasks, "group", F.substring_index("run", " ", 2), share)
+        .mapInArrow(lambda b: _walk(b, longest, support, block), "group string, phrase string, n long")
+        .groupBy("group", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
+    )
+    counts = written(single.select("group", "phrase", "n").union(phrases), "phrase-counts")
     return _ranked(counts, counted, longest, support, covered, top)
 
 

@@ -64,6 +64,19 @@ def test_equals_brute_force(spark, made_up, block):
     assert sorted(map(tuple, got.collect())) == brute(made_up, support=4, top=30)
 
 
+def test_more_tries_take_no_more_passes_over_the_texts(spark, made_up):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = spark.createDataFrame(made_up, "lang string, text string").mapInArrow(counted, "lang string, text string")
+    collocations(docs, support=4, top=30, block=100).collect()
+    assert read.value == 3 * len(made_up)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations(docs).count() == 0
