@@ -8,6 +8,7 @@ parts of a block can be decoded alone. ``code`` has the code length of each id.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,14 @@ BLOCK = 1 << 20
 PACKED = 2 << 20
 
 
+def _give_back() -> None:
+    """Return freed memory to the system, which a worker would else hold while it waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def _packed(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
     squeeze = zstandard.ZstdCompressor(1).compress
     for batch in batches:
@@ -34,6 +43,7 @@ def _packed(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[p
         part[keys.is_null().to_numpy(zero_copy_only=False)] = 0
         texts = pa.array([squeeze(t.as_py()) for t in batch.column(1)], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), keys, texts], ["part", "key", "text"])
+    _give_back()
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch], rules: str, end: int, block: int) -> Iterator[pa.RecordBatch]:
@@ -62,6 +72,7 @@ def _tokenised(batches: Iterator[pa.RecordBatch], rules: str, end: int, block: i
                     if held and (own != part or n_held + n[i] > block):
                         yield run()
                         before, keys, sizes, held, n_held = before + n_held if own == part else 0, [], [], [], 0
+                        _give_back()
                     part = own
                     keys.append(key)
                     sizes.append(int(n[i]))
@@ -69,6 +80,8 @@ def _tokenised(batches: Iterator[pa.RecordBatch], rules: str, end: int, block: i
                     held.append(ids[first[i] : first[i] + n[i]])
     if held:
         yield run()
+        held.clear()
+    _give_back()
 
 
 def _ids(row: dict) -> np.ndarray:
@@ -116,7 +129,10 @@ def write_token_files(
     for r in counts:
         total[r["id"]] = r["n"]
     lengths = code_lengths(total)
-    spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths) if n], "id long, length int").coalesce(1).write.parquet(f"{path}/code")
+    used = np.flatnonzero(lengths)
+    # an Arrow table needs no Python workers on the executors
+    table = pa.table({"id": pa.array(used, pa.int64()), "length": pa.array(lengths[used], pa.int32())})
+    spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/code")
 
     per_part = runs.select("part", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x).alias("n"))
     starts, so_far = {}, 0
@@ -138,6 +154,7 @@ def write_token_files(
                      pa.array([checkpoints.tolist()], pa.list_(pa.int64())), pa.array([bits], pa.binary())],
                     ["start", "keys", "sizes", "checkpoints", "bits"],
                 )
+        _give_back()
 
     runs.mapInArrow(
         coded, f"start long, keys array<{key_type}>, sizes array<long>, checkpoints array<long>, bits binary"
@@ -172,5 +189,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     [one.column("keys").flatten(), pa.array(start), pa.array(sizes), pa.array(own, pa.binary())],
                     ["key", "start", "n_tokens", "ids"],
                 )
+        _give_back()
 
     return blocks.mapInArrow(decoded, f"key {key_type}, start long, n_tokens long, ids binary")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import heapq
 import os
 import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -58,6 +60,24 @@ def test_files_hold_every_id_in_key_order(spark, texts, scratch, block):
         start += len(ids)
 
 
+def own_megabytes():
+    with open("/proc/self/status") as f:
+        return next(int(line.split()[1]) for line in f if line.startswith("RssAnon")) / 1e3
+
+
+def test_tokenising_leaves_no_freed_memory_behind():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        rules = f.read()
+    texts = [" ".join(f"w{(i * 997 + k * 31) % 400_000:x}" for k in range(500)).encode() for i in range(3000)]
+    docs = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array(texts)], ["key", "text"])
+    for _ in token_files._tokenised(token_files._packed([docs], np.array([0])), rules, 2, 1 << 20):
+        pass
+    left = own_megabytes()
+    pa.default_memory_pool().release_unused()
+    ctypes.CDLL(None).malloc_trim(0)
+    assert left - own_megabytes() < 40
+
+
 def test_empty_table(spark, texts, scratch):
     token_files.write_token_files(texts([]), f"{scratch}/ids", TOKENIZER, end=2)
     assert token_files.read_token_files(spark, f"{scratch}/ids").count() == 0
